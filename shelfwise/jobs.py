@@ -14,7 +14,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.operators import normalize, promotions, quality
+from shelfwise.operators import (inventory, loyalty, normalize, notifications, promotions,
+                                 quality, reports, segments)
+from shelfwise.plans import incremental
 from shelfwise.plans import ingest as ingest_plan
 from shelfwise.sources import tables
 
@@ -203,3 +205,204 @@ def promotion_volume_lift(spark: SparkSession, base_dir: str) -> DataFrame:
 def baseline_per_product(spark: SparkSession, base_dir: str) -> DataFrame:
     lines, products, _ = _promotion_inputs(spark, base_dir)
     return promotions.baseline_per_product(promotions.baseline_sales(lines, products))
+
+
+# --- quality reports ------------------------------------------------------------
+
+def validation_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.validation_summary(ingest_plan.ingest_counts(_ingest(spark, base_dir)))
+
+
+def rejection_reasons_headers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.rejection_reasons(_ingest(spark, base_dir).quarantined_headers)
+
+
+def rejection_reasons_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.rejection_reasons(_ingest(spark, base_dir).quarantined_lines)
+
+
+def rejection_examples(spark: SparkSession, base_dir: str) -> DataFrame:
+    result = _ingest(spark, base_dir)
+    return reports.rejection_examples(result.quarantined_headers, result.quarantined_lines)
+
+
+def overall_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.overall_quality(ingest_plan.ingest_counts(_ingest(spark, base_dir)))
+
+
+def sample_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    result = _ingest(spark, base_dir)
+    return reports.sample_records(result.quarantined_headers, result.quarantined_lines,
+                                  result.staged_headers)
+
+
+def layer_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    inputs = _inputs(spark, base_dir)
+    result = ingest_plan.ingest(inputs, run_ts=DEFAULT_RUN_TS)
+    masters = tables.read_masters(spark, base_dir)
+    entries = [
+        ("raw", "store_sales_header", inputs.raw_headers),
+        ("raw", "store_sales_line_items", inputs.raw_lines),
+        ("staging", "staged_sales_headers", result.staged_headers),
+        ("staging", "staged_sales_lines", result.staged_lines),
+        ("quarantine", "quarantined_sales_headers", result.quarantined_headers),
+        ("quarantine", "quarantined_sales_lines", result.quarantined_lines),
+        ("held", "held_sales_lines", result.held_lines),
+    ] + [("master", name, df) for name, df in masters.as_dict().items()]
+    return reports.row_counts(entries)
+
+
+# --- loyalty ----------------------------------------------------------------------
+
+class _Loyalty:
+    """Lazy loyalty plans of one delivery."""
+
+    def __init__(self, spark: SparkSession, base_dir: str):
+        self.result = _ingest(spark, base_dir)
+        self.customers = tables.read_table(spark, base_dir, "customer_details")
+        self.rules = tables.read_table(spark, base_dir, "loyalty_rules")
+        self.staged_headers = self.result.staged_headers
+        self.matched = loyalty.match_loyalty_tier(self.staged_headers, self.rules)
+        self.ledger = loyalty.loyalty_ledger(self.matched)
+        self.balances = loyalty.customer_balances(self.customers, self.ledger)
+
+    def rfm(self) -> DataFrame:
+        return segments.rfm_metrics(self.customers, self.staged_headers, self.balances,
+                                    fallback_as_of=DEFAULT_RUN_DATE)
+
+    def segments(self) -> DataFrame:
+        rfm = self.rfm()
+        return segments.customer_segments(rfm, segments.spend_threshold(rfm), DEFAULT_RUN_DATE)
+
+
+def match_loyalty_tier(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _Loyalty(spark, base_dir).matched.select(
+        "transaction_id", "customer_id", "total_amount", "rule_id", "rule_name")
+
+
+def loyalty_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _Loyalty(spark, base_dir).ledger
+
+
+def customer_balances(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _Loyalty(spark, base_dir).balances
+
+
+def processed_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    lo = _Loyalty(spark, base_dir)
+    return loyalty.processed_transactions(lo.staged_headers, lo.ledger)
+
+
+def loyalty_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    lo = _Loyalty(spark, base_dir)
+    return loyalty.loyalty_summary(lo.ledger, lo.balances)
+
+
+def unprocessed_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    inputs = _inputs(spark, base_dir)
+    return incremental.last_night_additions(inputs)
+
+
+def notification_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
+    lo = _Loyalty(spark, base_dir)
+    return notifications.notification_candidates(lo.ledger, lo.customers, lo.balances)
+
+
+def notification_outbox(spark: SparkSession, base_dir: str) -> DataFrame:
+    lo = _Loyalty(spark, base_dir)
+    return notifications.notification_outbox(
+        notifications.notification_candidates(lo.ledger, lo.customers, lo.balances), DEFAULT_RUN_TS)
+
+
+# --- segmentation -------------------------------------------------------------------
+
+def rfm_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _Loyalty(spark, base_dir).rfm()
+
+
+def spend_threshold(spark: SparkSession, base_dir: str) -> DataFrame:
+    return segments.spend_threshold(_Loyalty(spark, base_dir).rfm())
+
+
+def approx_spend_threshold(spark: SparkSession, base_dir: str) -> DataFrame:
+    return segments.approx_spend_threshold(_Loyalty(spark, base_dir).rfm())
+
+
+def customer_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _Loyalty(spark, base_dir).segments()
+
+
+def updated_customer_master(spark: SparkSession, base_dir: str) -> DataFrame:
+    lo = _Loyalty(spark, base_dir)
+    return segments.updated_customer_master(lo.customers, lo.balances, lo.segments())
+
+
+def segment_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    return segments.segment_distribution(_Loyalty(spark, base_dir).segments())
+
+
+def segments_interpolated(spark: SparkSession, base_dir: str) -> DataFrame:
+    lo = _Loyalty(spark, base_dir)
+    return segments.segments_interpolated(lo.rfm(), lo.balances, as_of=dt.date(2026, 1, 1))
+
+
+# --- inventory ----------------------------------------------------------------------
+
+class _Inventory:
+    """Lazy inventory plans of one delivery."""
+
+    def __init__(self, spark: SparkSession, base_dir: str):
+        self.spark, self.base_dir = spark, base_dir
+        result = _ingest(spark, base_dir)
+        self.products = tables.read_table(spark, base_dir, "products")
+        self.staged_headers = result.staged_headers
+        self.top = inventory.top_products(result.staged_lines, self.products)
+        self.sales = inventory.top_product_sales(result.staged_lines, self.staged_headers, self.top)
+
+    def analysis(self) -> DataFrame:
+        return inventory.inventory_analysis(inventory.product_store_sales(self.sales), self.top,
+                                            inventory.trading_days(self.staged_headers),
+                                            DEFAULT_RUN_DATE)
+
+    def snapshots(self) -> DataFrame:
+        snaps = tables.read_table(self.spark, self.base_dir, "inventory_snapshots")
+        return inventory.top_product_snapshots(snaps, self.top)
+
+
+def top_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _Inventory(spark, base_dir).top
+
+
+def product_store_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    return inventory.product_store_sales(_Inventory(spark, base_dir).sales)
+
+
+def trading_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    return inventory.trading_days(_ingest(spark, base_dir).staged_headers)
+
+
+def inventory_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _Inventory(spark, base_dir).analysis()
+
+
+def inventory_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return inventory.inventory_summary(_Inventory(spark, base_dir).analysis())
+
+
+def lost_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    inv = _Inventory(spark, base_dir)
+    return inventory.lost_revenue(inv.analysis(), inv.products)
+
+
+def stockout_from_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
+    inv = _Inventory(spark, base_dir)
+    return inventory.stockout_from_snapshots(inv.snapshots(), inv.sales)
+
+
+def inventory_sales_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
+    inv = _Inventory(spark, base_dir)
+    return inventory.inventory_sales_correlation(inv.snapshots(), inv.sales, inv.top)
+
+
+def quarantine_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return incremental.quarantine_history(_inputs(spark, base_dir))

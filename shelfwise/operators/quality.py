@@ -171,8 +171,8 @@ def rule_violations(facts: DataFrame, number: int, columns: list[str]) -> DataFr
 def mismatch_detail(header_facts_df: DataFrame) -> DataFrame:
     """Rule-10 headers with both amounts written into the reason."""
     def money_text(c: Column) -> Column:
-        # Two decimals, leading '-' when negative, no grouping separators.
-        return F.format_string("%.2f", c)
+        # A scale-2 decimal prints with exactly two decimals and a leading '-'.
+        return c.cast("decimal(38,2)").cast("string")
     return (header_facts_df.filter(F.col("_breaks_10"))
             .select("transaction_id", "total",
                     F.col("_line_sum").cast("decimal(28,2)").alias("line_sum"))
