@@ -22,7 +22,7 @@ from shelfwise.sources import tables
 
 # Run time stamped on quarantine, outbox and analysis rows when a job is
 # run without an explicit one, so reruns of a job produce identical rows.
-DEFAULT_RUN_TS = dt.datetime(2026, 1, 1, 2, 0, 0)
+DEFAULT_RUN_TS = dt.datetime(2026, 1, 1, 2, 0, 0, tzinfo=dt.timezone.utc)
 DEFAULT_RUN_DATE = DEFAULT_RUN_TS.date()
 
 
