@@ -87,10 +87,10 @@ def overall_quality(counts: DataFrame) -> DataFrame:
 def sample_records(quarantined_headers: DataFrame, quarantined_lines: DataFrame,
                    staged_headers: DataFrame) -> DataFrame:
     """The first rejected header, rejected line and valid header by key (NULL keys last)."""
-    rh = (quarantined_headers.orderBy(F.asc_nulls_last("transaction_id")).limit(1)
+    rh = (quarantined_headers.orderBy(F.asc_nulls_last("transaction_id"), "rejection_reason").limit(1)
           .select(F.lit("rejected_header").alias("sample_type"),
                   F.col("transaction_id").alias("record_key"), F.col("rejection_reason").alias("reason")))
-    rl = (quarantined_lines.orderBy(F.asc_nulls_last("line_item_id")).limit(1)
+    rl = (quarantined_lines.orderBy(F.asc_nulls_last("line_item_id"), "rejection_reason").limit(1)
           .select(F.lit("rejected_line").alias("sample_type"),
                   F.col("line_item_id").cast("string").alias("record_key"),
                   F.col("rejection_reason").alias("reason")))
