@@ -13,12 +13,15 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwise.operators import (inventory, loyalty, normalize, notifications, promotions,
                                  quality, reports, segments)
-from shelfwise.plans import incremental
+from shelfwise.plans import incremental, nightly
 from shelfwise.plans import ingest as ingest_plan
-from shelfwise.sources import tables
+from shelfwise.session import new_run_folder
+from shelfwise.sources import export, tables
+from shelfwise.sources.warehouse import Warehouse
 
 # Run time stamped on quarantine, outbox and analysis rows when a job is
 # run without an explicit one, so reruns of a job produce identical rows.
@@ -406,3 +409,68 @@ def inventory_sales_correlation(spark: SparkSession, base_dir: str) -> DataFrame
 
 def quarantine_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return incremental.quarantine_history(_inputs(spark, base_dir))
+
+
+# --- jobs that write the warehouse ---------------------------------------------------
+
+def _warehouse(spark: SparkSession, name: str) -> Warehouse:
+    return Warehouse(spark, new_run_folder(spark, name))
+
+
+def ingest_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load, normalise, validate and route one delivery into a fresh warehouse folder."""
+    wh = _warehouse(spark, "ingest")
+    return nightly.run_ingest(wh, _inputs(spark, base_dir), DEFAULT_RUN_TS).counts
+
+
+def run_all_use_cases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole nightly run into a fresh warehouse folder; row counts of the result tables."""
+    wh = _warehouse(spark, "nightly")
+    masters = tables.read_masters(spark, base_dir)
+    return nightly.run_all(wh, _inputs(spark, base_dir), masters, DEFAULT_RUN_TS,
+                           batch_id=DEFAULT_RUN_DATE.isoformat())
+
+
+def load_master_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Read the five masters with their schemas, check keys, publish them to the master layer."""
+    wh = _warehouse(spark, "masters")
+    masters = tables.read_masters(spark, base_dir, check_keys=True)
+    rows = []
+    for name, df in masters.as_dict().items():
+        written = wh.publish(df, "master", name)
+        key = written.columns[0]
+        rows.append(("", name, written.agg(F.count(F.lit(1)).alias("row_count"),
+                                           F.count_distinct(key).alias("distinct_keys"))))
+    out = None
+    for _, name, agg in rows:
+        part = agg.select(F.lit(name).alias("table_name"), "row_count", "distinct_keys")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def export_ingestion_outputs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Export the nine ingestion outputs as CSV with header rows; rows written per data set."""
+    folder = new_run_folder(spark, "export")
+    inputs = _inputs(spark, base_dir)
+    wh = Warehouse(spark, folder + "/warehouse")
+    ing = nightly.run_ingest(wh, inputs, DEFAULT_RUN_TS)
+    datasets = {
+        "raw_sales_headers": inputs.raw_headers,
+        "normalized_sales_lines": normalize.split_products_allocate_table(
+            normalize.typed_lines(inputs.raw_lines)),
+        "quarantined_sales_headers": ing.quarantined_headers,
+        "quarantined_sales_lines": ing.quarantined_lines,
+        "staged_sales_headers": ing.staged_headers,
+        "staged_sales_lines": ing.staged_lines,
+        "validation_summary": reports.validation_summary(ing.counts),
+        "rejection_reasons_headers": reports.rejection_reasons(ing.quarantined_headers),
+        "rejection_reasons_lines": reports.rejection_reasons(ing.quarantined_lines),
+    }
+    out = None
+    for name, df in datasets.items():
+        path = f"{folder}/csv/{name}"
+        export.export_csv(df, path)
+        part = (export.read_exported_csv(spark, path).agg(F.count(F.lit(1)).alias("rows_written"))
+                .select(F.lit(name).alias("dataset"), "rows_written"))
+        out = part if out is None else out.unionByName(part)
+    return out
