@@ -16,8 +16,13 @@ def export_csv(df: DataFrame, path: str) -> None:
 
 
 def read_exported_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read an export back as text columns under its header row."""
-    return spark.read.option("header", True).option("inferSchema", False).csv(path)
+    """Read an export back as text columns under its header row.
+
+    An unquoted empty field reads as NULL and a quoted ``""`` as the empty
+    string, mirroring :func:`export_csv`.
+    """
+    return (spark.read.option("header", True).option("inferSchema", False)
+            .option("nullValue", "\u0000").option("emptyValue", "").csv(path))
 
 
 def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "overwrite",
