@@ -34,19 +34,21 @@ def parse_amount(c: Column | str) -> Column:
 def parse_sale_time(c: Column | str) -> Column:
     """Sale time text to TIMESTAMP_NTZ; NULL unless it names a real date and time.
 
-    ``try_make_timestamp_ntz`` rejects impossible dates such as 30 February;
-    second 60 is refused explicitly because that function would roll it over.
+    One pattern match checks the layout; the fields then sit at fixed
+    offsets.  ``try_make_timestamp_ntz`` rejects impossible dates such as
+    30 February; second 60 is refused explicitly because that function
+    would roll it over.
     """
     text = _col(c)
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, SALE_TIME_PATTERN, i).cast("int")
+    def part(pos: int, length: int) -> Column:
+        return F.substring(text, pos, length).cast("int")
 
-    has_time = F.regexp_extract(text, SALE_TIME_PATTERN, 4) != ""
-    hour = F.when(has_time, part(5)).otherwise(F.lit(0))
-    minute = F.when(has_time, part(6)).otherwise(F.lit(0))
-    second = F.when(has_time, part(7)).otherwise(F.lit(0))
-    ts = F.try_make_timestamp_ntz(part(1), part(2), part(3), hour, minute, second)
+    has_time = F.length(text) == 19
+    hour = F.when(has_time, part(12, 2)).otherwise(F.lit(0))
+    minute = F.when(has_time, part(15, 2)).otherwise(F.lit(0))
+    second = F.when(has_time, part(18, 2)).otherwise(F.lit(0))
+    ts = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), hour, minute, second)
     return F.when(text.rlike(SALE_TIME_PATTERN) & (second < 60), ts)
 
 

@@ -39,8 +39,8 @@ def _inputs(spark: SparkSession, base_dir: str) -> ingest_plan.SalesInputs:
     )
 
 
-def _ingest(spark: SparkSession, base_dir: str) -> ingest_plan.IngestResult:
-    return ingest_plan.ingest(_inputs(spark, base_dir), run_ts=DEFAULT_RUN_TS)
+def _ingest(spark: SparkSession, base_dir: str, checkpoint: bool = False) -> ingest_plan.IngestResult:
+    return ingest_plan.ingest(_inputs(spark, base_dir), run_ts=DEFAULT_RUN_TS, checkpoint=checkpoint)
 
 
 # --- typing and normalisation -------------------------------------------------
@@ -173,7 +173,7 @@ def quarantined_sales_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- promotions ---------------------------------------------------------------
 
 def _promotion_inputs(spark: SparkSession, base_dir: str):
-    result = _ingest(spark, base_dir)
+    result = _ingest(spark, base_dir, checkpoint=True)
     products = tables.read_table(spark, base_dir, "products")
     promos = tables.read_table(spark, base_dir, "promotion_details")
     return result.staged_lines, products, promos
@@ -225,7 +225,7 @@ def rejection_reasons_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def rejection_examples(spark: SparkSession, base_dir: str) -> DataFrame:
-    result = _ingest(spark, base_dir)
+    result = _ingest(spark, base_dir, checkpoint=True)
     return reports.rejection_examples(result.quarantined_headers, result.quarantined_lines)
 
 
@@ -234,14 +234,14 @@ def overall_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sample_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    result = _ingest(spark, base_dir)
+    result = _ingest(spark, base_dir, checkpoint=True)
     return reports.sample_records(result.quarantined_headers, result.quarantined_lines,
                                   result.staged_headers)
 
 
 def layer_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     inputs = _inputs(spark, base_dir)
-    result = ingest_plan.ingest(inputs, run_ts=DEFAULT_RUN_TS)
+    result = ingest_plan.ingest(inputs, run_ts=DEFAULT_RUN_TS, checkpoint=True)
     masters = tables.read_masters(spark, base_dir)
     entries = [
         ("raw", "store_sales_header", inputs.raw_headers),
@@ -261,7 +261,7 @@ class _Loyalty:
     """Lazy loyalty plans of one delivery."""
 
     def __init__(self, spark: SparkSession, base_dir: str):
-        self.result = _ingest(spark, base_dir)
+        self.result = _ingest(spark, base_dir, checkpoint=True)
         self.customers = tables.read_table(spark, base_dir, "customer_details")
         self.rules = tables.read_table(spark, base_dir, "loyalty_rules")
         self.staged_headers = self.result.staged_headers
@@ -356,7 +356,7 @@ class _Inventory:
 
     def __init__(self, spark: SparkSession, base_dir: str):
         self.spark, self.base_dir = spark, base_dir
-        result = _ingest(spark, base_dir)
+        result = _ingest(spark, base_dir, checkpoint=True)
         self.products = tables.read_table(spark, base_dir, "products")
         self.staged_headers = result.staged_headers
         self.top = inventory.top_products(result.staged_lines, self.products)

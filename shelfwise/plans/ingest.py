@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators import normalize, quality
+from shelfwise.session import materialize
 
 STAGED_HEADER_COLUMNS = ["transaction_id", "customer_id", "store_id", "transaction_date",
                          "total_amount"]
@@ -161,12 +162,25 @@ def line_facts_unrouted(inputs: SalesInputs) -> DataFrame:
 
 def ingest(inputs: SalesInputs, run_ts: dt.datetime | None = None,
            existing_quarantine_headers: DataFrame | None = None,
-           existing_quarantine_lines: DataFrame | None = None) -> IngestResult:
-    """Normalise, validate and route one delivery; every output is a lazy plan."""
+           existing_quarantine_lines: DataFrame | None = None,
+           checkpoint: bool = False) -> IngestResult:
+    """Normalise, validate and route one delivery; every output is a lazy plan.
+
+    With ``checkpoint`` the tagged headers and lines are written once as
+    Parquet below the session's checkpoint folder and every output reads
+    them from there.
+    Jobs that use several outputs (or one output several times) then judge
+    the delivery once instead of once per branch of their plan.
+    """
     lines = normalized_lines(inputs.raw_lines)
     tagged_h = quality.tag_headers(header_facts(inputs, lines))
+    if checkpoint:
+        tagged_h = materialize(tagged_h.select(*quality.VALIDATED_HEADER_COLUMNS), "tagged-headers")
     tagged_l = quality.tag_lines(
         quality.line_facts(lines, inputs.products, quality.staged_header_status(tagged_h)))
+    if checkpoint:
+        tagged_l = materialize(tagged_l.select(*quality.VALIDATED_LINE_COLUMNS, "line_item_amount",
+                                               "_header_staged"), "tagged-lines")
     return IngestResult(
         typed_headers=normalize.typed_headers(inputs.raw_headers),
         normalized_lines=lines,

@@ -59,3 +59,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, prefix: str) -> str:
     """A fresh folder under the checkpoint root for one run's tables."""
     return f"{checkpoint_root(spark)}/{prefix}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, label: str = "table"):
+    """Write ``df`` once as Parquet below the checkpoint root and return it read back.
+
+    This cuts the lineage like ``checkpoint()`` but keeps the data columnar,
+    so later readers get vectorised scans with column pruning and filter
+    pushdown.  The folder lives on the shared storage the cluster names.
+    """
+    spark = df.sparkSession
+    path = new_run_folder(spark, f"materialized-{label}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
