@@ -20,6 +20,9 @@ def data_dir(name: str) -> str:
     path = os.path.join(root, name)
     if not os.path.isdir(path):
         path = os.path.join(os.path.dirname(root.rstrip("/")), name)
+    if not os.path.isdir(path):
+        import pytest
+        pytest.skip(f"data set {name} not found below TEST_DATA_DIR")
     return path
 
 
