@@ -435,15 +435,12 @@ def load_master_data(spark: SparkSession, base_dir: str) -> DataFrame:
     """Read the five masters with their schemas, check keys, publish them to the master layer."""
     wh = _warehouse(spark, "masters")
     masters = tables.read_masters(spark, base_dir, check_keys=True)
-    rows = []
+    out = None
     for name, df in masters.as_dict().items():
         written = wh.publish(df, "master", name)
-        key = written.columns[0]
-        rows.append(("", name, written.agg(F.count(F.lit(1)).alias("row_count"),
-                                           F.count_distinct(key).alias("distinct_keys"))))
-    out = None
-    for _, name, agg in rows:
-        part = agg.select(F.lit(name).alias("table_name"), "row_count", "distinct_keys")
+        part = written.agg(F.count(F.lit(1)).alias("row_count"),
+                           F.count_distinct(written.columns[0]).alias("distinct_keys")) \
+            .select(F.lit(name).alias("table_name"), "row_count", "distinct_keys")
         out = part if out is None else out.unionByName(part)
     return out
 

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfwise.operators import loyalty, notifications, promotions, quality
+from shelfwise.operators import loyalty, notifications, promotions
 from shelfwise.plans import ingest as ingest_plan
 from shelfwise.plans import nightly
 from shelfwise.sources.tables import RAW_HEADER_SCHEMA, RAW_LINE_SCHEMA, conform
@@ -157,5 +157,3 @@ def final_ledger(wh: Warehouse) -> DataFrame:
     return wh.read("results", "loyalty_ledger")
 
 
-__all__ = ["sales_stream", "start_sales_stream", "StreamSettings", "SalesBatchWriter",
-           "ingest_counts_from", "final_lift", "final_ledger", "quality"]
