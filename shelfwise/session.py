@@ -39,20 +39,19 @@ def build_session(master: str = "local[*]", app_name: str = "shelfwise",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    It is read from ``spark.checkpoint.dir`` (or the context's checkpoint
-    directory).  Jobs write their durable tables below it, so an executor
-    lost mid-job never takes a needed intermediate with it.
+    ``spark.checkpoint.dir`` wins; without it the context's own checkpoint
+    folder is used as it is.  Jobs write their durable tables below it, so an
+    executor lost mid-job never takes a needed intermediate with it.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        current = spark.sparkContext.getCheckpointDir()
-        if current:
-            root = current
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every "
             "executor can reach, or pass an explicit warehouse path")
-    spark.sparkContext.setCheckpointDir(root)
+    if not context.getCheckpointDir():
+        # Spark makes a new folder below the given one at each call, so set it once only.
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
