@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import archives
+from shelfwise.llm import archives, tokenize
 from shelfwise.session import new_run_folder
 
 
@@ -19,3 +21,18 @@ def archive_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     archives.write_archives(_table(spark, base_dir, "pages"), path)
     return (archives.read_archives(spark, path, keep_payload=False)
             .select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"))
+
+
+def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
+    """A vocabulary file in the folder that the environment names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def tokenize_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Encode every document, decode the ids again, and return digests of both."""
+    encode, decode = tokenize.codec(spark, tokenizer_file())
+    ids = _table(spark, base_dir, "documents").select("doc_id", encode("text").alias("token_ids"))
+    return ids.withColumn("decoded", decode("token_ids")).select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(tokenize.ids_text("token_ids"), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
