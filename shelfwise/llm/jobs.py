@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import archives, tokenize
+from shelfwise.llm import archives, benchmarks, tokenize
 from shelfwise.session import new_run_folder
 
 
@@ -36,3 +36,15 @@ def tokenize_documents(spark: SparkSession, base_dir: str) -> DataFrame:
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(tokenize.ids_text("token_ids"), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def benchmark_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of each document occurs in benchmark items, and in which."""
+    documents = _table(spark, base_dir, "documents")
+    found = benchmarks.contamination(documents, _table(spark, base_dir, "benchmark"))
+    ids = F.coalesce(F.array_sort(F.col("item_ids").cast("array<string>")), F.array().cast("array<string>"))
+    n_hit = F.coalesce(F.size("hit_words"), F.lit(0)).cast("long")
+    return (documents.select("doc_id", F.size(benchmarks.words(F.col("text"))).cast("long").alias("n_words"))
+            .join(found, "doc_id", "left")
+            .select("doc_id", "n_words", n_hit.alias("n_hit"), F.size(ids).cast("long").alias("n_items"),
+                    F.sha2(F.array_join(ids, ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated")))
