@@ -45,19 +45,17 @@ def find_hits(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> D
     if sum(r["count"] for r in counts) <= BROADCAST_WINDOWS:
         windows = F.broadcast(windows)
     scanned = (documents.select("doc_id", words(F.col("text")).alias("w"))
-               .select("doc_id", "w", F.posexplode("w").alias("at", "_word")))
-    hashes = [F.struct(F.lit(r["size"]).alias("size"),
-                       F.when(F.col("at") + r["size"] <= F.size("w"),
-                              F.xxhash64(F.slice("w", F.col("at") + 1, r["size"]))).alias("hash"))
-              for r in counts]
-    if len(hashes) == 1:
-        scanned = scanned.select("doc_id", "w", "at", hashes[0].alias("_h")).select("doc_id", "w", "at", "_h.*")
-    elif hashes:
-        scanned = scanned.select("doc_id", "w", "at", F.inline(F.array(*hashes)))
+               # The outer form, as Spark would else split every text a second time to drop those without words.
+               .select("doc_id", "w", F.posexplode_outer("w").alias("at", "_word")))
+    sizes = [r["size"] for r in counts]
+    if len(sizes) == 1:
+        sized = scanned.withColumn("size", F.lit(sizes[0]))
     else:
-        scanned = scanned.limit(0).select("doc_id", "w", "at", F.lit(0).alias("size"), F.lit(0).cast("long").alias("hash"))
-    return (scanned.join(windows, ["hash", "size"])
-            .filter(F.slice("w", F.col("at") + 1, F.col("size")) == F.col("window_words"))
+        sized = scanned.withColumn("size", F.explode(F.array(*map(F.lit, sizes)).cast("array<int>")))
+    part = F.slice("w", F.col("at") + 1, F.col("size"))
+    return (sized.join(windows.withColumnRenamed("size", "_size"), F.xxhash64(part) == F.col("hash"))
+            # As a range, for an equation would become part of the join's key.
+            .filter((F.col("size") == F.col("_size")) & part.between(F.col("window_words"), F.col("window_words")))
             .select("doc_id", "at", "size", "items"))
 
 

@@ -30,12 +30,11 @@ def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
 
 def tokenize_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Encode every document, decode the ids again, and return digests of both."""
-    encode, decode = tokenize.codec(spark, tokenizer_file())
-    ids = _table(spark, base_dir, "documents").select("doc_id", encode("text").alias("token_ids"))
-    return ids.withColumn("decoded", decode("token_ids")).select(
-        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(tokenize.ids_text("token_ids"), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+    codec = tokenize.codec(spark, tokenizer_file())
+    return (_table(spark, base_dir, "documents").select("doc_id", codec.round_trip("text").alias("t"))
+            .select("doc_id", F.size("t.token_ids").cast("long").alias("n_tokens"),
+                    F.sha2(tokenize.ids_text("t.token_ids"), 256).alias("ids_sha256"),
+                    F.sha2("t.decoded", 256).alias("decoded_sha256")))
 
 
 def benchmark_contamination(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -17,6 +17,9 @@ from __future__ import annotations
 import functools
 import json
 import re
+from array import array
+from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -144,7 +147,7 @@ class Tokenizer(dict):
             words = WORDS.findall(part)
         else:
             words = [part[a:b] for _, (a, b) in LIBRARY_SPLITTER.pre_tokenize_str(part)]
-        found = np.array([t for word in words for t in self.automaton.encode(word.encode())], np.int32).tobytes()
+        found = array("i", [t for word in words for t in self.automaton.encode(word.encode())]).tobytes()
         if len(part) <= LONGEST_REMEMBERED:
             if len(self) >= REMEMBERED_WORDS:
                 self.clear()
@@ -194,8 +197,16 @@ def _compiled(definition: str) -> Tokenizer:
     return Tokenizer(definition)
 
 
-def codec(spark: SparkSession, path: str):
-    """Two functions on columns, ``encode(text)`` and ``decode(ids)``, for the vocabulary in ``path``.
+class Codec(NamedTuple):
+    """Functions on columns; ``round_trip`` gives a struct of ``token_ids`` and ``decoded``."""
+
+    encode: Callable[[Column | str], Column]
+    decode: Callable[[Column | str], Column]
+    round_trip: Callable[[Column | str], Column]
+
+
+def codec(spark: SparkSession, path: str) -> Codec:
+    """``encode(text)``, ``decode(ids)`` and both in one pass, for the vocabulary in ``path``.
 
     ``path`` names a byte-level BPE file of the tokenizers library; its few
     megabytes are sent to the workers once.  ``encode`` gives an array of
@@ -212,12 +223,19 @@ def codec(spark: SparkSession, path: str):
     def decode(ids: pa.Array) -> pa.Array:
         return _compiled(definition.value).decode_all(ids)
 
-    as_ids, as_text = F.arrow_udf(encode, "array<int>"), F.arrow_udf(decode, "string")
+    def both(text: pa.Array) -> pa.Array:
+        ids = _compiled(definition.value).encode_all(text)
+        return pa.StructArray.from_arrays([ids, _compiled(definition.value).decode_all(ids)], ["token_ids", "decoded"])
+
+    # Not deterministic, so that Spark never encodes again where the ids are used twice.
+    as_ids = F.arrow_udf(encode, "array<int>").asNondeterministic()
+    as_text = F.arrow_udf(decode, "string")
+    as_both = F.arrow_udf(both, "token_ids array<int>, decoded string").asNondeterministic()
 
     def on(function):
         return lambda c: function(F.col(c) if isinstance(c, str) else c)
 
-    return on(as_ids), on(as_text)
+    return Codec(on(as_ids), on(as_text), on(as_both))
 
 
 def ids_text(ids: Column | str) -> Column:

@@ -82,12 +82,13 @@ def test_small_automaton_accepts_what_merging_yields():
 
 
 def test_columns(spark, library):
-    encode, decode = tokenize.codec(spark, PATH)
+    encode, decode, round_trip = tokenize.codec(spark, PATH)
     rows = [(i, t, "kept") for i, t in enumerate([*ODD, None, ODD[5]])]
     df = spark.createDataFrame(rows, "doc_id long, text string, token_ids string").repartition(3)
-    out = df.withColumn("ids", encode("text")).withColumn("back", decode("ids")).collect()
+    out = df.withColumn("ids", encode("text")).withColumn("back", decode("ids")).withColumn("both", round_trip("text")).collect()
     assert len(out) == len(rows)
     for r in out:
         assert list(r.ids) == library.encode(r.text or "", add_special_tokens=False).ids
+        assert (r.both.token_ids, r.both.decoded) == (r.ids, r.back)
         assert (r.back, r.token_ids) == (r.text or "", "kept")
     assert df.limit(0).select(encode("text")).count() == 0
