@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import archives, benchmarks, tokenize
+from shelfwise.llm import archives, benchmarks, secrets, tokenize
 from shelfwise.session import new_run_folder
 
 
@@ -47,3 +47,14 @@ def benchmark_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
             .join(found, "doc_id", "left")
             .select("doc_id", "n_words", n_hit.alias("n_hit"), F.size(ids).cast("long").alias("n_items"),
                     F.sha2(F.array_join(ids, ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated")))
+
+
+def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each document holds secrets: counts by pattern, and all spans."""
+    documents = _table(spark, base_dir, "documents")
+    spans = F.coalesce("spans", F.array().cast("array<struct<start:bigint,kind:int,end:bigint>>"))
+    n = lambda kind: F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+    return (documents.select("doc_id").join(secrets.secrets_by_document(documents), "doc_id", "left")
+            .select("doc_id", n(0).alias("n_assign"), n(1).alias("n_access"), n(2).alias("n_hex"),
+                    F.sha2(secrets.spans_text(F.filter(spans, lambda s: s["kind"] < 3)), 256).alias("base_sha256"),
+                    secrets.spans_text(spans).alias("spans")))
