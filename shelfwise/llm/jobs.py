@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import archives, benchmarks, secrets, tokenize
+from shelfwise.llm import archives, benchmarks, language, secrets, tokenize
 from shelfwise.session import new_run_folder
 
 
@@ -58,3 +58,12 @@ def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:
             .select("doc_id", n(0).alias("n_assign"), n(1).alias("n_access"), n(2).alias("n_hex"),
                     F.sha2(secrets.spans_text(F.filter(spans, lambda s: s["kind"] < 3)), 256).alias("base_sha256"),
                     secrets.spans_text(spans).alias("spans")))
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language of every document, learned from the three quarters that aren't held out."""
+    documents = _table(spark, base_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    network = language.learn(documents.filter(~held_out))
+    return (language.identify(documents.select("doc_id", "text"), network)
+            .select("doc_id", held_out.alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score"))
