@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import archives, benchmarks, language, secrets, tokenize
+from shelfwise.llm import archives, benchmarks, embeddings, language, secrets, tokenize
 from shelfwise.session import new_run_folder
 
 
@@ -67,3 +67,8 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     network = language.learn(documents.filter(~held_out))
     return (language.identify(documents.select("doc_id", "text"), network)
             .select("doc_id", held_out.alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score"))
+
+
+def embedding_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Links and components of all vectors with the same label that nearly point the same way."""
+    return embeddings.near_duplicates(_table(spark, base_dir, "embeddings"))
