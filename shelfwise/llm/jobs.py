@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import archives, benchmarks, embeddings, language, secrets, tokenize
+from shelfwise.llm import archives, benchmarks, embeddings, language, secrets, shingles, tokenize
 from shelfwise.session import new_run_folder
 
 
@@ -72,3 +72,8 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 def embedding_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Links and components of all vectors with the same label that nearly point the same way."""
     return embeddings.near_duplicates(_table(spark, base_dir, "embeddings"))
+
+
+def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents that share at least three quarters of their five-word shingles."""
+    return shingles.near_duplicates(_table(spark, base_dir, "documents"))
