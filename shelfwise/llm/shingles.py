@@ -32,8 +32,8 @@ SIZE = 5  # words in a shingle
 # Common shingles come last in the order of pivots.  The most frequent ones are known to all tasks.
 COMMON = 100_000
 # Rounds in which regions are compared with one member, and the pairs for each row that need no further one.
-ROUNDS = 6
-PAIRS_FOR_A_ROW = 4
+ROUNDS = 3
+PAIRS_FOR_A_ROW = 20
 
 
 def _sets(texts: pd.Series) -> Iterator[np.ndarray]:
@@ -73,12 +73,14 @@ def common_shingles(documents: DataFrame) -> np.ndarray:
 
 
 def _first_pivots(common: np.ndarray):
+    known = np.append(common, np.uint64(2**64 - 1))
+
     def regions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for docs in batches:
             ids, sizes, pivots = [], [], []
             for s in _sets(docs.text.drop_duplicates()):
                 if len(s):
-                    often = np.isin(s, common, assume_unique=True) if len(common) else np.zeros(len(s), bool)
+                    often = known[np.searchsorted(known, s)] == s
                     ids.append(_set_id(s))
                     sizes.append(len(s))
                     pivots.append(np.concatenate([s[~often], s[often]])[:len(s) // 4 + 1])
