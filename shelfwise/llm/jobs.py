@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import archives, benchmarks, embeddings, language, secrets, shingles, tokenize
+from shelfwise.llm import archives, benchmarks, embeddings, language, repeats, secrets, shingles, tokenize
 from shelfwise.session import new_run_folder
 
 
@@ -77,3 +77,9 @@ def embedding_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents that share at least three quarters of their five-word shingles."""
     return shingles.near_duplicates(_table(spark, base_dir, "documents"))
+
+
+def repeated_strings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of each document without the 50-byte strings that earlier documents hold."""
+    return (repeats.remove_repeats(_table(spark, base_dir, "documents"))
+            .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))
