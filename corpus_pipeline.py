@@ -1,25 +1,53 @@
-"""Prepares documents for training in a row of stages, each written before the next one reads it."""
+"""Prepares documents for training in a row of stages, each written before the next one reads it.
+
+A stage takes documents and returns those that it keeps, with the same columns;
+where it changes a text, ``n_chars`` follows.  The last stage adds token ids.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfwise.llm import benchmarks, jobs, tokenize
+from shelfwise.llm import benchmarks, jobs, language, secrets, shingles, tokenize
 from shelfwise.session import new_run_folder
 
+# Below this mean probability a text is in no language that was learned.
+SURE_LANGUAGE = 0.5
+
+
+def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents without letters, or in no known language, go; a missing ``lang`` is filled in."""
+    found = language.identify(docs, language.learn(docs))
+    kept = found.filter((F.col("language.lang") != language.UNKNOWN) & (F.col("language.score") >= SURE_LANGUAGE))
+    return kept.withColumn("lang", F.coalesce("lang", "language.lang")).select(docs.columns)
+
+
+def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Of documents that nearly agree, the one with the smallest doc_id stays."""
+    return shingles.drop_near_duplicates(docs)
+
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold a passage of a benchmark item go."""
     return benchmarks.remove_contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
+def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Secrets in texts give way to a placeholder."""
+    return secrets.redact(docs).withColumn("n_chars", F.length("text").cast("long"))
+
+
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Adds the token ids of every text."""
     return docs.withColumn("token_ids", tokenize.codec(spark, jobs.tokenizer_file()).encode("text"))
 
 
 STAGES = [
+    ("language ID", keep_known_languages),
+    ("n-gram Jaccard join", keep_one_of_each_group),
     ("benchmark decontamination", drop_benchmark_passages),
+    ("secret scans", redact_secrets),
     ("BPE encoding", encode_texts),
 ]
 

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import archives, benchmarks, embeddings, language, repeats, secrets, shingles, tokenize
+from shelfwise.llm import (archives, benchmarks, embeddings, katz, language, repeats, secrets, shingles,
+                           sites, tokenize)
 from shelfwise.session import new_run_folder
 
 
@@ -83,3 +84,20 @@ def repeated_strings(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of each document without the 50-byte strings that earlier documents hold."""
     return (repeats.remove_repeats(_table(spark, base_dir, "documents"))
             .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))
+
+
+def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score every document by a model of those that aren't held out, one in seven."""
+    documents = _table(spark, base_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    model = katz.Model(documents.filter(~held_out))
+    return katz.score(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How likely each document is good, from its text, its source and the source's part in its language."""
+    documents = _table(spark, base_dir, "documents")
+    weights = sites.learn(documents.join(_table(spark, base_dir, "labels").select("doc_id", "quality"), "doc_id"))
+    return sites.score(documents, weights, "source", "lang").withColumn("kept", F.col("score") >= 0.5)
