@@ -17,7 +17,7 @@ are done.  What is left is compared pair by pair.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -113,9 +113,13 @@ def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInPandas(_linked, "a long, b long")
 
 
-def _link_sets(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links that join exactly the sets within reach of each other; ``members`` has pivot, id and size."""
-    links, last = [], False
+def _link_sets(members: DataFrame, fetch: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Links that join exactly the sets within reach of each other; ``members`` has pivot, id and size.
+
+    ``fetch`` gets the sets for a table of ids.
+    """
+    links, last, sets = [], False, None
+    spark = members.sparkSession
     members = members.withColumn("class", F.col("id"))
     while not last:
         regions = (members.groupBy("pivot").agg(F.min("class").alias("least"), F.max("class").alias("most"),
@@ -138,16 +142,18 @@ def _link_sets(members: DataFrame, sets: DataFrame) -> DataFrame:
             leader = members.filter("id = first").select("pivot", F.col("size").alias("size_1"), F.col("class").alias("class_1"))
             found = (members.join(leader, "pivot").filter("class != class_1 and 4 * size >= 3 * size_1 and 4 * size_1 >= 3 * size")
                      .select(F.col("id").alias("a"), F.col("first").alias("b")).distinct())
-            members = members.filter("id != first")
+        if sets is None:  # once, for all that later rounds may need; the last round needs those of its pairs only
+            found = materialize(found, "pairs") if last else found
+            sets = fetch(found.select(F.explode(F.array("a", "b")).alias("id")) if last else members.select("id"))
         links.append(materialize(_compare(found, sets), "links"))
         if not last:
+            members = members.filter("id != first")
             so_far = links[0]
             for more in links[1:]:
                 so_far = so_far.union(more)
             classes = connected_components(so_far).withColumnRenamed("component_id", "_class")
             members = materialize(members.select("pivot", "id", "size").join(classes, "id", "left").select(
                 "pivot", "id", "size", F.coalesce("_class", "id").alias("class")), "regions")
-    spark = sets.sparkSession
     found = spark.createDataFrame([], "a long, b long")
     for more in links:
         found = found.union(more)
@@ -170,9 +176,14 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     rows = texts.mapInPandas(lambda b: _first_pivots(common.value)(b), "pivot long, id long, size long")
     met = F.count(F.lit(1)).over(Window.partitionBy("pivot"))
     members = materialize(rows.repartition("pivot").distinct().withColumn("n", met).filter("n > 1").drop("n"), "regions")
-    needed = members.select("id").distinct().join(first.withColumnRenamed("set_id", "id"), "id")
-    sets = materialize(texts.join(needed, "doc_id").select("id", "text").mapInPandas(_as_sets, "id long, shingles binary"), "sets")
-    classes = connected_components(_link_sets(members, sets)).select(F.col("id").alias("set_id"), F.col("component_id").alias("class"))
+
+    def fetch(ids: DataFrame) -> DataFrame:
+        needed = ids.distinct().join(first.withColumnRenamed("set_id", "id"), "id")
+        return materialize(texts.join(needed, "doc_id").select("id", "text").mapInPandas(
+            _as_sets, "id long, shingles binary"), "sets")
+
+    classes = connected_components(_link_sets(members, fetch)).select(
+        F.col("id").alias("set_id"), F.col("component_id").alias("class"))
     of_class = F.coalesce("class", "set_id")
     joined = first.join(classes, "set_id", "left").select("set_id", "doc_id", of_class.alias("class"))
     smallest = joined.groupBy("class").agg(F.min("doc_id").alias("component"))

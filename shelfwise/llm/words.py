@@ -18,7 +18,7 @@ _rng = np.random.default_rng(20)
 BYTE_VALUE = _rng.integers(1, 1 << 63, 256, dtype=np.uint64)[LOWER]
 PLACE = [np.uint64(x | 1) for x in _rng.integers(1, 1 << 63, 64).tolist()]
 BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse
-CHUNK = 4_000_000  # bytes hashed at once; a longer text is hashed alone
+CHUNK = 1_000_000  # bytes hashed at once; a longer text is hashed alone
 
 _powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
