@@ -15,10 +15,11 @@ from shelfwise.sources.tables import MONEY
 
 # Accepted amount text after trimming blanks: optional minus, digits,
 # optionally a point and one or two decimals.
-AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?$"
+# \z is the very end; $ would also match before a last newline.
+AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
 
 # Accepted sale times: 'yyyy-MM-dd HH:mm:ss', or 'yyyy-MM-dd' meaning midnight.
-SALE_TIME_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})( ([0-9]{2}):([0-9]{2}):([0-9]{2}))?$"
+SALE_TIME_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})( ([0-9]{2}):([0-9]{2}):([0-9]{2}))?\z"
 
 
 def _col(c: Column | str) -> Column:

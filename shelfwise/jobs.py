@@ -11,6 +11,9 @@ cluster points at shared storage.
 from __future__ import annotations
 
 import datetime as dt
+import functools
+import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +22,7 @@ from shelfwise.operators import (inventory, loyalty, normalize, notifications, p
                                  quality, reports, segments)
 from shelfwise.plans import incremental, nightly
 from shelfwise.plans import ingest as ingest_plan
-from shelfwise.session import new_run_folder
+from shelfwise.session import checkpoint_root, new_run_folder
 from shelfwise.sources import export, tables
 from shelfwise.sources.warehouse import Warehouse
 
@@ -29,6 +32,22 @@ DEFAULT_RUN_TS = dt.datetime(2026, 1, 1, 2, 0, 0, tzinfo=dt.timezone.utc)
 DEFAULT_RUN_DATE = DEFAULT_RUN_TS.date()
 
 
+def delivery_warehouse(spark: SparkSession, base_dir: str) -> Warehouse:
+    """The one lasting warehouse of a delivery: every job on ``base_dir`` writes to it and later runs continue in it."""
+    name = hashlib.sha256(base_dir.rstrip("/").encode()).hexdigest()[:16]
+    return Warehouse(spark, f"{checkpoint_root(spark)}/deliveries/{name}")
+
+
+def _writes(layer: str, table: str):
+    """The job's result becomes the next version of this table, in place of the last run's, and is read back."""
+    def wrap(job: Callable[[SparkSession, str], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+        @functools.wraps(job)
+        def run(spark: SparkSession, base_dir: str) -> DataFrame:
+            return delivery_warehouse(spark, base_dir).publish(job(spark, base_dir), layer, table)
+        return run
+    return wrap
+
+
 def _inputs(spark: SparkSession, base_dir: str) -> ingest_plan.SalesInputs:
     return ingest_plan.SalesInputs(
         raw_headers=tables.read_raw_headers(spark, base_dir),
@@ -150,22 +169,27 @@ def mismatch_detail(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- routing ------------------------------------------------------------------
 
+@_writes("staging", "staged_sales_headers")
 def staged_sales_headers(spark: SparkSession, base_dir: str) -> DataFrame:
     return _ingest(spark, base_dir).staged_headers
 
 
+@_writes("staging", "staged_sales_lines")
 def staged_sales_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return _ingest(spark, base_dir).staged_lines
 
 
+@_writes("held", "held_sales_lines")
 def held_sales_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return _ingest(spark, base_dir).held_lines
 
 
+@_writes("quarantine", "quarantined_sales_headers")
 def quarantined_sales_headers(spark: SparkSession, base_dir: str) -> DataFrame:
     return _ingest(spark, base_dir).quarantined_headers
 
 
+@_writes("quarantine", "quarantined_sales_lines")
 def quarantined_sales_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return _ingest(spark, base_dir).quarantined_lines
 
@@ -189,6 +213,7 @@ def promoted_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     return promotions.promoted_sales(lines, products, promos)
 
 
+@_writes("results", "promotion_lift")
 def promotion_lift(spark: SparkSession, base_dir: str) -> DataFrame:
     lines, products, promos = _promotion_inputs(spark, base_dir)
     return promotions.promotion_lift(promotions.promoted_sales(lines, products, promos),
@@ -283,14 +308,17 @@ def match_loyalty_tier(spark: SparkSession, base_dir: str) -> DataFrame:
         "transaction_id", "customer_id", "total_amount", "rule_id", "rule_name")
 
 
+@_writes("results", "loyalty_ledger")
 def loyalty_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
     return _Loyalty(spark, base_dir).ledger
 
 
+@_writes("results", "customer_balances")
 def customer_balances(spark: SparkSession, base_dir: str) -> DataFrame:
     return _Loyalty(spark, base_dir).balances
 
 
+@_writes("results", "processed_transactions")
 def processed_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
     lo = _Loyalty(spark, base_dir)
     return loyalty.processed_transactions(lo.staged_headers, lo.ledger)
@@ -311,6 +339,7 @@ def notification_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
     return notifications.notification_candidates(lo.ledger, lo.customers, lo.balances)
 
 
+@_writes("results", "notification_outbox")
 def notification_outbox(spark: SparkSession, base_dir: str) -> DataFrame:
     lo = _Loyalty(spark, base_dir)
     return notifications.notification_outbox(
@@ -331,10 +360,12 @@ def approx_spend_threshold(spark: SparkSession, base_dir: str) -> DataFrame:
     return segments.approx_spend_threshold(_Loyalty(spark, base_dir).rfm())
 
 
+@_writes("results", "customer_segments")
 def customer_segments(spark: SparkSession, base_dir: str) -> DataFrame:
     return _Loyalty(spark, base_dir).segments()
 
 
+@_writes("results", "updated_customer_master")
 def updated_customer_master(spark: SparkSession, base_dir: str) -> DataFrame:
     lo = _Loyalty(spark, base_dir)
     return segments.updated_customer_master(lo.customers, lo.balances, lo.segments())
@@ -384,6 +415,7 @@ def trading_days(spark: SparkSession, base_dir: str) -> DataFrame:
     return inventory.trading_days(_ingest(spark, base_dir).staged_headers)
 
 
+@_writes("results", "inventory_analysis")
 def inventory_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
     return _Inventory(spark, base_dir).analysis()
 
@@ -407,33 +439,33 @@ def inventory_sales_correlation(spark: SparkSession, base_dir: str) -> DataFrame
     return inventory.inventory_sales_correlation(inv.snapshots(), inv.sales, inv.top)
 
 
+@_writes("results", "quarantine_history")
 def quarantine_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return incremental.quarantine_history(_inputs(spark, base_dir))
 
 
 # --- jobs that write the warehouse ---------------------------------------------------
 
-def _warehouse(spark: SparkSession, name: str) -> Warehouse:
-    return Warehouse(spark, new_run_folder(spark, name))
-
-
 def ingest_sales(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Load, normalise, validate and route one delivery into a fresh warehouse folder."""
-    wh = _warehouse(spark, "ingest")
-    return nightly.run_ingest(wh, _inputs(spark, base_dir), DEFAULT_RUN_TS).counts
+    """Load, normalise, validate and route one delivery; a rerun replaces its staging tables."""
+    tables.read_masters(spark, base_dir, check_keys=True)
+    return nightly.run_ingest(delivery_warehouse(spark, base_dir), _inputs(spark, base_dir), DEFAULT_RUN_TS).counts
 
 
 def run_all_use_cases(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The whole nightly run into a fresh warehouse folder; row counts of the result tables."""
-    wh = _warehouse(spark, "nightly")
+    """The whole nightly run; row counts of the result tables.
+
+    After a failure a rerun continues in the same warehouse, and the batch id
+    keeps it from awarding points twice.
+    """
     masters = tables.read_masters(spark, base_dir)
-    return nightly.run_all(wh, _inputs(spark, base_dir), masters, DEFAULT_RUN_TS,
+    return nightly.run_all(delivery_warehouse(spark, base_dir), _inputs(spark, base_dir), masters, DEFAULT_RUN_TS,
                            batch_id=DEFAULT_RUN_DATE.isoformat())
 
 
 def load_master_data(spark: SparkSession, base_dir: str) -> DataFrame:
     """Read the five masters with their schemas, check keys, publish them to the master layer."""
-    wh = _warehouse(spark, "masters")
+    wh = delivery_warehouse(spark, base_dir)
     masters = tables.read_masters(spark, base_dir, check_keys=True)
     out = None
     for name, df in masters.as_dict().items():

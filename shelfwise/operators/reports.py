@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.functions.parsing import floor_div
 from shelfwise.operators.quality import HEADER_RULES, LINE_RULES
 
 HEADER_RECORDS = "Header Records"
@@ -18,9 +19,9 @@ LINE_RECORDS = "Line Item Records"
 
 
 def percent(part: Column, whole: Column) -> Column:
-    """part / whole x 100 rounded half up to 2 decimals (exact decimals), 0 when whole is 0."""
-    ratio = part.cast("decimal(38,6)") * 100 / whole.cast("decimal(38,6)")
-    return F.when(whole == 0, F.lit(0.0)).otherwise(F.round(ratio, 2).cast("double"))
+    """part / whole x 100 rounded half up to 2 decimals once, in whole numbers; 0 when whole is 0."""
+    hundredths = floor_div(part * 20_000 + whole, F.greatest(whole * 2, F.lit(1)))
+    return F.when(whole == 0, F.lit(0.0)).otherwise(hundredths / 100)
 
 
 def validation_summary(counts: DataFrame) -> DataFrame:

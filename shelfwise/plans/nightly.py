@@ -103,8 +103,8 @@ def run_loyalty(wh: Warehouse, staged_headers: DataFrame, customers: DataFrame,
         "transaction_id", "customer_id", F.col("total_amount").alias("transaction_amount"),
         F.when(F.col("rule_id").isNotNull(), points).alias("points_earned"),
         F.col("rule_name").alias("rule_applied"), "transaction_date",
-        F.lit(True).alias("processed"), F.lit(batch_id).alias("batch_id"))
-    processed = wh.write_batch(batch, "loyalty", "processed_transactions")
+        F.lit(True).alias("processed"))
+    processed = wh.write_batch(batch, "loyalty", "processed_transactions", batch_id)
     ledger = (processed.filter(F.col("points_earned").isNotNull())
               .select("transaction_id", "customer_id", "transaction_amount", "points_earned",
                       "rule_applied", "transaction_date"))

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Blanks around values stay, and a quote inside a value is doubled.
+_AS_WRITTEN = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
+
 
 def export_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as CSV with a header row, replacing an earlier export at ``path``.
@@ -12,7 +15,7 @@ def export_csv(df: DataFrame, path: str) -> None:
     two stay distinguishable when read back.
     """
     (df.write.mode("overwrite").option("header", True).option("nullValue", "")
-     .option("emptyValue", '""').csv(path))
+     .option("emptyValue", '""').options(**_AS_WRITTEN).csv(path))
 
 
 def read_exported_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -22,7 +25,8 @@ def read_exported_csv(spark: SparkSession, path: str) -> DataFrame:
     string, mirroring :func:`export_csv`.
     """
     return (spark.read.option("header", True).option("inferSchema", False)
-            .option("nullValue", "\u0000").option("emptyValue", "").csv(path))
+            .option("nullValue", "\u0000").option("emptyValue", "").option("multiLine", True)
+            .options(**_AS_WRITTEN).csv(path))
 
 
 def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "overwrite",

@@ -5,8 +5,8 @@ Layout: ``<root>/<layer>/<table>/v000001/`` (Parquet, with Spark's
 exists, so readers never see a half-written table, and a job never
 overwrites files it is reading: it writes the next version instead.
 Append-style tables (ledger, outbox, quarantine history) are partitioned by
-batch and written with dynamic partition overwrite, so replaying a batch
-replaces exactly that batch.
+batch, each in a folder of its own, so replaying a batch replaces exactly
+that batch.
 """
 
 from __future__ import annotations
@@ -77,11 +77,15 @@ class Warehouse:
     def read_or_none(self, layer: str, table: str) -> DataFrame | None:
         return self.read(layer, table) if self.exists(layer, table) else None
 
-    def write_batch(self, df: DataFrame, layer: str, table: str, batch_col: str = "batch_id") -> DataFrame:
-        """Replace the batches present in ``df`` in a batch-partitioned table; keep all others."""
+    def write_batch(self, df: DataFrame, layer: str, table: str, batch_id: str | int,
+                    batch_col: str = "batch_id") -> DataFrame:
+        """Replace one batch of a batch-partitioned table, all others stay.
+
+        The batch's own folder is written, so a batch without rows leaves an
+        empty file with the table's columns, and clears what it held before.
+        """
         path = self.table_path(layer, table)
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(batch_col).parquet(path))
+        df.drop(batch_col).write.mode("overwrite").parquet(f"{path}/{batch_col}={batch_id}")
         return self.spark.read.parquet(path)
 
     def read_batches(self, layer: str, table: str) -> DataFrame | None:

@@ -88,8 +88,7 @@ class SalesBatchWriter:
         return headers, lines
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.wh.write_batch(batch.withColumn("batch_id", F.lit(batch_id).cast("long")),
-                            "bronze", "sales_rows")
+        self.wh.write_batch(batch, "bronze", "sales_rows", batch_id)
         headers, lines = self.bronze()
         inputs = ingest_plan.SalesInputs(headers, lines, self.s.stores, self.s.products,
                                          self.s.customers)
@@ -116,13 +115,11 @@ class SalesBatchWriter:
                        .checkpoint(eager=True))
             fresh = ledger.join(earlier, "transaction_id", "left_anti")
         fresh = fresh.checkpoint(eager=True)
-        self.wh.write_batch(fresh.select("transaction_id", F.lit(batch_id).cast("long")
-                                         .alias("batch_id")), "loyalty", "processed_keys")
+        self.wh.write_batch(fresh.select("transaction_id"), "loyalty", "processed_keys", batch_id)
         outbox = notifications.notification_outbox(
             notifications.notification_candidates(fresh, self.s.customers, balances),
             self.s.run_ts, batch_id=str(batch_id))
-        self.wh.write_batch(outbox.withColumn("batch_id", F.lit(batch_id).cast("long")),
-                            "results", "notification_outbox")
+        self.wh.write_batch(outbox, "results", "notification_outbox", batch_id)
 
 
 def start_sales_stream(spark: SparkSession, header_dir: str, line_dir: str, wh: Warehouse,
