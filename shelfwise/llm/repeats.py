@@ -7,12 +7,12 @@ one document only cannot repeat and are dropped after one shuffle of hashes.
 Where all passages of an anchor are equal, all but those of the first document
 are repeats.  The others are compared string by string:
 
-The passages of a task are split into shards, each with its own transform.
+The passages of a task are split into two shards, each with its own transform.
 The transforms are merged by refining how their rows interleave: each step
-sorts the rows, which are in order of their first h bytes, by the byte before
-them, and that gives the order by h + 1 bytes.  Where the byte or the former
-group changes, a new group begins, so after LENGTH steps each group is the
-interval of one repeated string, and no suffix was sorted again.
+sorts the rows, which are in order of their first h bytes, by the two bytes
+before them, and that gives the order by h + 2 bytes.  Where these bytes or the
+former group change, a new group begins, so after LENGTH / 2 steps each group is
+the interval of one repeated string, and no suffix was sorted again.
 """
 
 from __future__ import annotations
@@ -29,8 +29,7 @@ from shelfwise.session import materialize
 
 LENGTH = 50
 ANCHOR = 16
-SHARDS = 4
-MERGED_AT_ONCE = 2_000_000  # bytes of passages, but never less than those of one anchor
+MERGED_AT_ONCE = 500_000  # bytes of passages, but never less than those of one anchor
 
 _values = np.random.default_rng(21).integers(1, 1 << 63, 256, dtype=np.uint64)
 
@@ -74,45 +73,49 @@ def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def transform(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Rows of a shard in the order of their first LENGTH bytes: the byte before each, and its place.
+    """Rows of a shard in the order of their first LENGTH bytes: the two bytes before each, and its place.
 
     The texts are joined, each followed by a zero; places refer to that string.
     """
     data = np.frombuffer(b"\0".join(texts) + b"\0", np.uint8)
-    rank, width = data.astype(np.int64), 1
-    while width < LENGTH:  # doubling: pairs of ranks of ``width`` bytes rank twice as many
-        pair = rank * (rank.max() + 1) + np.roll(rank, -width)
-        rank, width = np.unique(pair, return_inverse=True)[1], width * 2
-    order = np.argsort(rank, kind="stable")
-    return np.roll(data, 1)[order], order
-
-
-def merge(befores: list[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Interleave shards: the shard of each merged row, and the number of its group of equal ``depth`` bytes."""
-    shard = np.repeat(np.arange(len(befores), dtype=np.uint8), [len(b) for b in befores])
-    joined, group, before = np.concatenate(befores), np.zeros(len(shard), np.int64), np.empty(len(shard), np.uint8)
-    for _ in range(depth):
-        before[np.argsort(shard, kind="stable")] = joined
+    key, width = np.zeros(len(data), np.uint64), 7
+    for k in range(width):
+        key = key << np.uint64(8) | np.roll(data, -k)
+    while True:  # doubling: pairs of ranks of ``width`` bytes rank twice as many
+        order = np.argsort(key, kind="stable")
+        new = np.diff(key[order], prepend=key[order[:1]]) != 0
+        rank = np.empty(len(data), np.uint64)
+        rank[order] = np.cumsum(new)
+        if width >= LENGTH or new.sum() == len(data) - 1:
+            break
+        key, width = rank * np.uint64(len(data)) + np.roll(rank, -width), width * 2
+    before = np.roll(data, 2).astype(np.uint16) << 8 | np.roll(data, 1)
+    return before[order], order
+
+
+def merge(first: np.ndarray, second: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Interleave two shards: whether each merged row is of the second, and the number of its group of equal ``depth`` (even) bytes."""
+    n = len(first) + len(second)
+    of_second, group, before = np.arange(n) >= len(first), np.zeros(n, np.int32), np.empty(n, np.uint16)
+    for _ in range(depth // 2):
+        before[~of_second], before[of_second] = first, second
         order = np.argsort(before, kind="stable")
         sorted_before, old = before[order], group[order]
         starts = (sorted_before[1:] != sorted_before[:-1]) | (old[1:] != old[:-1])
-        shard, group = shard[order], np.concatenate([[0], np.cumsum(starts)])
-    return shard, group
+        of_second = of_second[order]
+        np.cumsum(starts, out=group[1:])
+    return of_second, group
 
 
 def covered(texts: list[bytes], doc_ids: np.ndarray) -> np.ndarray:
     """For each byte of the texts, joined with a zero after each, whether a string that begins there is in a smaller document."""
-    shards = [range(k, len(texts), SHARDS) for k in range(min(SHARDS, len(texts)))]
     starts = np.concatenate([[0], np.cumsum([len(t) + 1 for t in texts])])
-    befores, places = [], []
-    for shard in shards:
-        before, order = transform([texts[i] for i in shard])
-        own = np.concatenate([np.arange(starts[i], starts[i + 1]) for i in shard])
-        befores.append(before)
-        places.append(own[order])
-    shard, group = merge(befores, LENGTH)
-    place = np.empty(len(shard), np.int64)
-    place[np.argsort(shard, kind="stable")] = np.concatenate(places)
+    half = int(np.searchsorted(starts, starts[-1] // 2))
+    (first, order), (second, other) = (transform(part) if part else (np.zeros(0, np.uint16), np.zeros(0, np.int64))
+                                       for part in (texts[:half], texts[half:]))
+    of_second, group = merge(first, second, LENGTH)
+    place = np.empty(len(group), np.int64)
+    place[~of_second], place[of_second] = order, other + starts[half]
     of_text = np.searchsorted(starts, place, side="right") - 1
     whole = place + LENGTH < starts[of_text + 1]
     place, group, doc = place[whole], group[whole], np.asarray(doc_ids)[of_text[whole]]
