@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from shelfwise.llm import benchmarks, jobs, language, secrets, shingles, tokenize
 from shelfwise.session import new_run_folder
 
-# Below this mean probability a text is in no language that was learned.
-SURE_LANGUAGE = 0.5
+# Below this mean probability a text is in no language that was learned.  Short texts of a
+# known language often stay under a half.
+SURE_LANGUAGE = 0.35
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
