@@ -1,25 +1,10 @@
-"""Join helpers that keep broadcasts behind a checked size."""
+"""Hints for joins whose small side is small by construction; Spark sizes all others."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a small side may have to be shipped to every task.
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast only after counting that ``df`` holds at most ``max_rows`` rows.
-
-    Above the bound the frame is returned unchanged and Spark plans a
-    shuffled join (adaptive execution may still broadcast it from runtime
-    statistics).  The count runs on the small side only.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def one_row(df: DataFrame) -> DataFrame:
     """Broadcast a frame that holds exactly one row by construction (a global aggregate)."""

@@ -18,11 +18,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators import (inventory, loyalty, normalize, notifications, promotions,
-                                 quality, reports, segments)
+from shelfwise.operators import (baskets, deliveries, inventory, loyalty, normalize, notifications,
+                                 promotions, quality, reports, segments, stores)
 from shelfwise.plans import incremental, nightly
 from shelfwise.plans import ingest as ingest_plan
-from shelfwise.session import checkpoint_root, new_run_folder
+from shelfwise.session import checkpoint_root, materialize
 from shelfwise.sources import export, tables
 from shelfwise.sources.warehouse import Warehouse
 
@@ -62,6 +62,11 @@ def _ingest(spark: SparkSession, base_dir: str, checkpoint: bool = False) -> ing
     return ingest_plan.ingest(_inputs(spark, base_dir), run_ts=DEFAULT_RUN_TS, checkpoint=checkpoint)
 
 
+def _staged_headers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Staged headers for jobs that don't need the lines."""
+    return ingest_plan.staged_headers(ingest_plan.tagged_headers(_inputs(spark, base_dir)))
+
+
 # --- typing and normalisation -------------------------------------------------
 
 def typed_sales_headers(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -167,6 +172,24 @@ def mismatch_detail(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.mismatch_detail(ingest_plan.header_facts(_inputs(spark, base_dir)))
 
 
+def foreign_key_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customer, store, transaction, product and promotion ids in sales that don't exist."""
+    inputs = _inputs(spark, base_dir)
+    return quality.foreign_key_violations([
+        ("store_sales_header", inputs.raw_headers, {"customer_id": inputs.customers, "store_id": inputs.stores}),
+        ("store_sales_line_items", ingest_plan.normalized_lines(inputs.raw_lines),
+         {"transaction_id": inputs.raw_headers, "product_id": inputs.products,
+          "promotion_id": tables.read_table(spark, base_dir, "promotion_details")})])
+
+
+def repeat_delivery_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per night, rows that tills sent again unchanged or with another amount."""
+    return deliveries.repeat_deliveries(
+        tables.read_raw_headers(spark, base_dir), "transaction_id", "total_amount", "Header Records").union(
+        deliveries.repeat_deliveries(
+            tables.read_raw_lines(spark, base_dir), "line_item_id", "line_item_amount", "Line Item Records"))
+
+
 # --- routing ------------------------------------------------------------------
 
 @_writes("staging", "staged_sales_headers")
@@ -220,6 +243,19 @@ def promotion_lift(spark: SparkSession, base_dir: str) -> DataFrame:
                                      promotions.baseline_sales(lines, products))
 
 
+def promotion_window_lift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lift of each promotion counted only within its own dates and category."""
+    result = _ingest(spark, base_dir, checkpoint=True)
+    return promotions.promotion_window_lift(
+        result.staged_lines, result.staged_headers, tables.read_table(spark, base_dir, "products"),
+        tables.read_table(spark, base_dir, "promotion_details"))
+
+
+def products_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of products in the same basket, for joint promotions and shelf placement."""
+    return baskets.products_bought_together(_ingest(spark, base_dir).staged_lines)
+
+
 def top_promotions(spark: SparkSession, base_dir: str) -> DataFrame:
     return promotions.top_promotions(promotion_lift(spark, base_dir))
 
@@ -286,10 +322,9 @@ class _Loyalty:
     """Lazy loyalty plans of one delivery."""
 
     def __init__(self, spark: SparkSession, base_dir: str):
-        self.result = _ingest(spark, base_dir, checkpoint=True)
         self.customers = tables.read_table(spark, base_dir, "customer_details")
         self.rules = tables.read_table(spark, base_dir, "loyalty_rules")
-        self.staged_headers = self.result.staged_headers
+        self.staged_headers = _staged_headers(spark, base_dir)
         self.matched = loyalty.match_loyalty_tier(self.staged_headers, self.rules)
         self.ledger = loyalty.loyalty_ledger(self.matched)
         self.balances = loyalty.customer_balances(self.customers, self.ledger)
@@ -299,7 +334,7 @@ class _Loyalty:
                                     fallback_as_of=DEFAULT_RUN_DATE)
 
     def segments(self) -> DataFrame:
-        rfm = self.rfm()
+        rfm = materialize(self.rfm(), "rfm-metrics")
         return segments.customer_segments(rfm, segments.spend_threshold(rfm), DEFAULT_RUN_DATE)
 
 
@@ -324,6 +359,12 @@ def processed_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
     return loyalty.processed_transactions(lo.staged_headers, lo.ledger)
 
 
+def loyalty_statement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each customer's rewarded sales with the balance before and after."""
+    lo = _Loyalty(spark, base_dir)
+    return loyalty.loyalty_statement(lo.ledger, lo.customers)
+
+
 def loyalty_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     lo = _Loyalty(spark, base_dir)
     return loyalty.loyalty_summary(lo.ledger, lo.balances)
@@ -353,7 +394,7 @@ def rfm_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def spend_threshold(spark: SparkSession, base_dir: str) -> DataFrame:
-    return segments.spend_threshold(_Loyalty(spark, base_dir).rfm())
+    return segments.spend_threshold(materialize(_Loyalty(spark, base_dir).rfm(), "rfm-metrics"))
 
 
 def approx_spend_threshold(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -377,7 +418,7 @@ def segment_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def segments_interpolated(spark: SparkSession, base_dir: str) -> DataFrame:
     lo = _Loyalty(spark, base_dir)
-    return segments.segments_interpolated(lo.rfm(), lo.balances, as_of=dt.date(2026, 1, 1))
+    return segments.segments_interpolated(materialize(lo.rfm(), "rfm-metrics"), lo.balances, as_of=dt.date(2026, 1, 1))
 
 
 # --- inventory ----------------------------------------------------------------------
@@ -411,8 +452,14 @@ def product_store_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     return inventory.product_store_sales(_Inventory(spark, base_dir).sales)
 
 
+def store_performance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales, revenue rank and empty shelves of every store."""
+    return stores.store_performance(tables.read_table(spark, base_dir, "stores"), _staged_headers(spark, base_dir),
+                                    tables.read_table(spark, base_dir, "inventory_snapshots"))
+
+
 def trading_days(spark: SparkSession, base_dir: str) -> DataFrame:
-    return inventory.trading_days(_ingest(spark, base_dir).staged_headers)
+    return inventory.trading_days(_staged_headers(spark, base_dir))
 
 
 @_writes("results", "inventory_analysis")
@@ -444,6 +491,11 @@ def quarantine_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return incremental.quarantine_history(_inputs(spark, base_dir))
 
 
+def releasable_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales that pass every rule today although a past night rejected them."""
+    return _staged_headers(spark, base_dir).join(incremental.quarantine_history(_inputs(spark, base_dir)), "transaction_id")
+
+
 # --- jobs that write the warehouse ---------------------------------------------------
 
 def ingest_sales(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -479,9 +531,8 @@ def load_master_data(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def export_ingestion_outputs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Export the nine ingestion outputs as CSV with header rows; rows written per data set."""
-    folder = new_run_folder(spark, "export")
     inputs = _inputs(spark, base_dir)
-    wh = Warehouse(spark, folder + "/warehouse")
+    wh = delivery_warehouse(spark, base_dir)
     ing = nightly.run_ingest(wh, inputs, DEFAULT_RUN_TS)
     datasets = {
         "raw_sales_headers": inputs.raw_headers,
@@ -497,9 +548,22 @@ def export_ingestion_outputs(spark: SparkSession, base_dir: str) -> DataFrame:
     }
     out = None
     for name, df in datasets.items():
-        path = f"{folder}/csv/{name}"
+        path = f"{wh.root}/exports/csv/{name}"
         export.export_csv(df, path)
         part = (export.read_exported_csv(spark, path).agg(F.count(F.lit(1)).alias("rows_written"))
                 .select(F.lit(name).alias("dataset"), "rows_written"))
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def export_results_json(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Export the five analytics results as JSON lines; rows written per data set."""
+    root = f"{delivery_warehouse(spark, base_dir).root}/exports/json"
+    out = None
+    for job in (promotion_lift, loyalty_ledger, customer_segments, notification_outbox, inventory_analysis):
+        path = f"{root}/{job.__name__}"
+        export.export_json(job(spark, base_dir), path)
+        part = (spark.read.text(path).agg(F.count(F.lit(1)).alias("rows_written"))
+                .select(F.lit(job.__name__).alias("dataset"), "rows_written"))
+        out = part if out is None else out.unionByName(part)
+    return out

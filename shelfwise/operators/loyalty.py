@@ -1,6 +1,6 @@
 """Loyalty accrual: pick one rule per sale, award points, update balances.
 
-Rules are a handful of rows (size-checked before broadcast).  Their
+Rules are a handful of rows.  Their
 thresholds become non-overlapping ``[lo, hi)`` spend bands, so matching a
 sale is a broadcast range lookup with no shuffle of the sales.  Ledger
 aggregation per customer uses partial aggregation, so a house account
@@ -9,10 +9,10 @@ that buys very often costs one row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions.joins import broadcast_if_small, one_row
+from shelfwise.functions.joins import one_row
 
 
 def spend_bands(rules: DataFrame) -> DataFrame:
@@ -34,20 +34,24 @@ def spend_bands(rules: DataFrame) -> DataFrame:
 
 def match_loyalty_tier(staged_headers: DataFrame, rules: DataFrame) -> DataFrame:
     """Each staged sale with the one rule its amount qualifies for (NULL if none)."""
-    bands = broadcast_if_small(spend_bands(rules), 10_000)
+    bands = spend_bands(rules)
     amount = F.col("total_amount")
     cond = (amount >= F.col("_lo")) & (F.col("_hi").isNull() | (amount < F.col("_hi")))
     return staged_headers.join(bands, cond, "left").drop("_lo", "_hi")
 
 
+def points_earned() -> Column:
+    """Points of a matched sale: floor(amount x rate) + bonus, in exact decimals; NULL without a rule."""
+    return (F.floor(F.col("total_amount") * F.col("points_per_unit_spend")).cast("long")
+            + F.coalesce(F.col("bonus_points"), F.lit(0)).cast("long"))
+
+
 def loyalty_ledger(matched: DataFrame) -> DataFrame:
-    """Points per matched sale: floor(amount x rate) + bonus, in exact decimals."""
-    points = (F.floor(F.col("total_amount") * F.col("points_per_unit_spend")).cast("long")
-              + F.coalesce(F.col("bonus_points"), F.lit(0)).cast("long"))
+    """Points per matched sale."""
     return (matched.filter(F.col("rule_id").isNotNull())
             .select("transaction_id", "customer_id",
                     F.col("total_amount").alias("transaction_amount"),
-                    points.alias("points_earned"),
+                    points_earned().alias("points_earned"),
                     F.col("rule_name").alias("rule_applied"),
                     "transaction_date"))
 
@@ -76,6 +80,27 @@ def customer_balances(customers: DataFrame, ledger: DataFrame) -> DataFrame:
         .otherwise(F.col("last_purchase_date")).alias("last_purchase_date"))
 
 
+def loyalty_statement(ledger: DataFrame, customers: DataFrame) -> DataFrame:
+    """Every ledger row with the customer's balance before and after it, by time and then transaction_id.
+
+    Running sums are taken within a customer's day and over the days' totals,
+    so a house account's sales spread over as many tasks as it has days.
+    """
+    day = F.to_date("transaction_date")
+    upto = Window.partitionBy("customer_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = (ledger.groupBy("customer_id", day.alias("_day")).agg(F.sum("points_earned").alias("_points"))
+            .join(customers.select("customer_id", "total_loyalty_points"), "customer_id", "left")
+            .select("customer_id", "_day", (F.coalesce("total_loyalty_points", F.lit(0))
+                                            + F.coalesce(F.sum("_points").over(upto), F.lit(0))).alias("_opening")))
+    in_day = (Window.partitionBy("customer_id", "_day").orderBy("transaction_date", "transaction_id")
+              .rowsBetween(Window.unboundedPreceding, 0))
+    after = F.col("_opening") + F.col("_so_far")
+    return (ledger.withColumn("_day", day).withColumn("_so_far", F.sum("points_earned").over(in_day))
+            .join(days, ["customer_id", "_day"])
+            .select("customer_id", "transaction_id", "transaction_date", "rule_applied", "points_earned",
+                    (after - F.col("points_earned")).alias("balance_before"), after.alias("balance_after")))
+
+
 def processed_transactions(staged_headers: DataFrame, ledger: DataFrame) -> DataFrame:
     """Every staged sale marked processed, with its points (NULL when no rule matched)."""
     return (staged_headers.select("transaction_id", "customer_id")

@@ -4,10 +4,10 @@ Staged lines are first aggregated per (promotion_id, product_id) — partial
 aggregation before the shuffle, so a best-selling product costs one row per
 task.  Only that aggregate (at most promotions x products rows) is joined
 to the product and promotion masters, which is where categories come from.
-Baseline (no promotion) and promoted sales both come from that one pass.
 
 Lift compares totals; it ignores promotion dates, discount and the
 promotion's applicable category, and it is not a causal estimate.
+``promotion_window_lift`` heeds dates and category.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions.joins import broadcast_if_small
+from shelfwise.session import materialize
 
 SUM_MONEY = "decimal(28,2)"
 
@@ -42,7 +42,7 @@ def promoted_sales(staged_lines: DataFrame, products: DataFrame, promotions: Dat
 
     Lines whose promotion is not in the promotion master count nowhere.
     """
-    promos = broadcast_if_small(promotions.select("promotion_id", "promotion_name"))
+    promos = promotions.select("promotion_id", "promotion_name")
     per_product = (sales_by_promotion_product(staged_lines.filter(F.col("promotion_id").isNotNull()))
                    .join(promos, "promotion_id")
                    .join(products.select("product_id", "product_category"), "product_id"))
@@ -85,6 +85,38 @@ def promotion_lift(promoted: DataFrame, baseline: DataFrame) -> DataFrame:
                          "sales_lift_percentage", "rank")
 
 
+def promotion_window_lift(staged_lines: DataFrame, staged_headers: DataFrame, products: DataFrame,
+                          promotions: DataFrame) -> DataFrame:
+    """Revenue lift within each promotion's own dates and category, for promoted and baseline sales alike.
+
+    A NULL start or end leaves that side open; category ``ALL`` covers every
+    product and NULL covers none.  Lines shrink to one row per promotion,
+    category and day before promotions are compared with days.
+    """
+    days = staged_headers.select("transaction_id", F.to_date("transaction_date").alias("day"))
+    daily = materialize(
+        staged_lines.join(days, "transaction_id").groupBy("promotion_id", "product_id", "day")
+        .agg(F.sum("line_item_amount").alias("sales"))
+        .join(products.select("product_id", F.col("product_category").alias("category")), "product_id")
+        .groupBy("promotion_id", "category", "day").agg(F.sum("sales").alias("sales")), "daily-promotion-sales")
+    in_window = ((F.col("start_date").isNull() | (F.col("day") >= F.col("start_date")))
+                 & (F.col("end_date").isNull() | (F.col("day") <= F.col("end_date"))))
+    covered = (F.col("applicable_category") == "ALL") | (F.col("applicable_category") == F.col("category"))
+    promoted = (daily.join(promotions, "promotion_id").filter(in_window & covered)
+                .groupBy("promotion_id", "promotion_name", "start_date", "end_date", "category")
+                .agg(F.sum("sales").cast(SUM_MONEY).alias("promoted_sales")))
+    baseline = (promoted.select("promotion_id", "category", "start_date", "end_date")
+                .join(daily.filter("promotion_id is null").select("category", "day", "sales"), "category").filter(in_window)
+                .groupBy("promotion_id", "category").agg(F.sum("sales").cast(SUM_MONEY).alias("_base")))
+    base = F.coalesce("_base", F.lit(0).cast(SUM_MONEY))
+    lift = F.when(base == 0, 0.0).otherwise(
+        (F.col("promoted_sales").cast("double") - base.cast("double")) / base.cast("double") * 100.0)
+    lifted = promoted.join(baseline, ["promotion_id", "category"], "left").select(
+        "promotion_id", "promotion_name", "category", base.alias("baseline_sales"), "promoted_sales",
+        lift.alias("sales_lift_percentage"))
+    return _rank_desc(lifted, "sales_lift_percentage")
+
+
 def top_promotions(lift: DataFrame, k: int = 3) -> DataFrame:
     """The first ``k`` rows by lift (then promotion_id, category with NULL last).
 

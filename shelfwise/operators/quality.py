@@ -15,12 +15,11 @@ raw row is read once and gets the first rule it breaks.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.joins import broadcast_if_small
-
 REJECTED_PREFIX = "REJECTED: "
 KEY_VIOLATION = "Key constraint violation"
 MISMATCH_TOLERANCE = "0.01"
@@ -60,9 +59,14 @@ LINE_RULES = [
 RULES_BY_NUMBER = {r.number: r for r in HEADER_RULES + LINE_RULES}
 
 
-def _known_keys(master: DataFrame, key: str, flag: str, small: bool = False) -> DataFrame:
-    keys = master.select(key).filter(F.col(key).isNotNull()).distinct().withColumn(flag, F.lit(True))
-    return broadcast_if_small(keys) if small else keys
+def _known_keys(master: DataFrame, key: str, flag: str) -> DataFrame:
+    return master.select(key).filter(F.col(key).isNotNull()).distinct().withColumn(flag, F.lit(True))
+
+
+def _repeated_keys(rows: DataFrame, key: str) -> DataFrame:
+    """Keys that occur more than once: few, so the join with them can become a broadcast at run time."""
+    return (rows.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_key_rows"))
+            .filter("_key_rows > 1"))
 
 
 def line_sums(normalized_lines: DataFrame) -> DataFrame:
@@ -78,12 +82,10 @@ def line_sums(normalized_lines: DataFrame) -> DataFrame:
 def header_facts(typed: DataFrame, stores: DataFrame, customers: DataFrame,
                  normalized_lines: DataFrame) -> DataFrame:
     """Typed headers plus the lookups the header rules need, and one flag per rule."""
-    key_rows = (typed.filter(F.col("transaction_id").isNotNull())
-                .groupBy("transaction_id").agg(F.count(F.lit(1)).alias("_key_rows")))
     facts = (typed
-             .join(key_rows, "transaction_id", "left")
+             .join(_repeated_keys(typed, "transaction_id"), "transaction_id", "left")
              .join(line_sums(normalized_lines), "transaction_id", "left")
-             .join(_known_keys(stores, "store_id", "_store_known", small=True), "store_id", "left")
+             .join(_known_keys(stores, "store_id", "_store_known"), "store_id", "left")
              .join(_known_keys(customers, "customer_id", "_customer_known"), "customer_id", "left"))
     total = F.col("total")
     line_sum = F.coalesce(F.col("_line_sum"), F.lit(0).cast("decimal(28,2)"))
@@ -94,7 +96,7 @@ def header_facts(typed: DataFrame, stores: DataFrame, customers: DataFrame,
         "_breaks_4": F.col("transaction_ts").isNull(),
         "_breaks_5": total.isNull() | (total <= 0),
         "_breaks_10": total.isNotNull() & (F.abs(total - line_sum) > F.lit(MISMATCH_TOLERANCE).cast("decimal(3,2)")),
-        "_breaks_key": F.col("transaction_id").isNull() | (F.col("_key_rows") > 1),
+        "_breaks_key": F.col("transaction_id").isNull() | F.col("_key_rows").isNotNull(),
         "_line_sum": line_sum,
     })
 
@@ -106,10 +108,8 @@ def line_facts(normalized_lines: DataFrame, products: DataFrame,
     ``header_status`` has one row per non-NULL raw transaction_id with a
     boolean ``_header_staged`` (NULL when staging is not yet decided).
     """
-    key_rows = (normalized_lines.filter(F.col("line_item_id").isNotNull())
-                .groupBy("line_item_id").agg(F.count(F.lit(1)).alias("_key_rows")))
     facts = (normalized_lines
-             .join(key_rows, "line_item_id", "left")
+             .join(_repeated_keys(normalized_lines, "line_item_id"), "line_item_id", "left")
              .join(header_status.withColumn("_header_exists", F.lit(True)), "transaction_id", "left")
              .join(_known_keys(products, "product_id", "_product_known"), "product_id", "left"))
     amount = F.col("amount")
@@ -118,7 +118,7 @@ def line_facts(normalized_lines: DataFrame, products: DataFrame,
         "_breaks_7": F.col("_product_known").isNull(),
         "_breaks_8": amount.isNull() | (amount <= 0),
         "_breaks_9": F.col("_header_exists").isNull(),
-        "_breaks_key": (F.col("line_item_id").isNull() | (F.col("_key_rows") > 1)
+        "_breaks_key": (F.col("line_item_id").isNull() | F.col("_key_rows").isNotNull()
                         | F.col("quantity").isNull()),
     })
 
@@ -186,25 +186,39 @@ def key_constraint_violations(typed: DataFrame, normalized_lines: DataFrame) ->
     One output row per (row, violation); every copy of a duplicated key is
     listed.  Key counts are grouped aggregates joined back on the key.
     """
-    header_counts = (typed.filter(F.col("transaction_id").isNotNull())
-                     .groupBy("transaction_id").agg(F.count(F.lit(1)).alias("_rows")))
-    h = typed.join(header_counts, "transaction_id", "left")
+    h = typed.join(_repeated_keys(typed, "transaction_id"), "transaction_id", "left")
     header_violations = F.array_compact(F.array(
         F.when(F.col("transaction_id").isNull(), F.lit("NULL key")),
-        F.when(F.col("_rows") > 1, F.lit("duplicate key")),
+        F.when(F.col("_key_rows").isNotNull(), F.lit("duplicate key")),
         F.when(F.col("total").isNull(), F.lit("NULL total")),
         F.when(F.col("transaction_ts").isNull(), F.lit("NULL date"))))
     headers_out = h.select(F.lit("header").alias("record_type"),
                            F.col("transaction_id").alias("record_key"),
                            F.explode(header_violations).alias("violation"))
-    line_counts = (normalized_lines.filter(F.col("line_item_id").isNotNull())
-                   .groupBy("line_item_id").agg(F.count(F.lit(1)).alias("_rows")))
-    ln = normalized_lines.join(line_counts, "line_item_id", "left")
+    ln = normalized_lines.join(_repeated_keys(normalized_lines, "line_item_id"), "line_item_id", "left")
     line_violations = F.array_compact(F.array(
         F.when(F.col("line_item_id").isNull(), F.lit("NULL key")),
-        F.when(F.col("_rows") > 1, F.lit("duplicate key")),
+        F.when(F.col("_key_rows").isNotNull(), F.lit("duplicate key")),
         F.when(F.col("quantity").isNull(), F.lit("NULL quantity"))))
     lines_out = ln.select(F.lit("line").alias("record_type"),
                           F.col("line_item_id").cast("string").alias("record_key"),
                           F.explode(line_violations).alias("violation"))
     return headers_out.unionByName(lines_out)
+
+
+def foreign_key_violations(references: list[tuple[str, DataFrame, dict[str, DataFrame]]]) -> DataFrame:
+    """Values that sales refer to but that the referenced table lacks, with the rows holding them.
+
+    Each reference is a table's name, its rows, and the table that each
+    referring column points to (by that table's column of the same name).
+    Every sales table is read once: its values are counted before any join.
+    NULL is no violation, empty text is.
+    """
+    used, known = [], []
+    for table, rows, targets in references:
+        values = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("missing_value")) for c in targets])
+        used.append(rows.select(F.lit(table).alias("table_name"), F.inline(values)).filter("missing_value is not null")
+                    .groupBy("table_name", "column_name", "missing_value").agg(F.count(F.lit(1)).alias("row_count")))
+        known += [target.select(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"), F.col(c).alias("missing_value"))
+                  for c, target in targets.items()]
+    return reduce(DataFrame.union, used).join(reduce(DataFrame.union, known), ["table_name", "column_name", "missing_value"], "left_anti")

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions.joins import broadcast_if_small, one_row
+from shelfwise.functions.joins import one_row
 from shelfwise.operators import normalize, quality
 from shelfwise.plans import ingest as ingest_plan
 
@@ -65,14 +65,14 @@ def quarantine_history(inputs: ingest_plan.SalesInputs) -> DataFrame:
     nights = all_headers.select("_night").distinct()
     headers = all_headers.filter(F.col("transaction_id").isNotNull())
     # A line counts from the first header night on or after its arrival.
-    night_bands = broadcast_if_small(
-        nights.withColumn("_prev", F.lag("_night").over(Window.orderBy("_night"))), 100_000)
+    since = F.coalesce(F.lag("_night").over(Window.orderBy("_night")) + 1, F.col("_night"))
+    calendar = (nights.withColumn("_since", since)
+                .select("_night", F.explode(F.sequence("_since", "_night")).alias("_arrival")))
+    first_night = nights.agg(F.min("_night").alias("_first_night"))
     lines = (ingest_plan.normalized_lines(inputs.raw_lines)
-             .filter(F.col("transaction_id").isNotNull())
-             .withColumn("_arrival", utc_day(F.col("load_timestamp"))))
-    lines = (lines.join(night_bands, (F.col("_arrival") <= F.col("_night"))
-                        & (F.col("_prev").isNull() | (F.col("_arrival") > F.col("_prev"))))
-             .drop("_prev"))
+             .filter(F.col("transaction_id").isNotNull()).crossJoin(one_row(first_night))
+             .withColumn("_arrival", F.greatest(utc_day(F.col("load_timestamp")), "_first_night"))
+             .join(calendar, "_arrival"))
 
     # Row-local rules 1-5 need the masters but not the night.
     no_lines = lines.filter(F.lit(False))

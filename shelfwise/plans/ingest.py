@@ -160,6 +160,12 @@ def line_facts_unrouted(inputs: SalesInputs) -> DataFrame:
                               quality.raw_header_status(inputs.raw_headers))
 
 
+def tagged_headers(inputs: SalesInputs) -> DataFrame:
+    """Headers judged once and written; lines are only summed, so jobs on headers alone never judge them."""
+    return materialize(quality.tag_headers(header_facts(inputs)).select(*quality.VALIDATED_HEADER_COLUMNS),
+                       "tagged-headers")
+
+
 def ingest(inputs: SalesInputs, run_ts: dt.datetime | None = None,
            existing_quarantine_headers: DataFrame | None = None,
            existing_quarantine_lines: DataFrame | None = None,

@@ -50,27 +50,38 @@ def _new_only(new: DataFrame, existing: DataFrame | None, key: str, raw_cols: li
     return keyed.unionByName(unkeyed)
 
 
+def _keep_quarantined(tagged: DataFrame, existing: DataFrame | None, key: str) -> DataFrame:
+    """Rows whose key was quarantined before stay rejected with their first reason, even if they pass now."""
+    if existing is None:
+        return tagged
+    before = (existing.filter(F.col(key).isNotNull()).groupBy(key).agg(F.min("rejection_reason").alias("_before")))
+    return (tagged.join(before, key, "left")
+            .withColumn("rejection_reason", F.coalesce("rejection_reason", "_before")).select(tagged.columns))
+
+
 def run_ingest(wh: Warehouse, inputs: ingest_plan.SalesInputs, run_ts: dt.datetime,
                keep_quarantine: bool = True) -> IngestTables:
     """Validate and route one delivery into the warehouse's staging, quarantine and held layers.
 
     The tagged tables are written once and every output is derived from
-    them, so the raw data is read and judged once.  With ``keep_quarantine``
-    an existing quarantine keeps its rows and only new keys are added.
+    them, so the raw data is judged once.  With ``keep_quarantine`` an existing
+    quarantine keeps its rows, its keys are never staged, and only new keys
+    are added.
     """
     check_master_keys({"stores": inputs.stores, "products": inputs.products,
                        "customer_details": inputs.customers})
-    result = ingest_plan.ingest(inputs, run_ts=run_ts)
-    tagged_h = wh.publish(result.tagged_headers.select(
-        *quality.VALIDATED_HEADER_COLUMNS), "work", "tagged_headers")
-    tagged_l = wh.publish(result.tagged_lines.select(
-        *quality.VALIDATED_LINE_COLUMNS, "line_item_amount", "_header_staged"), "work", "tagged_lines")
+    old_qh = wh.read_or_none("quarantine", "quarantined_sales_headers") if keep_quarantine else None
+    old_ql = wh.read_or_none("quarantine", "quarantined_sales_lines") if keep_quarantine else None
+    lines = ingest_plan.normalized_lines(inputs.raw_lines)
+    headers = quality.tag_headers(ingest_plan.header_facts(inputs, lines)).select(*quality.VALIDATED_HEADER_COLUMNS)
+    tagged_h = wh.publish(_keep_quarantined(headers, old_qh, "transaction_id"), "work", "tagged_headers")
+    judged = quality.tag_lines(quality.line_facts(lines, inputs.products, quality.staged_header_status(tagged_h)))
+    tagged_l = wh.publish(_keep_quarantined(judged.select(
+        *quality.VALIDATED_LINE_COLUMNS, "line_item_amount", "_header_staged"), old_ql, "line_item_id"), "work", "tagged_lines")
     staged_h = wh.publish(ingest_plan.staged_headers(tagged_h), "staging", "staged_sales_headers")
     staged_l = wh.publish(ingest_plan.staged_lines(tagged_l), "staging", "staged_sales_lines")
     held = wh.publish(ingest_plan.held_lines(tagged_l), "held", "held_sales_lines")
 
-    old_qh = wh.read_or_none("quarantine", "quarantined_sales_headers") if keep_quarantine else None
-    old_ql = wh.read_or_none("quarantine", "quarantined_sales_lines") if keep_quarantine else None
     new_qh = ingest_plan.quarantined_headers(tagged_h, run_ts)
     new_ql = ingest_plan.quarantined_lines(tagged_l, run_ts)
     qh_all = new_qh if old_qh is None else old_qh.unionByName(
@@ -88,7 +99,7 @@ def run_ingest(wh: Warehouse, inputs: ingest_plan.SalesInputs, run_ts: dt.dateti
 
 def run_loyalty(wh: Warehouse, staged_headers: DataFrame, customers: DataFrame, rules: DataFrame,
                 batch_id: str) -> tuple[DataFrame, DataFrame]:
-    """Accrue one batch exactly once; return (whole ledger, balances)."""
+    """Accrue one batch exactly once; return (whole ledger with its batch ids, balances)."""
     done = wh.read_batches("loyalty", "processed_transactions")
     candidates = staged_headers
     if done is not None:
@@ -97,17 +108,15 @@ def run_loyalty(wh: Warehouse, staged_headers: DataFrame, customers: DataFrame,
                    .checkpoint(eager=True))
         candidates = loyalty.unprocessed(staged_headers, earlier)
     matched = loyalty.match_loyalty_tier(candidates, rules)
-    points = (F.floor(F.col("total_amount") * F.col("points_per_unit_spend")).cast("long")
-              + F.coalesce(F.col("bonus_points"), F.lit(0)).cast("long"))
     batch = matched.select(
         "transaction_id", "customer_id", F.col("total_amount").alias("transaction_amount"),
-        F.when(F.col("rule_id").isNotNull(), points).alias("points_earned"),
+        F.when(F.col("rule_id").isNotNull(), loyalty.points_earned()).alias("points_earned"),
         F.col("rule_name").alias("rule_applied"), "transaction_date",
         F.lit(True).alias("processed"))
     processed = wh.write_batch(batch, "loyalty", "processed_transactions", batch_id)
     ledger = (processed.filter(F.col("points_earned").isNotNull())
               .select("transaction_id", "customer_id", "transaction_amount", "points_earned",
-                      "rule_applied", "transaction_date"))
+                      "rule_applied", "transaction_date", "batch_id"))
     balances = wh.publish(loyalty.customer_balances(customers, ledger), "results", "customer_balances")
     return ledger, balances
 
@@ -133,9 +142,11 @@ def run_all(wh: Warehouse, inputs: ingest_plan.SalesInputs, masters: Masters,
     wh.publish(segments.updated_customer_master(masters.customers, balances, segs),
                "master", "customer_details")
 
-    candidates = notifications.notification_candidates(ledger, masters.customers, balances)
-    outbox = wh.publish(notifications.notification_outbox(candidates, run_ts),
-                        "results", "notification_outbox")
+    # Only points of this batch are news; earlier batches keep their messages.
+    this_batch = F.col("batch_id").cast("string") == batch_id
+    candidates = notifications.notification_candidates(ledger.filter(this_batch), masters.customers, balances)
+    outbox = wh.write_batch(notifications.notification_outbox(candidates, run_ts, batch_id),
+                            "outbox", "notifications", batch_id).filter(this_batch)
 
     top = inventory.top_products(ing.staged_lines, masters.products)
     sales = inventory.top_product_sales(ing.staged_lines, ing.staged_headers, top)

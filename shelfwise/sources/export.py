@@ -29,6 +29,11 @@ def read_exported_csv(spark: SparkSession, path: str) -> DataFrame:
             .options(**_AS_WRITTEN).csv(path))
 
 
+def export_json(df: DataFrame, path: str) -> None:
+    """Write one JSON object per row, NULLs included, in place of an earlier export."""
+    df.write.mode("overwrite").option("ignoreNullFields", False).json(path)
+
+
 def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "overwrite",
                batch_size: int = 10_000, num_partitions: int | None = None,
                properties: dict[str, str] | None = None) -> None:
