@@ -5,9 +5,10 @@ lies.  Sorted by these signs, taken one after the other, similar vectors come
 to stand close together, and each is compared with its neighbours.  A pair
 that one pass parts is found by another.
 
-A neighbourhood is a block of rows and the one before it.  Where blocks still
-hold links, comparison goes on with earlier ones, so groups larger than a
-block are linked completely.
+The sorted rows are numbered and cut into blocks of equal size.  Each block is
+compared with itself and the one before it.  While a block still finds links,
+it is compared with earlier and earlier ones, so groups larger than a block are
+linked completely, however the rows are spread over tasks.
 """
 
 from __future__ import annotations
@@ -16,10 +17,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.functions.numbering import consecutive_index
 from shelfwise.llm.components import connected_components
 from shelfwise.session import materialize
 
@@ -27,99 +28,80 @@ PASSES = 10
 SIGNS = 32
 BLOCK = 256
 
-ROW = "vec_id long, label int, embedding array<float>, pass int, signs long"
-FOUND = "a long, b long, border int, after boolean, " + ROW
-
 
 def _sorting_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Each vector once per pass, with its signs as a number."""
+    """The id and label of each vector once per pass, with its signs as a number."""
     weights = 1 << np.arange(SIGNS - 1, -1, -1, dtype=np.int64)
     for vectors in batches:
         for size, same in vectors.groupby(vectors.embedding.str.len()):
             matrix = np.stack(same.embedding)
             for k in range(PASSES):
                 directions = np.random.default_rng([k, size]).normal(size=(size, SIGNS))
-                yield same.assign(**{"pass": k, "signs": (matrix @ directions > 0) @ weights})
+                yield same[["vec_id", "label"]].assign(**{"pass": k, "signs": (matrix @ directions > 0) @ weights})
 
 
 class _Block:
     def __init__(self, rows: pd.DataFrame):
         self.ids = rows.vec_id.to_numpy()
-        size = rows.embedding.str.len().max()
-        self.unit = np.zeros((len(rows), size))
+        sizes = rows.embedding.str.len().to_numpy(int)
+        self.unit = np.zeros((len(rows), sizes.max(initial=0)))
         for i, v in enumerate(rows.embedding):
             self.unit[i, :len(v)] = v
         self.unit /= np.linalg.norm(self.unit, axis=1, keepdims=True)
-        self.group = np.stack([rows["pass"], rows.label, rows.embedding.str.len()], axis=1)
+        self.group = np.stack([rows.label.to_numpy(int), sizes], axis=1)
 
     def links(self, other: "_Block", threshold: float) -> pd.DataFrame:
         size = min(self.unit.shape[1], other.unit.shape[1])
         near = self.unit[:, :size] @ other.unit[:, :size].T >= threshold
         near &= (self.group[:, None] == other.group[None]).all(axis=2)
+        near &= self.ids[:, None] != other.ids[None]  # where one pass ends, the next may begin with the same vector
         if self is other:
-            near = np.triu(near, 1)
+            near = np.triu(near)
         i, j = np.nonzero(near)
-        return pd.DataFrame({"a": self.ids[i], "b": other.ids[j]})
-
-
-def _compare_neighbours(threshold: float):
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        part, earlier, first, last = TaskContext.get().partitionId(), [], True, None
-        for rows in batches:
-            for a in range(0, len(rows), BLOCK):
-                some = rows.iloc[a:a + BLOCK]
-                if first:  # what may belong to the end of the partition before
-                    yield some.assign(a=None, b=None, border=part - 1, after=True)
-                    first = False
-                block, linked = _Block(some), 0
-                yield from _complete(block.links(block, threshold))
-                for back, other in enumerate(reversed(earlier), 1):
-                    found = block.links(other, threshold)
-                    yield from _complete(found)
-                    if found.empty and back > 1:
-                        break
-                    linked = back if len(found) else linked
-                earlier = [*earlier, block][-max(2, linked + 2):]
-                last = some if last is None else pd.concat([last, some]).iloc[-BLOCK:]
-        if last is not None:
-            yield last.assign(a=None, b=None, border=part, after=False)
+        a, b = self.ids[i], other.ids[j]
+        return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+
+def _compare(threshold: float):
+    """Compares a block with one before it, and with itself when that is its neighbour."""
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        own = rows.block == rows.later
+        block, other = _Block(rows[own]), _Block(rows[~own])
+        found = block.links(other, threshold)
+        if rows.back.iloc[0] == 1:
+            # Only links with the other block tell that the group may go on.
+            within = block.links(block, threshold).assign(later=-1)
+            return pd.concat([found.assign(later=rows.later.iloc[0]), within])
+        return found.assign(later=rows.later.iloc[0])
     return compare
 
 
-def _complete(links: pd.DataFrame) -> Iterator[pd.DataFrame]:
-    if len(links):
-        yield links.assign(border=None, after=None, vec_id=None, label=None, embedding=None, **{"pass": None}, signs=None)
-
-
 def similar_pairs(vectors: DataFrame, threshold: float = 0.98) -> DataFrame:
     """Pairs ``a``, ``b`` of ``vec_id`` with equal label and a cosine of at least ``threshold``.
 
     ``vectors`` needs usable vectors and labels, without exact copies.
     """
-    parts = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    order = ["pass", "label", "signs", "vec_id"]
-    in_order = (vectors.select("vec_id", "label", "embedding").mapInPandas(_sorting_keys, ROW)
-                .repartitionByRange(parts, *order).sortWithinPartitions(*order))
-    found = materialize(in_order.mapInPandas(lambda b: _named(_compare_neighbours(threshold)(b)), FOUND), "neighbours")
-
-    def across(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(order)
-        before, after = rows[~rows.after.astype(bool)], rows[rows.after.astype(bool)]
-        if before.empty or after.empty:
-            return pd.DataFrame({"a": [], "b": []})
-        return _Block(before).links(_Block(after), threshold)
-
-    # Two blocks at most stand at a border.
-    borders = found.filter("border is not null").groupBy("border").applyInPandas(across, "a long, b long")
-    pairs = found.filter("border is null").select("a", "b").union(borders)
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-
-def _named(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    names = [c.split()[0] for c in FOUND.split(", ")]
-    whole = {"a": "Int64", "b": "Int64", "border": "Int32", "vec_id": "Int64", "label": "Int32", "pass": "Int32", "signs": "Int64"}
-    for frame in frames:
-        yield frame[names].astype(whole)
+    vectors = vectors.select("vec_id", "label", "embedding")
+    keys = materialize(vectors.mapInPandas(_sorting_keys, "vec_id long, label int, pass int, signs long"), "signs")
+    order = [F.col(c) for c in ("pass", "label", "signs", "vec_id")]
+    places = materialize(consecutive_index(keys, order, "row").select(
+        "vec_id", F.floor(F.col("row") / BLOCK).alias("block")), "blocks")
+
+    def links(members: DataFrame) -> DataFrame:
+        return materialize(members.join(vectors, "vec_id").groupBy("later", "back").applyInPandas(
+            _compare(threshold), "a long, b long, later long"), "neighbours")
+
+    found = links(places.withColumn("later", F.explode(F.array("block", F.col("block") + 1))).withColumn("back", F.lit(1)))
+    pairs, reach = found, 1
+    while True:  # the distance doubles, so the rounds grow with the logarithm of the largest group
+        going_on = found.filter("later >= 0").select("later").distinct()
+        if going_on.isEmpty():
+            return pairs.select("a", "b").distinct()
+        further = (going_on.withColumn("back", F.explode(F.sequence(F.lit(reach + 1), F.lit(2 * reach))))
+                   .filter("back <= later")
+                   .withColumn("block", F.explode(F.array("later", F.col("later") - F.col("back")))))
+        found, reach = links(further.join(places, "block")), 2 * reach
+        pairs = pairs.union(found)
 
 
 def near_duplicates(embeddings: DataFrame, threshold: float = 0.98) -> DataFrame:

@@ -67,3 +67,19 @@ def test_links_equal_all_pairs(spark):
     assert sum(got[i].component_id == components[i] for i in n) >= 0.995 * len(n)
     assert all(r.kept == (r.component_id == r.vec_id) for r in got.values())
     assert embeddings.near_duplicates(df.limit(0)).count() == 0
+
+
+def test_large_groups_are_linked_across_tasks(spark):
+    rng = np.random.default_rng(7)
+    centre = rng.normal(size=16)
+    rows = [(i, (centre + rng.normal(scale=1e-4, size=16)).tolist(), 0) for i in range(1200)]
+    rows += [(5000 + i, rng.normal(size=16).tolist(), 0) for i in range(300)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    parts = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "60")
+    try:
+        got = {r.vec_id: r for r in embeddings.near_duplicates(df).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+    assert {got[i].n_links for i in range(1200)} == {1199}
+    assert {got[i].component_id for i in range(1200)} == {0}
