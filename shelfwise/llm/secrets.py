@@ -6,9 +6,11 @@ like chance.  For each long token that mixes letters and digits the encoding
 is inferred from its characters, and three tests compare it with uniform
 draws from that alphabet: chi-squared of the character counts, runs above and
 below the middle, and serial correlation.  A token that passes them could
-still be an ordinary name, so its count of equal pairs of characters is also
-compared with what ordinary text of its length has.  These p-values go
-through false-discovery control in bands of length, as short tokens tell
+still be an ordinary name, so it is also compared with a model of names: runs of
+letters, digits or signs, with letters as frequent as in ordinary text.  A name
+is at least r times likelier as a draw from the alphabet with a chance of 1 / r
+at most, which gives a p-value for every encoding and length.  These go through
+false-discovery control in bands of length, as short tokens tell
 less than long ones.
 
 All of it is DataFrame operations.
@@ -16,6 +18,8 @@ All of it is DataFrame operations.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,14 +35,17 @@ TOKEN = "[A-Za-z0-9+/_-]{20,}"
 # Encodings with the characters that tell them, narrowest first.
 ENCODINGS = [
     ("hex", "^[0-9A-F]+$", "0123456789ABCDEF"),
+    ("short hex", "^[0-9a-f]{20,23}$", "0123456789abcdef"),  # longer ones are found by pattern
     ("base32", "^[A-Z2-7]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
     ("base36", "^[a-z0-9]+$", "0123456789abcdefghijklmnopqrstuvwxyz"),
     ("base62", "^[A-Za-z0-9]+$", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"),
     ("base64", "^[A-Za-z0-9+/]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"),
     ("base64url", "^[A-Za-z0-9_-]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_"),
 ]
-# Chance that two characters of ordinary text are equal; in English it is about this.
-EQUAL_PAIRS = 0.065
+# Shares of the letters a to z in ordinary text, in per mille; rare ones are set higher, as names use them more.
+LETTERS = [82, 15, 28, 43, 127, 22, 20, 61, 70, 5, 8, 40, 24, 67, 75, 19, 5, 60, 63, 91, 28, 10, 24, 5, 20, 5]
+# Chance that a character of a name is of another class (small, capital, digit, sign) than the one before.
+CLASS_CHANGES = 0.2
 FALSE_DISCOVERIES = 0.01
 # Two-sided 1 % bound of a normal variable, for each of the three tests.
 UNUSUAL = 2.576
@@ -57,9 +64,15 @@ def _matches(text: Column, kind: int, pattern: str, value_group: int = 0) -> Col
     return F.when(text.rlike(pattern), F.transform(rows, lambda r, i: r.withField("nth", i)))
 
 
-def _normal_tail(z: Column) -> Column:
-    """P(Z <= z) of a normal variable, by a logistic approximation that keeps the order."""
-    return 1 / (1 + F.exp(-1.5976 * z - 0.07056 * z * z * z))
+def _log_likelihood_as_name(token: Column) -> Column:
+    shares = {chr(first + i): n / sum(LETTERS) for first in (65, 97) for i, n in enumerate(LETTERS)}
+    shares |= dict.fromkeys("0123456789", 1 / 10) | dict.fromkeys("+/_-", 1 / 4)
+    logs = F.array(*[F.lit(math.log(n)) for n in shares.values()])
+    characters = F.aggregate(F.split(token, ""), F.lit(0.0), lambda s, c: s + F.coalesce(
+        F.get(logs, F.instr(F.lit("".join(shares)), c) - 1), F.lit(0.0)))
+    changes = F.length(F.regexp_replace(token, "[a-z]+|[A-Z]+|[0-9]+|[+/_-]+", "x")) - 1
+    return (characters + math.log(1 / 4) + changes * math.log(CLASS_CHANGES / 3)
+            + (F.length(token) - 1 - changes) * math.log(1 - CLASS_CHANGES))
 
 
 def _tested(tokens: DataFrame) -> DataFrame:
@@ -78,9 +91,9 @@ def _tested(tokens: DataFrame) -> DataFrame:
     spread = F.sqrt((expected - 1) * (expected - 2) / (n - 1))
     serial = total(pairs, lambda p: (p["a"] - half) * (p["b"] - half)) / ((k * k - 1) / 12) / F.sqrt(n - 1)
     chi = (k / n * F.col("_squares") - n - (k - 1)) / F.sqrt(2 * (k - 1) * (n - 1) / n)
-    equal = (F.col("_squares") - n) / 2
-    ordinary = EQUAL_PAIRS * n * (n - 1) / 2
-    p_ordinary = _normal_tail(2 * (F.sqrt(equal + 0.375) - F.sqrt(ordinary + 0.375)))
+    # The encoding was chosen to fit, so each of them counts as a try.
+    log_p = math.log(len(ENCODINGS)) + _log_likelihood_as_name(F.col("token")) + n * F.ln(k)
+    p_ordinary = F.when(F.col("_alphabet").isNotNull(), F.exp(F.greatest(F.lit(-700.0), F.least(F.lit(0.0), log_p))))
     usual = (F.abs(F.when(spread > 0, (runs - expected) / spread).otherwise(F.lit(99.0))) < UNUSUAL) \
         & (F.abs(serial) < UNUSUAL) & (F.abs(chi) < UNUSUAL)
     return (tokens.withColumn("_alphabet", F.when(mixed, alphabet))
