@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm import (archives, benchmarks, embeddings, katz, language, repeats, secrets, shingles,
-                           sites, tokenize)
+                           sites, tokenize, toxicity)
 from shelfwise.session import new_run_folder
 
 
@@ -97,7 +97,13 @@ def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
-    """How likely each document is good, from its text, its source and the source's part in its language."""
+    """How likely each document is good, and toxic, from its text, its source and the source's part in its language.
+
+    Those that are likely good and not toxic are kept.
+    """
     documents = _table(spark, base_dir, "documents")
-    weights = sites.learn(documents.join(_table(spark, base_dir, "labels").select("doc_id", "quality"), "doc_id"))
-    return sites.score(documents, weights, "source", "lang").withColumn("kept", F.col("score") >= 0.5)
+    labelled = documents.join(_table(spark, base_dir, "labels").select("doc_id", "quality", "toxic"), "doc_id")
+    good = sites.score(documents, sites.learn(labelled), "source", "lang")
+    toxic = sites.score(documents, toxicity.learn(labelled), "source", "lang", toxicity.chances)
+    return (good.join(toxic.select("doc_id", F.col("score").alias("toxicity")), "doc_id")
+            .withColumn("kept", (F.col("score") >= 0.5) & (F.col("toxicity") < 0.5)))

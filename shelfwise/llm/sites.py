@@ -9,7 +9,7 @@ score takes this share as its prior.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -45,14 +45,25 @@ def fit(texts: list[str | None], good: np.ndarray) -> np.ndarray:
     return w
 
 
+def sample(labelled: DataFrame, label: str) -> tuple[list[str | None], np.ndarray]:
+    """Texts and labels of up to SAMPLE_DOCUMENTS rows with a label, drawn by a hash of the text."""
+    rows = (labelled.filter(F.col(label).isNotNull()).select("text", F.col(label).alias("label"), F.xxhash64("text").alias("drawn"))
+            .orderBy("drawn").limit(SAMPLE_DOCUMENTS).select("text", "label").collect())
+    return [r.text for r in rows], np.array([r.label for r in rows], float)
+
+
 def learn(labelled: DataFrame) -> np.ndarray:
     """Fit to ``text`` and ``quality`` (1 good, 0 not) of up to SAMPLE_DOCUMENTS rows, drawn by a hash of the text.
 
     Rows without a label are left out.  Without any, all texts get even odds.
     """
-    rows = (labelled.filter("quality is not null").select("text", "quality", F.xxhash64("text").alias("drawn"))
-            .orderBy("drawn").limit(SAMPLE_DOCUMENTS).select("text", "quality").collect())
-    return fit([r.text for r in rows], np.array([r.quality for r in rows], float)) if rows else np.zeros(259)
+    texts, good = sample(labelled, "quality")
+    return fit(texts, good) if texts else np.zeros(259)
+
+
+def chances(texts: list[str | None], weights: np.ndarray) -> np.ndarray:
+    """How likely each text is good, from the text alone."""
+    return 1 / (1 + np.exp(-features(texts) @ weights))
 
 
 def _logit(p: Column) -> Column:
@@ -71,16 +82,18 @@ def _strength(groups: DataFrame, mean: float) -> float:
     return float(np.clip(chance / max(beyond, 1e-9) - 1, 1.0, 1000.0))
 
 
-def score(documents: DataFrame, weights: np.ndarray, host: str, section: str) -> DataFrame:
+def score(documents: DataFrame, weights: np.ndarray, host: str, section: str,
+          chances: Callable[[list[str | None], np.ndarray], np.ndarray] = chances) -> DataFrame:
     """Per ``doc_id``: ``evidence`` (from the text alone), ``site_share`` and ``score``, the chance that it is good.
 
     ``host`` and ``section`` name columns of ``documents``; NULL is a site of
     its own.  A NULL text counts as an empty one.  ``doc_id`` must be unique.
+    Another trait than being good is scored by its own ``chances`` and weights.
     """
     def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for docs in batches:
             yield pd.DataFrame({"doc_id": docs.doc_id, "host": docs.host, "section": docs.section,
-                                "p": 1 / (1 + np.exp(-features(list(docs.text)) @ weights))})
+                                "p": chances(list(docs.text), weights)})
 
     texts = documents.select("doc_id", F.col(host).cast("string").alias("host"), F.col(section).cast("string").alias("section"), "text")
     judged = materialize(texts.mapInPandas(judge, "doc_id long, host string, section string, p double"), "judged")
