@@ -5,7 +5,9 @@ with the smallest hash, so equal strings have equal anchors.  Neighbouring
 strings with the same anchor form a passage.  Passages whose anchor occurs in
 one document only cannot repeat and are dropped after one shuffle of hashes.
 Where all passages of an anchor are equal, all but those of the first document
-are repeats.  The others are compared string by string:
+are repeats.  The others are compared string by string.  Anchors with more
+passages than a task should hold have the hashes of their strings compared as
+distributed rows.  All others are merged:
 
 The passages of a task are split into two shards, each with its own transform.
 The transforms are merged by refining how their rows interleave: each step
@@ -29,7 +31,7 @@ from shelfwise.session import materialize
 
 LENGTH = 50
 ANCHOR = 16
-MERGED_AT_ONCE = 500_000  # bytes of passages, but never less than those of one anchor
+MERGED_AT_ONCE = 500_000  # bytes of passages; anchors with more are not merged
 
 _values = np.random.default_rng(21).integers(1, 1 << 63, 256, dtype=np.uint64)
 
@@ -43,6 +45,13 @@ def _smallest_in_windows(x: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(low[:len(low) - rest], low[rest:]) if rest else low
 
 
+def _hashes(data: np.ndarray, width: int) -> np.ndarray:
+    """A hash of the ``width`` bytes from each place on."""
+    up, down = powers(len(data) + 1)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_values[data] * up[:len(data)])])
+    return mix((sums[width:] - sums[:-width]) * down[:len(data) - width + 1])
+
+
 def passages(text: bytes | np.ndarray) -> tuple[np.ndarray, ...]:
     """Anchor hash, content hash, start and size of each passage of a text."""
     data = np.frombuffer(text, np.uint8)
@@ -160,6 +169,29 @@ def _slice(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                                columns=["anchor", "doc_id", "at", "passage"])
 
 
+def _strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Hash and place of each string of LENGTH bytes in the passages."""
+    for docs in batches:
+        for text, doc_id, parts in zip(docs.text, docs.doc_id, docs.parts):
+            data = np.frombuffer(text.encode(), np.uint8)
+            for p in parts:
+                string = _hashes(data[p["at"]:p["at"] + p["size"]], LENGTH).view(np.int64)
+                yield pd.DataFrame({"string": string, "doc_id": doc_id, "start": p["at"] + np.arange(len(string))})
+
+
+def large_anchors(found: DataFrame) -> DataFrame:
+    """Each ``anchor`` whose passages are more than a task should merge."""
+    return found.groupBy("anchor").agg(F.sum("size").alias("bytes")).filter(F.col("bytes") > MERGED_AT_ONCE).select("anchor")
+
+
+def _spans_by_hash(texts: DataFrame, parts: DataFrame) -> DataFrame:
+    strings = materialize(texts.join(parts, "doc_id").mapInPandas(_strings, "string long, doc_id long, start int"), "strings")
+    repeated = (strings.groupBy("string").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+                .filter("first < last").select("string", "first"))
+    return (strings.join(repeated, "string").filter("doc_id > first")
+            .select("doc_id", "start", (F.col("start") + LENGTH).alias("end")))
+
+
 def repeated_spans(documents: DataFrame) -> DataFrame:
     """``doc_id`` with ``start`` and ``end`` (bytes) of strings that an earlier document holds; they may overlap."""
     texts = documents.select("doc_id", "text")
@@ -172,9 +204,13 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     found = materialize(found, "repeats")
     copies = found.filter("doc_id > first").select("doc_id", F.col("at").alias("start"), (F.col("at") + F.col("size")).alias("end"))
     # The first document with a passage may still share strings with other passages of the anchor.
-    parts = (found.filter("doc_id = first").groupBy("doc_id")
-             .agg(F.collect_list(F.struct("anchor", "at", "size")).alias("parts")))
-    cut = texts.join(parts, "doc_id").mapInPandas(_slice, "anchor long, doc_id long, at int, passage binary")
+    compared = found.filter("doc_id = first")
+    by_document = lambda rows: rows.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "at", "size")).alias("parts"))
+    large = materialize(large_anchors(compared), "large-anchors")
+    if not large.isEmpty():
+        copies = copies.union(_spans_by_hash(texts, by_document(compared.join(large, "anchor", "left_semi"))))
+        compared = compared.join(large, "anchor", "left_anti")
+    cut = texts.join(by_document(compared), "doc_id").mapInPandas(_slice, "anchor long, doc_id long, at int, passage binary")
     others = cut.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(_merge_task, "doc_id long, start int, end int")
     return copies.union(others)
 

@@ -34,3 +34,18 @@ def test_remaining_bytes(spark):
     expected = dict(searched([(i, (t or "").encode()) for i, t in docs]))
     assert {i: (got[i], expected[i]) for i in expected if got[i] != expected[i]} == {}
     assert len(got) == len(docs) and repeats.remove_repeats(df.limit(0)).count() == 0
+
+
+def test_large_anchors_are_not_merged_in_one_task(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "MERGED_AT_ONCE", 2000)
+    rng = random.Random(9)
+    text = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    line, ends = text(40), [text(30) for _ in range(60)]
+    docs = [(i, text(60) + rng.choice(ends) + line + rng.choice(ends) + text(60)) for i in range(150)]
+    df = spark.createDataFrame(docs, "doc_id long, text string").repartition(4)
+    large = []
+    find = repeats.large_anchors
+    monkeypatch.setattr(repeats, "large_anchors", lambda found: large.append(find(found)) or large[-1])
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in repeats.remove_repeats(df).collect()}
+    assert got == dict(searched([(i, t.encode()) for i, t in docs]))
+    assert large[0].count() > 0
