@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm import (archives, benchmarks, embeddings, katz, language, repeats, secrets, shingles,
-                           sites, tokenize, toxicity)
+                           shards, sites, tokenize, toxicity, whitening)
 from shelfwise.session import new_run_folder
 
 
@@ -107,3 +107,21 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     toxic = sites.score(documents, toxicity.learn(labelled), "source", "lang", toxicity.chances)
     return (good.join(toxic.select("doc_id", F.col("score").alias("toxicity")), "doc_id")
             .withColumn("kept", (F.col("score") >= 0.5) & (F.col("toxicity") < 0.5)))
+
+
+def shard_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Shuffle all documents into 16 shards of equal row counts, and list what the shards hold."""
+    path = new_run_folder(spark, "shards")
+    shards.write_shards(_table(spark, base_dir, "documents"), path)
+    text = F.coalesce("record.text", F.lit(""))
+    return spark.read.parquet(path).select(
+        "record.doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The four leading whitened coordinates of every usable vector, one row each."""
+    white = whitening.whiten(_table(spark, base_dir, "embeddings"))
+    return (white.select("*", F.posexplode(F.arrays_zip("whitened", "explained")).alias("i", "c"))
+            .select("vec_id", (F.col("i") + 1).alias("component"), "n", F.col("deviation").try_cast("long").alias("deviation"),
+                    "c.whitened", "c.explained", "identity_error"))
