@@ -85,6 +85,25 @@ def promotion_lift(promoted: DataFrame, baseline: DataFrame) -> DataFrame:
                          "sales_lift_percentage", "rank")
 
 
+def category_totals(staged_lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Lines and revenue per (promotion_id, product_category); a NULL promotion is the baseline.
+
+    Totals of separate lots of sales add up, so they can be kept and corrected instead of summed anew.
+    """
+    return (staged_lines.groupBy("promotion_id", "product_id")
+            .agg(F.count(F.lit(1)).alias("lines"), F.sum("line_item_amount").alias("revenue"))
+            .join(products.select("product_id", "product_category"), "product_id")
+            .groupBy("promotion_id", "product_category")
+            .agg(F.sum("lines").alias("lines"), F.sum("revenue").cast(SUM_MONEY).alias("total_revenue")))
+
+
+def lift_of_totals(totals: DataFrame, promotions: DataFrame) -> DataFrame:
+    """The :func:`promotion_lift` table from (summed) :func:`category_totals`."""
+    sold = totals.filter("lines > 0")
+    promoted = sold.join(promotions.select("promotion_id", "promotion_name"), "promotion_id")
+    return promotion_lift(promoted, sold.filter("promotion_id is null"))
+
+
 def promotion_window_lift(staged_lines: DataFrame, staged_headers: DataFrame, products: DataFrame,
                           promotions: DataFrame) -> DataFrame:
     """Revenue lift within each promotion's own dates and category, for promoted and baseline sales alike.

@@ -63,7 +63,7 @@ def _known_keys(master: DataFrame, key: str, flag: str) -> DataFrame:
     return master.select(key).filter(F.col(key).isNotNull()).distinct().withColumn(flag, F.lit(True))
 
 
-def _repeated_keys(rows: DataFrame, key: str) -> DataFrame:
+def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     """Keys that occur more than once: few, so the join with them can become a broadcast at run time."""
     return (rows.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_key_rows"))
             .filter("_key_rows > 1"))
@@ -83,7 +83,7 @@ def header_facts(typed: DataFrame, stores: DataFrame, customers: DataFrame,
                  normalized_lines: DataFrame) -> DataFrame:
     """Typed headers plus the lookups the header rules need, and one flag per rule."""
     facts = (typed
-             .join(_repeated_keys(typed, "transaction_id"), "transaction_id", "left")
+             .join(repeated_keys(typed, "transaction_id"), "transaction_id", "left")
              .join(line_sums(normalized_lines), "transaction_id", "left")
              .join(_known_keys(stores, "store_id", "_store_known"), "store_id", "left")
              .join(_known_keys(customers, "customer_id", "_customer_known"), "customer_id", "left"))
@@ -102,14 +102,18 @@ def header_facts(typed: DataFrame, stores: DataFrame, customers: DataFrame,
 
 
 def line_facts(normalized_lines: DataFrame, products: DataFrame,
-               header_status: DataFrame) -> DataFrame:
+               header_status: DataFrame, repeated_ids: DataFrame | None = None) -> DataFrame:
     """Normalised lines plus the lookups the line rules need, and one flag per rule.
 
     ``header_status`` has one row per non-NULL raw transaction_id with a
     boolean ``_header_staged`` (NULL when staging is not yet decided).
+    ``repeated_ids`` (as from :func:`repeated_keys`) is needed where
+    ``normalized_lines`` are only a part of all lines.
     """
+    if repeated_ids is None:
+        repeated_ids = repeated_keys(normalized_lines, "line_item_id")
     facts = (normalized_lines
-             .join(_repeated_keys(normalized_lines, "line_item_id"), "line_item_id", "left")
+             .join(repeated_ids, "line_item_id", "left")
              .join(header_status.withColumn("_header_exists", F.lit(True)), "transaction_id", "left")
              .join(_known_keys(products, "product_id", "_product_known"), "product_id", "left"))
     amount = F.col("amount")
@@ -186,7 +190,7 @@ def key_constraint_violations(typed: DataFrame, normalized_lines: DataFrame) ->
     One output row per (row, violation); every copy of a duplicated key is
     listed.  Key counts are grouped aggregates joined back on the key.
     """
-    h = typed.join(_repeated_keys(typed, "transaction_id"), "transaction_id", "left")
+    h = typed.join(repeated_keys(typed, "transaction_id"), "transaction_id", "left")
     header_violations = F.array_compact(F.array(
         F.when(F.col("transaction_id").isNull(), F.lit("NULL key")),
         F.when(F.col("_key_rows").isNotNull(), F.lit("duplicate key")),
@@ -195,7 +199,7 @@ def key_constraint_violations(typed: DataFrame, normalized_lines: DataFrame) ->
     headers_out = h.select(F.lit("header").alias("record_type"),
                            F.col("transaction_id").alias("record_key"),
                            F.explode(header_violations).alias("violation"))
-    ln = normalized_lines.join(_repeated_keys(normalized_lines, "line_item_id"), "line_item_id", "left")
+    ln = normalized_lines.join(repeated_keys(normalized_lines, "line_item_id"), "line_item_id", "left")
     line_violations = F.array_compact(F.array(
         F.when(F.col("line_item_id").isNull(), F.lit("NULL key")),
         F.when(F.col("_key_rows").isNotNull(), F.lit("duplicate key")),

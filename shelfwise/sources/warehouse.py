@@ -14,6 +14,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 def _fs(spark: SparkSession, path: str):
@@ -57,6 +58,10 @@ class Warehouse:
     def exists(self, layer: str, table: str) -> bool:
         return bool(_committed_versions(self.spark, self.table_path(layer, table)))
 
+    def has_folder(self, layer: str, table: str) -> bool:
+        fs, hpath = _fs(self.spark, self.table_path(layer, table))
+        return fs.exists(hpath)
+
     def publish(self, df: DataFrame, layer: str, table: str) -> DataFrame:
         """Write ``df`` as the next version of the table and return it read back."""
         base = self.table_path(layer, table)
@@ -86,11 +91,14 @@ class Warehouse:
         """
         path = self.table_path(layer, table)
         df.drop(batch_col).write.mode("overwrite").parquet(f"{path}/{batch_col}={batch_id}")
-        return self.spark.read.parquet(path)
+        return self._batches(layer, table, batch_col)
 
-    def read_batches(self, layer: str, table: str) -> DataFrame | None:
+    def read_batches(self, layer: str, table: str, batch_col: str = "batch_id") -> DataFrame | None:
+        return self._batches(layer, table, batch_col) if self.has_folder(layer, table) else None
+
+    def _batches(self, layer: str, table: str, batch_col: str) -> DataFrame:
+        """All batches with their ids as text: an id such as ``007`` keeps its zeros."""
         path = self.table_path(layer, table)
-        fs, hpath = _fs(self.spark, path)
-        if not fs.exists(hpath):
-            return None
-        return self.spark.read.parquet(path)
+        rows = self.spark.read.parquet(path)
+        schema = T.StructType([T.StructField(f.name, T.StringType() if f.name == batch_col else f.dataType) for f in rows.schema])
+        return self.spark.read.schema(schema).parquet(path)

@@ -1,22 +1,21 @@
 """Continuous ingestion of till deliveries with Structured Streaming.
 
 Raw header and line files land in two folders.  Both are read as file
-streams and unioned into one envelope stream, so a micro-batch sees header
-and line rows that arrived together.  ``foreachBatch`` then:
-
-1. appends the micro-batch's raw rows to a bronze table partitioned by
-   batch id (dynamic partition overwrite: a replayed batch replaces its own
-   rows, so nothing is lost or duplicated after a restart);
-2. re-judges the delivery so far and publishes new versions of staging,
-   quarantine and held (a transaction can change verdict while its rows
-   are still arriving: a late line fixes a total, a resend makes a key
-   repeat); once every row has arrived the tables equal the batch load;
-3. optionally refreshes promotion lift, and accrues loyalty for newly
-   staged transactions exactly once, queueing their notifications.
-
-Progress is tracked by the stream checkpoint; the bronze, processed-key
-and outbox tables are keyed by batch id, so a batch that fails between two
-writes is simply replayed.
+streams and unioned, so a micro-batch sees the headers and lines that arrived
+together.  What a micro-batch costs follows its own rows, not all history:
+
+* A sale's verdict can only change when one of its rows arrives, or when a line
+  elsewhere repeats one of its line ids.  Only those sales are judged again,
+  from their rows in the kept logs (:class:`KeyedLog`).
+* Promotion lift keeps totals per promotion and category.  A batch adds what
+  its sales now count, less what they counted before.
+* Loyalty keeps each sale's points and each customer's points per day.  A sale
+  whose verdict changes corrects both; customers hear of a sale's points once.
+
+Every log is written batch by batch, and a batch reads only what earlier ones
+left.  So a batch that failed between two writes, or is run again after a
+restart, replaces its own rows with the same ones.  When all rows have
+arrived, every table equals that of the batch load.
 """
 
 from __future__ import annotations
@@ -28,43 +27,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfwise.operators import loyalty, notifications, promotions
+from shelfwise.operators import loyalty, normalize, notifications, promotions, quality
 from shelfwise.plans import ingest as ingest_plan
-from shelfwise.plans import nightly
+from shelfwise.session import materialize
+from shelfwise.sources.keyed_log import KeyedLog
 from shelfwise.sources.tables import RAW_HEADER_SCHEMA, RAW_LINE_SCHEMA, conform
 from shelfwise.sources.warehouse import Warehouse
 
 HEADER_KIND = "header"
 LINE_KIND = "line"
 
+ROW_TYPES = {f.name: f.dataType.simpleString() for f in [*RAW_HEADER_SCHEMA, *RAW_LINE_SCHEMA]}
+ROWS = "_kind string, " + ", ".join(f"{name} {kind}" for name, kind in ROW_TYPES.items())
+HEADERS = ("transaction_id string, customer_id string, store_id string, transaction_date string, total_amount string, "
+           "transaction_ts timestamp_ntz, total decimal(18,2), rejection_reason string")
+LINES = ("line_item_id long, transaction_id string, product_id string, promotion_id string, quantity long, "
+         "amount decimal(18,2), rejection_reason string, line_item_amount string, _header_staged boolean")
+POINTS = ("transaction_id string, customer_id string, transaction_amount decimal(18,2), points_earned long, "
+          "rule_applied string, transaction_date timestamp_ntz")
 
-def _envelope_columns() -> list[tuple[str, object]]:
-    cols: dict[str, object] = {}
-    for f in list(RAW_HEADER_SCHEMA.fields) + list(RAW_LINE_SCHEMA.fields):
-        cols.setdefault(f.name, f.dataType)
-    return list(cols.items())
 
-
-def _to_envelope(df: DataFrame, kind: str) -> DataFrame:
-    present = set(df.columns)
-    return df.select(F.lit(kind).alias("_kind"),
-                     *[(F.col(n) if n in present else F.lit(None).cast(t)).alias(n)
-                       for n, t in _envelope_columns()])
+def _to_rows(df: DataFrame, kind: str) -> DataFrame:
+    return df.select(F.lit(kind).alias("_kind"), *[
+        (F.col(name) if name in df.columns else F.lit(None).cast(type_)).alias(name) for name, type_ in ROW_TYPES.items()])
 
 
 def sales_stream(spark: SparkSession, header_dir: str, line_dir: str,
                  max_files_per_trigger: int = 1) -> DataFrame:
-    """One streaming frame of raw header and line rows, tagged by ``_kind``."""
-    headers = (spark.readStream.schema(RAW_HEADER_SCHEMA)
-               .option("maxFilesPerTrigger", max_files_per_trigger).parquet(header_dir))
-    lines = (spark.readStream.schema(RAW_LINE_SCHEMA)
-             .option("maxFilesPerTrigger", max_files_per_trigger).parquet(line_dir))
-    return _to_envelope(headers, HEADER_KIND).unionByName(_to_envelope(lines, LINE_KIND))
+    """One streaming frame of raw header and line rows, tagged by ``_kind``; the oldest files come first."""
+    def files(schema, folder):
+        return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(folder))
+    return _to_rows(files(RAW_HEADER_SCHEMA, header_dir), HEADER_KIND).unionByName(
+        _to_rows(files(RAW_LINE_SCHEMA, line_dir), LINE_KIND))
 
 
 @dataclass
 class StreamSettings:
-    """Static inputs and switches of the sales stream."""
+    """Masters and switches of the sales stream: with promotions it keeps lift, with rules it accrues points."""
 
     stores: DataFrame
     products: DataFrame
@@ -72,54 +71,122 @@ class StreamSettings:
     run_ts: dt.datetime
     promotions: DataFrame | None = None
     loyalty_rules: DataFrame | None = None
+    buckets: int = 16
+
+
+class SalesTables:
+    """The stream's tables in a warehouse, for its micro-batches and for readers."""
+
+    def __init__(self, wh: Warehouse, buckets: int = 16):
+        self.wh = wh
+        self.rows = KeyedLog(wh, "bronze", "sales_rows", "transaction_id", ROWS, buckets)
+        self.line_ids = KeyedLog(wh, "bronze", "line_ids", "line_item_id", "line_item_id long, transaction_id string", buckets)
+        self.headers = KeyedLog(wh, "judged", "sales_headers", "transaction_id", HEADERS, buckets)
+        self.lines = KeyedLog(wh, "judged", "sales_lines", "transaction_id", LINES, buckets)
+        self.points = KeyedLog(wh, "loyalty", "processed_transactions", "transaction_id", POINTS, buckets)
+        self.customer_days = KeyedLog(wh, "loyalty", "customer_days", "customer_id",
+                                      "customer_id string, day date, sales long, points long", buckets)
+
+    def counts(self) -> DataFrame:
+        """Input, staged, quarantined and held rows per record type."""
+        headers, lines = self.headers.latest(), self.lines.latest()
+        return ingest_plan.ingest_counts(ingest_plan.IngestResult(headers, lines, headers, lines))
+
+    def publish(self, run_ts: dt.datetime) -> None:
+        """Write staging, quarantine and held as whole tables, for jobs that read the batch load's."""
+        headers, lines = self.headers.latest(), self.lines.latest()
+        for layer, table, rows in [
+                ("staging", "staged_sales_headers", ingest_plan.staged_headers(headers)),
+                ("staging", "staged_sales_lines", ingest_plan.staged_lines(lines)),
+                ("held", "held_sales_lines", ingest_plan.held_lines(lines)),
+                ("quarantine", "quarantined_sales_headers", ingest_plan.quarantined_headers(headers, run_ts)),
+                ("quarantine", "quarantined_sales_lines", ingest_plan.quarantined_lines(lines, run_ts))]:
+            self.wh.publish(rows, layer, table)
+
+    def lift(self) -> DataFrame:
+        return self.wh.read("results", "promotion_lift")
+
+    def ledger(self) -> DataFrame:
+        """Points of every sale that is staged and meets a rule."""
+        return self.points.latest().filter("points_earned is not null")
+
+    def balances(self, customers: DataFrame, of: DataFrame | None = None) -> DataFrame:
+        """Balances and last purchase dates of ``customers``, or of those that ``of`` names."""
+        if of is not None:
+            customers = customers.join(of.select("customer_id"), "customer_id", "left_semi")
+        days = (self.customer_days.read(of).groupBy("customer_id", "day")
+                .agg(F.sum("sales").alias("sales"), F.sum("points").alias("points_earned")).filter("sales > 0"))
+        return loyalty.customer_balances(customers, days.withColumnRenamed("day", "transaction_date"))
 
 
 class SalesBatchWriter:
-    """The ``foreachBatch`` body: bronze append, re-judgement and downstream refresh."""
+    """The ``foreachBatch`` body."""
 
     def __init__(self, wh: Warehouse, settings: StreamSettings):
-        self.wh = wh
+        self.t = SalesTables(wh, settings.buckets)
         self.s = settings
 
-    def bronze(self) -> tuple[DataFrame, DataFrame]:
-        raw = self.wh.read_batches("bronze", "sales_rows")
-        headers = conform(raw.filter(F.col("_kind") == HEADER_KIND), RAW_HEADER_SCHEMA)
-        lines = conform(raw.filter(F.col("_kind") == LINE_KIND), RAW_LINE_SCHEMA)
-        return headers, lines
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.wh.write_batch(batch, "bronze", "sales_rows", batch_id)
-        headers, lines = self.bronze()
-        inputs = ingest_plan.SalesInputs(headers, lines, self.s.stores, self.s.products,
-                                         self.s.customers)
-        ing = nightly.run_ingest(self.wh, inputs, self.s.run_ts, keep_quarantine=False)
+        rows = self.t.rows.write(batch, batch_id)
+        touched = self.touched_sales(rows, batch_id)
+        headers, lines = self.judge(rows, touched, batch_id)
         if self.s.promotions is not None:
-            self.wh.publish(promotions.promotion_lift(
-                promotions.promoted_sales(ing.staged_lines, self.s.products, self.s.promotions),
-                promotions.baseline_sales(ing.staged_lines, self.s.products)),
-                "results", "promotion_lift")
+            self.correct_lift(ingest_plan.staged_lines(lines), touched, batch_id)
         if self.s.loyalty_rules is not None:
-            self.accrue(ing.staged_headers, batch_id)
-
-    def accrue(self, staged_headers: DataFrame, batch_id: int) -> None:
-        """Ledger of the currently staged sales; newly accrued ones are notified once."""
-        ledger = self.wh.publish(
-            loyalty.loyalty_ledger(loyalty.match_loyalty_tier(staged_headers, self.s.loyalty_rules)),
-            "results", "loyalty_ledger")
-        balances = self.wh.publish(loyalty.customer_balances(self.s.customers, ledger),
-                                   "results", "customer_balances")
-        done = self.wh.read_batches("loyalty", "processed_keys")
-        fresh = ledger
-        if done is not None:
-            earlier = (done.filter(F.col("batch_id") != batch_id).select("transaction_id")
-                       .checkpoint(eager=True))
-            fresh = ledger.join(earlier, "transaction_id", "left_anti")
-        fresh = fresh.checkpoint(eager=True)
-        self.wh.write_batch(fresh.select("transaction_id"), "loyalty", "processed_keys", batch_id)
-        outbox = notifications.notification_outbox(
-            notifications.notification_candidates(fresh, self.s.customers, balances),
-            self.s.run_ts, batch_id=str(batch_id))
-        self.wh.write_batch(outbox, "results", "notification_outbox", batch_id)
+            self.accrue(ingest_plan.staged_headers(headers), headers, touched, batch_id)
+
+    def touched_sales(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Sales with new rows, and earlier ones that share a line id with a new line."""
+        new = ingest_plan.normalized_lines(conform(rows.filter(F.col("_kind") == LINE_KIND), RAW_LINE_SCHEMA))
+        ids = self.t.line_ids.write(new.filter("line_item_id is not null"), batch_id)
+        shared = self.t.line_ids.read(ids, before=batch_id)
+        return materialize(rows.select("transaction_id").union(shared.select("transaction_id"))
+                           .filter("transaction_id is not null").distinct(), "touched-sales")
+
+    def judge(self, rows: DataFrame, touched: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """Judge all rows of the touched sales, and new rows without a transaction id."""
+        known = materialize(self.t.rows.read(touched).drop("batch_id")
+                            .unionByName(rows.filter("transaction_id is null")), "rows-to-judge")
+        typed = normalize.typed_headers(conform(known.filter(F.col("_kind") == HEADER_KIND), RAW_HEADER_SCHEMA))
+        lines = ingest_plan.normalized_lines(conform(known.filter(F.col("_kind") == LINE_KIND), RAW_LINE_SCHEMA))
+        headers = self.t.headers.write(quality.tag_headers(
+            quality.header_facts(typed, self.s.stores, self.s.customers, lines)), batch_id)
+        repeated = quality.repeated_keys(self.t.line_ids.read(lines.select("line_item_id")), "line_item_id")
+        return headers, self.t.lines.write(quality.tag_lines(quality.line_facts(
+            lines, self.s.products, quality.staged_header_status(headers), repeated)), batch_id)
+
+    def correct_lift(self, staged: DataFrame, touched: DataFrame, batch_id: int) -> None:
+        """Add the touched sales' totals, take off what they counted before, and publish the lift anew."""
+        before = promotions.category_totals(
+            ingest_plan.staged_lines(self.t.lines.latest(touched, before=batch_id)), self.s.products)
+        changes = promotions.category_totals(staged, self.s.products).unionByName(
+            before.withColumns({"lines": -F.col("lines"), "total_revenue": -F.col("total_revenue")}))
+        self.t.wh.write_batch(changes, "results", "promotion_sales", batch_id)
+        totals = (self.t.wh.read_batches("results", "promotion_sales").groupBy("promotion_id", "product_category")
+                  .agg(F.sum("lines").alias("lines"), F.sum("total_revenue").alias("total_revenue")))
+        self.t.wh.publish(promotions.lift_of_totals(totals, self.s.promotions), "results", "promotion_lift")
+
+    def accrue(self, staged: DataFrame, headers: DataFrame, touched: DataFrame, batch_id: int) -> None:
+        """Note the points of every touched sale, correct its customer's, and tell of points that are new."""
+        earlier = self.t.points.read(touched, before=batch_id).filter("points_earned is not null")
+        ledger = loyalty.loyalty_ledger(loyalty.match_loyalty_tier(staged, self.s.loyalty_rules))
+        # A sale that has no points (any more) is noted too, or its earlier row would stay the latest.
+        points = self.t.points.write(headers.filter("transaction_id is not null").select("transaction_id").distinct()
+                                     .join(ledger, "transaction_id", "left"), batch_id)
+        earned = points.filter("points_earned is not null")
+
+        def days(rows: DataFrame, sign: int) -> DataFrame:
+            return rows.select("customer_id", F.to_date("transaction_date").alias("day"), F.lit(sign).alias("sales"),
+                               (F.col("points_earned") * sign).alias("points"))
+        before = self.t.points.latest(touched, before=batch_id).filter("points_earned is not null")
+        changed = self.t.customer_days.write(days(earned, 1).union(days(before, -1)).groupBy("customer_id", "day").agg(
+            F.sum("sales").alias("sales"), F.sum("points").alias("points")), batch_id)
+
+        balances = self.t.wh.write_batch(self.t.balances(self.s.customers, changed), "results", "customer_balances", batch_id)
+        news = earned.join(earlier, "transaction_id", "left_anti")
+        self.t.wh.write_batch(notifications.notification_outbox(
+            notifications.notification_candidates(news, self.s.customers, balances.filter(F.col("batch_id") == str(batch_id))),
+            self.s.run_ts, batch_id=str(batch_id)), "results", "notification_outbox", batch_id)
 
 
 def start_sales_stream(spark: SparkSession, header_dir: str, line_dir: str, wh: Warehouse,
@@ -135,22 +202,3 @@ def start_sales_stream(spark: SparkSession, header_dir: str, line_dir: str, wh:
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
     return writer.start()
-
-
-def ingest_counts_from(wh: Warehouse) -> DataFrame:
-    """Input, staged, quarantined and held rows per record type from the published tables."""
-    tagged_h = wh.read("work", "tagged_headers")
-    tagged_l = wh.read("work", "tagged_lines")
-    return ingest_plan.ingest_counts(ingest_plan.IngestResult(
-        typed_headers=tagged_h, normalized_lines=tagged_l, tagged_headers=tagged_h,
-        tagged_lines=tagged_l))
-
-
-def final_lift(wh: Warehouse) -> DataFrame:
-    return wh.read("results", "promotion_lift")
-
-
-def final_ledger(wh: Warehouse) -> DataFrame:
-    return wh.read("results", "loyalty_ledger")
-
-
