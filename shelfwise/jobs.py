@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import (baskets, deliveries, inventory, loyalty, normalize, notifications,
                                  promotions, quality, reports, segments, stores)
-from shelfwise.plans import incremental, nightly
+from shelfwise.plans import backfill, incremental, nightly
 from shelfwise.plans import ingest as ingest_plan
 from shelfwise.session import checkpoint_root, materialize
 from shelfwise.sources import export, tables
@@ -30,6 +30,7 @@ from shelfwise.sources.warehouse import Warehouse
 # run without an explicit one, so reruns of a job produce identical rows.
 DEFAULT_RUN_TS = dt.datetime(2026, 1, 1, 2, 0, 0, tzinfo=dt.timezone.utc)
 DEFAULT_RUN_DATE = DEFAULT_RUN_TS.date()
+DEFAULT_BATCH = DEFAULT_RUN_DATE.isoformat()
 
 
 def delivery_warehouse(spark: SparkSession, base_dir: str) -> Warehouse:
@@ -343,20 +344,29 @@ def match_loyalty_tier(spark: SparkSession, base_dir: str) -> DataFrame:
         "transaction_id", "customer_id", "total_amount", "rule_id", "rule_name")
 
 
-@_writes("results", "loyalty_ledger")
+def _accrue(spark: SparkSession, base_dir: str) -> tuple[Warehouse, DataFrame]:
+    """The warehouse, and its whole ledger after this run's batch."""
+    wh = delivery_warehouse(spark, base_dir)
+    return wh, nightly.accrue(wh, _staged_headers(spark, base_dir), tables.read_table(spark, base_dir, "loyalty_rules"), DEFAULT_BATCH)
+
+
 def loyalty_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _Loyalty(spark, base_dir).ledger
+    """Accrue the delivered sales; points per rewarded sale."""
+    return _accrue(spark, base_dir)[1].drop("batch_id")
 
 
-@_writes("results", "customer_balances")
 def customer_balances(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _Loyalty(spark, base_dir).balances
+    """Accrue the delivered sales and publish the customer master with the new balances and dates."""
+    wh, ledger = _accrue(spark, base_dir)
+    customers = tables.read_table(spark, base_dir, "customer_details")
+    master = wh.publish(loyalty.updated_master(customers, loyalty.customer_balances(customers, ledger)), "master", "customer_details")
+    return master.select("customer_id", "total_loyalty_points", "last_purchase_date")
 
 
-@_writes("results", "processed_transactions")
 def processed_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
-    lo = _Loyalty(spark, base_dir)
-    return loyalty.processed_transactions(lo.staged_headers, lo.ledger)
+    """Accrue the delivered sales; every sale that later runs skip."""
+    wh, _ = _accrue(spark, base_dir)
+    return wh.read_batches("loyalty", "processed_transactions").select("transaction_id", "customer_id", "points_earned", "processed")
 
 
 def loyalty_statement(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -380,11 +390,11 @@ def notification_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
     return notifications.notification_candidates(lo.ledger, lo.customers, lo.balances)
 
 
-@_writes("results", "notification_outbox")
 def notification_outbox(spark: SparkSession, base_dir: str) -> DataFrame:
-    lo = _Loyalty(spark, base_dir)
-    return notifications.notification_outbox(
-        notifications.notification_candidates(lo.ledger, lo.customers, lo.balances), DEFAULT_RUN_TS)
+    """Accrue the delivered sales and queue a message for every customer with new points."""
+    wh, ledger = _accrue(spark, base_dir)
+    customers = tables.read_table(spark, base_dir, "customer_details")
+    return nightly.queue_notifications(wh, ledger, customers, loyalty.customer_balances(customers, ledger), DEFAULT_RUN_TS, DEFAULT_BATCH)
 
 
 # --- segmentation -------------------------------------------------------------------
@@ -486,9 +496,19 @@ def inventory_sales_correlation(spark: SparkSession, base_dir: str) -> DataFrame
     return inventory.inventory_sales_correlation(inv.snapshots(), inv.sales, inv.top)
 
 
-@_writes("results", "quarantine_history")
 def quarantine_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    return incremental.quarantine_history(_inputs(spark, base_dir))
+    """Append the sales that each new night rejects to the lasting history, and return it."""
+    return backfill.reject_pending(_nightly_warehouse(spark, base_dir, "rejections"), _inputs(spark, base_dir))
+
+
+def replay_nightly_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Catch up on all nights of the delivery, a quarter at a time; what each night added."""
+    return backfill.catch_up(_nightly_warehouse(spark, base_dir, "nights"), _inputs(spark, base_dir),
+                             tables.read_table(spark, base_dir, "loyalty_rules"), nights_per_run=90)
+
+
+def _nightly_warehouse(spark: SparkSession, base_dir: str, name: str) -> Warehouse:
+    return Warehouse(spark, f"{delivery_warehouse(spark, base_dir).root}/{name}")
 
 
 def releasable_sales(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -512,7 +532,7 @@ def run_all_use_cases(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     masters = tables.read_masters(spark, base_dir)
     return nightly.run_all(delivery_warehouse(spark, base_dir), _inputs(spark, base_dir), masters, DEFAULT_RUN_TS,
-                           batch_id=DEFAULT_RUN_DATE.isoformat())
+                           batch_id=DEFAULT_BATCH)
 
 
 def load_master_data(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -80,6 +80,12 @@ def customer_balances(customers: DataFrame, ledger: DataFrame) -> DataFrame:
         .otherwise(F.col("last_purchase_date")).alias("last_purchase_date"))
 
 
+def updated_master(customers: DataFrame, balances: DataFrame) -> DataFrame:
+    """The whole customer master with the balances and last purchase dates of ``balances``."""
+    return (customers.drop("total_loyalty_points", "last_purchase_date").join(balances, "customer_id", "left")
+            .select(customers.columns))
+
+
 def loyalty_statement(ledger: DataFrame, customers: DataFrame) -> DataFrame:
     """Every ledger row with the customer's balance before and after it, by time and then transaction_id.
 

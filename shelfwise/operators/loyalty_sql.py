@@ -110,7 +110,7 @@ SELECT (SELECT count(*) FROM ledger) AS ledger_rows,
        (SELECT count(*) FROM bal WHERE total_loyalty_points > 0) AS customers_with_points"""
 NOTIFICATION_CANDIDATES_SQL = WITH_LOYALTY + "SELECT * FROM cand"
 NOTIFICATION_OUTBOX_SQL = WITH_LOYALTY + f"""
-SELECT sha256(concat_ws('|', '', customer_id, CAST(points_earned AS VARCHAR))) AS notification_id,
+SELECT sha256(concat_ws('|', '2026-01-01', customer_id, CAST(points_earned AS VARCHAR))) AS notification_id,
   customer_id, email, '{SUBJECT}' AS subject, {_body_sql()} AS body,
   points_earned, total_points, 'pending' AS status,
   TIMESTAMPTZ '2026-01-01 02:00:00+00' AS created_timestamp

@@ -9,8 +9,9 @@ and an append keyed on them adds no second copy.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SUBJECT = "Your Loyalty Points Update"
@@ -24,19 +25,23 @@ BODY_TEMPLATE = (
 FALLBACK_NAME = "Valued Customer"
 
 
-def notification_candidates(ledger: DataFrame, customers: DataFrame, balances: DataFrame) -> DataFrame:
+def notification_candidates(ledger: DataFrame, customers: DataFrame, balances: DataFrame,
+                            sent: DataFrame | None = None, by: Sequence[str] = ()) -> DataFrame:
     """Distinct (customer, contact, points earned, new balance) rows to notify.
 
     The ledger is reduced to distinct (customer, points) pairs before any
     join, so a customer with thousands of purchases contributes only its
-    distinct point values.
+    distinct point values.  Customers in ``sent``, a table of messages that went
+    out, get no further one.  With ``by``, columns of both the ledger and the
+    balances such as the night, each of their values has messages of its own.
     """
-    pairs = ledger.select("customer_id", "points_earned").distinct()
+    pairs = ledger.select(*by, "customer_id", "points_earned").distinct()
+    if sent is not None:
+        pairs = pairs.join(sent.select("customer_id"), "customer_id", "left_anti")
     return (pairs
             .join(customers.select("customer_id", "email", "first_name"), "customer_id")
-            .join(balances.select("customer_id", F.col("total_loyalty_points").alias("total_points")),
-                  "customer_id")
-            .select("customer_id", "email", "first_name", "points_earned", "total_points"))
+            .join(balances.select(*by, "customer_id", F.col("total_loyalty_points").alias("total_points")), ["customer_id", *by])
+            .select(*by, "customer_id", "email", "first_name", "points_earned", "total_points"))
 
 
 def render_body(template: str = BODY_TEMPLATE):
@@ -61,8 +66,8 @@ def render_body(template: str = BODY_TEMPLATE):
     return F.concat(*parts)
 
 
-def notification_outbox(candidates: DataFrame, run_ts: dt.datetime | None = None,
-                        batch_id: str = "") -> DataFrame:
+def notification_outbox(candidates: DataFrame, run_ts: dt.datetime | Column | None = None,
+                        batch_id: str | Column = "") -> DataFrame:
     """One pending message per candidate, with a stable id and the run time."""
     created = F.lit(run_ts).cast("timestamp") if run_ts is not None else F.current_timestamp()
     nid = F.sha2(F.concat_ws("|", F.lit(batch_id), F.col("customer_id"),

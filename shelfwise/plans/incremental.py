@@ -26,13 +26,40 @@ def utc_day(ts: Column) -> Column:
     return F.floor(F.unix_seconds(ts) / SECONDS_PER_DAY).cast("int")
 
 
-def utc_date(ts: Column) -> Column:
-    return F.date_from_unix_date(utc_day(ts))
+def _arrived(rows: DataFrame) -> DataFrame:
+    """Rows with a transaction id and the UTC day of their arrival as ``_night``."""
+    return rows.filter(F.col("transaction_id").isNotNull()).withColumn("_night", utc_day(F.col("load_timestamp")))
 
 
-def _loaded_before(df: DataFrame, cutoff: DataFrame) -> DataFrame:
-    return (df.crossJoin(one_row(cutoff))
-            .filter(utc_day(F.col("load_timestamp")) < F.col("_cutoff_day")).drop("_cutoff_day"))
+def verdicts(headers: DataFrame, lines: DataFrame, stores: DataFrame, customers: DataFrame) -> DataFrame:
+    """What each sale was judged to be on every night on which one of its rows arrived.
+
+    ``headers`` are typed and ``lines`` normalised, both with the ``_night`` from
+    which they count.  Returns ``transaction_id``, ``_night``, the smallest
+    ``rejection_reason`` of the sale's headers or NULL, and the ``sale`` itself.
+    Nights before the first header are left out.
+    """
+    # Row-local rules 1-5 need the masters but not the night.
+    static = quality.header_facts(headers, stores, customers, lines.filter(F.lit(False)))
+    reason = F.coalesce(*[F.when(F.col(rule.flag), F.lit(rule.rejection)) for rule in quality.HEADER_RULES if rule.number != 10])
+    sale = F.struct("customer_id", "store_id", F.col("transaction_ts").alias("transaction_date"), F.col("total").alias("total_amount"))
+    rows = static.select("transaction_id", F.col("_night").alias("_since"), "total", sale.alias("sale"), reason.alias("_static"))
+
+    per_night = (headers.groupBy("transaction_id", "_night").agg(F.count(F.lit(1)).alias("_h"))
+                 .join(lines.groupBy("transaction_id", "_night").agg(F.sum("amount").alias("_l")),
+                       ["transaction_id", "_night"], "full"))
+    upto = Window.partitionBy("transaction_id").orderBy("_night").rowsBetween(Window.unboundedPreceding, 0)
+    state = (per_night
+             .withColumn("_rows", F.sum(F.coalesce(F.col("_h"), F.lit(0))).over(upto))
+             .withColumn("_sum", F.sum(F.coalesce(F.col("_l"), F.lit(0))).over(upto))
+             .filter(F.col("_rows") > 0).drop("_h", "_l"))
+
+    tolerance = F.lit(quality.MISMATCH_TOLERANCE).cast("decimal(3,2)")
+    judged = rows.join(state, "transaction_id").filter(F.col("_night") >= F.col("_since")).withColumn("_reason", F.coalesce(
+        F.col("_static"),
+        F.when(F.col("total").isNotNull() & (F.abs(F.col("total") - F.col("_sum")) > tolerance), F.lit(quality.HEADER_RULES[-1].rejection)),
+        F.when(F.col("_rows") > 1, F.lit(quality.REJECTED_PREFIX + quality.KEY_VIOLATION))))
+    return judged.groupBy("transaction_id", "_night").agg(F.min("_reason").alias("rejection_reason"), F.min("sale").alias("sale"))
 
 
 def last_night_additions(inputs: ingest_plan.SalesInputs) -> DataFrame:
@@ -43,28 +70,22 @@ def last_night_additions(inputs: ingest_plan.SalesInputs) -> DataFrame:
     """
     cutoff = (inputs.raw_headers.select("load_timestamp")
               .unionByName(inputs.raw_lines.select("load_timestamp"))
-              .agg(F.max(utc_day(F.col("load_timestamp"))).alias("_cutoff_day")))
-    earlier = ingest_plan.SalesInputs(
-        raw_headers=_loaded_before(inputs.raw_headers, cutoff),
-        raw_lines=_loaded_before(inputs.raw_lines, cutoff),
-        stores=inputs.stores, products=inputs.products, customers=inputs.customers)
-    earlier_keys = ingest_plan.ingest(earlier).staged_headers.select("transaction_id")
-    return ingest_plan.ingest(inputs).staged_headers.join(earlier_keys, "transaction_id", "left_anti")
-
-
-def quarantine_history(inputs: ingest_plan.SalesInputs) -> DataFrame:
-    """Rejected transaction ids with the reason and night of their first rejection.
-
-    Nights are the UTC arrival dates of header rows.  On night d every
-    header row loaded by d is judged with the lines loaded by d; a key
-    enters the history the first night any of its rows is rejected, with
-    the smallest reason of that night, and never leaves it.
-    """
-    all_headers = (normalize.typed_headers(inputs.raw_headers)
-                   .withColumn("_night", utc_day(F.col("load_timestamp"))))
-    nights = all_headers.select("_night").distinct()
-    headers = all_headers.filter(F.col("transaction_id").isNotNull())
-    # A line counts from the first header night on or after its arrival.
+              .agg(F.max(utc_day(F.col("load_timestamp"))).alias("_last")))
+    judged = verdicts(_arrived(normalize.typed_headers(inputs.raw_headers)), _arrived(ingest_plan.normalized_lines(inputs.raw_lines)),
+                      inputs.stores, inputs.customers)
+    earlier = F.when(F.col("_night") < F.col("_last"), F.col("_night"))
+    # A sale is staged if it was not rejected when last judged.
+    passes = F.col("rejection_reason").isNull()
+    return (judged.crossJoin(one_row(cutoff)).groupBy("transaction_id")
+            .agg(F.max_by("sale", "_night").alias("sale"), F.max_by(passes, "_night").alias("now"),
+                 F.max_by(passes, earlier).alias("before"))
+            .filter(F.col("now") & ~F.coalesce("before", F.lit(False))).select("transaction_id", "sale.*"))
+
+
+def rows_by_header_night(inputs: ingest_plan.SalesInputs) -> tuple[DataFrame, DataFrame]:
+    """Headers and lines with the ``_night`` from which they count: the first night with headers from their arrival on."""
+    headers = normalize.typed_headers(inputs.raw_headers).withColumn("_night", utc_day(F.col("load_timestamp")))
+    nights = headers.select("_night").distinct()
     since = F.coalesce(F.lag("_night").over(Window.orderBy("_night")) + 1, F.col("_night"))
     calendar = (nights.withColumn("_since", since)
                 .select("_night", F.explode(F.sequence("_since", "_night")).alias("_arrival")))
@@ -73,41 +94,23 @@ def quarantine_history(inputs: ingest_plan.SalesInputs) -> DataFrame:
              .filter(F.col("transaction_id").isNotNull()).crossJoin(one_row(first_night))
              .withColumn("_arrival", F.greatest(utc_day(F.col("load_timestamp")), "_first_night"))
              .join(calendar, "_arrival"))
+    return headers, lines
 
-    # Row-local rules 1-5 need the masters but not the night.
-    no_lines = lines.filter(F.lit(False))
-    static = quality.header_facts(headers, inputs.stores, inputs.customers, no_lines)
-    static_reason = None
-    for rule in quality.HEADER_RULES:
-        if rule.number == 10:
-            continue
-        cond = F.col(rule.flag)
-        static_reason = (F.when(cond, F.lit(rule.rejection)) if static_reason is None
-                         else static_reason.when(cond, F.lit(rule.rejection)))
-    rows = static.select("transaction_id", "total", "_night", static_reason.alias("_static"))
 
-    per_night = (headers.groupBy("transaction_id", "_night").agg(F.count(F.lit(1)).alias("_h"))
-                 .join(lines.groupBy("transaction_id", "_night").agg(F.sum("amount").alias("_l")),
-                       ["transaction_id", "_night"], "full"))
-    upto = Window.partitionBy("transaction_id").orderBy("_night").rowsBetween(
-        Window.unboundedPreceding, 0)
-    state = (per_night
-             .withColumn("_rows", F.sum(F.coalesce(F.col("_h"), F.lit(0))).over(upto))
-             .withColumn("_sum", F.sum(F.coalesce(F.col("_l"), F.lit(0))).over(upto))
-             .filter(F.col("_rows") > 0)
-             .select("transaction_id", F.col("_night").alias("_e"), "_rows", "_sum"))
+def first_rejections(judged: DataFrame) -> DataFrame:
+    """The first night's reason of every sale that was ever rejected."""
+    return (judged.filter("rejection_reason is not null").groupBy("transaction_id")
+            .agg(F.min_by("rejection_reason", "_night").alias("rejection_reason"),
+                 F.date_from_unix_date(F.min("_night")).alias("first_night")))
 
-    tolerance = F.lit(quality.MISMATCH_TOLERANCE).cast("decimal(3,2)")
-    judged = (rows.join(state, "transaction_id").filter(F.col("_e") >= F.col("_night"))
-              .withColumn("_reason", F.coalesce(
-                  F.col("_static"),
-                  F.when(F.col("total").isNotNull()
-                         & (F.abs(F.col("total") - F.col("_sum")) > tolerance),
-                         F.lit(quality.HEADER_RULES[-1].rejection)),
-                  F.when(F.col("_rows") > 1, F.lit(quality.REJECTED_PREFIX + quality.KEY_VIOLATION))))
-              .filter(F.col("_reason").isNotNull()))
-    per_key_night = judged.groupBy("transaction_id", "_e").agg(F.min("_reason").alias("_reason"))
-    first = per_key_night.groupBy("transaction_id").agg(
-        F.min_by("_reason", "_e").alias("rejection_reason"), F.min("_e").alias("_first"))
-    return first.select("transaction_id", "rejection_reason",
-                        F.date_from_unix_date("_first").alias("first_night"))
+
+def quarantine_history(inputs: ingest_plan.SalesInputs) -> DataFrame:
+    """Rejected transaction ids with the reason and night of their first rejection.
+
+    Nights are the UTC arrival dates of header rows.  On night d every
+    header row loaded by d is judged with the lines loaded by d; a key
+    enters the history the first night any of its rows is rejected, with
+    the smallest reason of that night, and never leaves it.
+    """
+    headers, lines = rows_by_header_night(inputs)
+    return first_rejections(verdicts(headers.filter(F.col("transaction_id").isNotNull()), lines, inputs.stores, inputs.customers))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from shelfwise.operators import (inventory, loyalty, notifications, promotions, quality, reports,
                                  segments)
 from shelfwise.plans import ingest as ingest_plan
+from shelfwise.session import materialize
 from shelfwise.sources.tables import Masters, check_master_keys
 from shelfwise.sources.warehouse import Warehouse
 
@@ -97,28 +98,34 @@ def run_ingest(wh: Warehouse, inputs: ingest_plan.SalesInputs, run_ts: dt.dateti
     return IngestTables(staged_h, staged_l, held, qh, ql, counts)
 
 
-def run_loyalty(wh: Warehouse, staged_headers: DataFrame, customers: DataFrame, rules: DataFrame,
-                batch_id: str) -> tuple[DataFrame, DataFrame]:
-    """Accrue one batch exactly once; return (whole ledger with its batch ids, balances)."""
+def accrue(wh: Warehouse, staged_headers: DataFrame, rules: DataFrame, batch_id: str) -> DataFrame:
+    """Mark one batch's sales as processed and add their points to the ledger, exactly once; return the whole ledger.
+
+    The ledger's rows are taken from the processed ones as they were written,
+    so both hold the same batch whatever fails in between and is run again.
+    """
     done = wh.read_batches("loyalty", "processed_transactions")
     candidates = staged_headers
     if done is not None:
-        # Checkpointed so the batch can replace its own partition of the table it reads.
-        earlier = (done.filter(F.col("batch_id") != batch_id).select("transaction_id")
-                   .checkpoint(eager=True))
+        # Written first, so the batch can replace its own part of the table it reads.
+        earlier = materialize(done.filter(F.col("batch_id") != batch_id).select("transaction_id"), "processed-keys")
         candidates = loyalty.unprocessed(staged_headers, earlier)
-    matched = loyalty.match_loyalty_tier(candidates, rules)
-    batch = matched.select(
+    processed = wh.write_batch(loyalty.match_loyalty_tier(candidates, rules).select(
         "transaction_id", "customer_id", F.col("total_amount").alias("transaction_amount"),
         F.when(F.col("rule_id").isNotNull(), loyalty.points_earned()).alias("points_earned"),
         F.col("rule_name").alias("rule_applied"), "transaction_date",
-        F.lit(True).alias("processed"))
-    processed = wh.write_batch(batch, "loyalty", "processed_transactions", batch_id)
-    ledger = (processed.filter(F.col("points_earned").isNotNull())
-              .select("transaction_id", "customer_id", "transaction_amount", "points_earned",
-                      "rule_applied", "transaction_date", "batch_id"))
-    balances = wh.publish(loyalty.customer_balances(customers, ledger), "results", "customer_balances")
-    return ledger, balances
+        F.lit(True).alias("processed")), "loyalty", "processed_transactions", batch_id)
+    earned = processed.filter((F.col("batch_id") == batch_id) & F.col("points_earned").isNotNull()).drop("processed")
+    return wh.write_batch(earned, "loyalty", "ledger", batch_id)
+
+
+def queue_notifications(wh: Warehouse, ledger: DataFrame, customers: DataFrame, balances: DataFrame, run_ts: dt.datetime,
+                        batch_id: str) -> DataFrame:
+    """Queue and return the messages of one batch: only its own points are news."""
+    this_batch = F.col("batch_id") == batch_id
+    candidates = notifications.notification_candidates(ledger.filter(this_batch), customers, balances)
+    return wh.write_batch(notifications.notification_outbox(candidates, run_ts, batch_id),
+                          "outbox", "notifications", batch_id).filter(this_batch).drop("batch_id")
 
 
 def run_all(wh: Warehouse, inputs: ingest_plan.SalesInputs, masters: Masters,
@@ -131,8 +138,8 @@ def run_all(wh: Warehouse, inputs: ingest_plan.SalesInputs, masters: Masters,
         promotions.promoted_sales(ing.staged_lines, masters.products, masters.promotions),
         promotions.baseline_sales(ing.staged_lines, masters.products)), "results", "promotion_lift")
 
-    ledger, balances = run_loyalty(wh, ing.staged_headers, masters.customers, masters.loyalty_rules,
-                                   batch_id)
+    ledger = accrue(wh, ing.staged_headers, masters.loyalty_rules, batch_id)
+    balances = wh.publish(loyalty.customer_balances(masters.customers, ledger), "results", "customer_balances")
 
     rfm = segments.rfm_metrics(masters.customers, ing.staged_headers, balances,
                                fallback_as_of=run_ts.date())
@@ -142,11 +149,7 @@ def run_all(wh: Warehouse, inputs: ingest_plan.SalesInputs, masters: Masters,
     wh.publish(segments.updated_customer_master(masters.customers, balances, segs),
                "master", "customer_details")
 
-    # Only points of this batch are news; earlier batches keep their messages.
-    this_batch = F.col("batch_id").cast("string") == batch_id
-    candidates = notifications.notification_candidates(ledger.filter(this_batch), masters.customers, balances)
-    outbox = wh.write_batch(notifications.notification_outbox(candidates, run_ts, batch_id),
-                            "outbox", "notifications", batch_id).filter(this_batch)
+    outbox = queue_notifications(wh, ledger, masters.customers, balances, run_ts, batch_id)
 
     top = inventory.top_products(ing.staged_lines, masters.products)
     sales = inventory.top_product_sales(ing.staged_lines, ing.staged_headers, top)

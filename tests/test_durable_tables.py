@@ -51,4 +51,4 @@ def test_reruns_give_the_same_tables(spark):
     assert first == again and first["loyalty_ledger"] > 0
     ledger = jobs.loyalty_ledger(spark, base)
     assert ledger.count() == first["loyalty_ledger"]
-    assert jobs.delivery_warehouse(spark, base).read("results", "loyalty_ledger").count() == ledger.count()
+    assert jobs.delivery_warehouse(spark, base).read_batches("loyalty", "ledger").count() == ledger.count()
