@@ -127,20 +127,33 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """All records of CSV files with a header row, every column as text.
+
+    Records, not lines: a quoted field may hold line breaks.  Fields keep every
+    other byte as well, blanks at either end included.  A record that ends
+    early has NULL in the missing columns, and empty text is NULL too.  Files
+    whose header names other columns stop the load.
+
+    A file is read by one task, since only its beginning tells what is quoted;
+    a large delivery should come in many files.
+    """
+    rows = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+            .option("enforceSchema", False).option("inferSchema", False).csv(path))
+    return rows.select([F.when(F.col(f"`{c}`") != "", F.col(f"`{c}`")).alias(c) for c in rows.columns])
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str,
                fmt: str = "parquet") -> DataFrame:
     """Read one delivered table from ``base_dir`` and conform it to its schema.
 
-    Parquet is the normal delivery.  CSV deliveries are read with every
-    column as text under their own header row and then cast by name,
-    because a schema given to the CSV reader would bind by position.
+    Parquet is the normal delivery.  CSV columns are bound by the names in
+    the header row, not by position.
     """
-    path = f"{base_dir.rstrip('/')}/{name}.{fmt}" if fmt == "parquet" else f"{base_dir.rstrip('/')}/{name}"
     if fmt == "parquet":
-        df = spark.read.parquet(path)
+        df = spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
     elif fmt == "csv":
-        df = (spark.read.option("header", True).option("mode", "PERMISSIVE")
-              .option("escape", '"').option("inferSchema", False).csv(path))
+        df = read_csv(spark, f"{base_dir.rstrip('/')}/{name}")
     else:
         raise ValueError(f"unsupported format {fmt!r}")
     return conform(df, SCHEMAS[name])
