@@ -18,8 +18,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators import (baskets, deliveries, inventory, loyalty, normalize, notifications,
-                                 promotions, quality, reports, segments, stores)
+from shelfwise.operators import (baskets, churn, deliveries, inventory, loyalty, normalize, notifications,
+                                 promotions, quality, recommendations, reports, segments, stores)
 from shelfwise.plans import backfill, incremental, nightly
 from shelfwise.plans import ingest as ingest_plan
 from shelfwise.session import checkpoint_root, materialize
@@ -390,11 +390,11 @@ def notification_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
     return notifications.notification_candidates(lo.ledger, lo.customers, lo.balances)
 
 
-def notification_outbox(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Accrue the delivered sales and queue a message for every customer with new points."""
+def notification_outbox(spark: SparkSession, base_dir: str, sent: DataFrame | None = None) -> DataFrame:
+    """Accrue the delivered sales and queue a message for every customer with new points, except those in ``sent``."""
     wh, ledger = _accrue(spark, base_dir)
     customers = tables.read_table(spark, base_dir, "customer_details")
-    return nightly.queue_notifications(wh, ledger, customers, loyalty.customer_balances(customers, ledger), DEFAULT_RUN_TS, DEFAULT_BATCH)
+    return nightly.queue_notifications(wh, ledger, customers, loyalty.customer_balances(customers, ledger), DEFAULT_RUN_TS, DEFAULT_BATCH, sent)
 
 
 # --- segmentation -------------------------------------------------------------------
@@ -422,6 +422,22 @@ def updated_customer_master(spark: SparkSession, base_dir: str) -> DataFrame:
     return segments.updated_customer_master(lo.customers, lo.balances, lo.segments())
 
 
+def churn_prediction(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How likely each customer buys nothing in the nine weeks to come, with the points they hold."""
+    lo = _Loyalty(spark, base_dir)
+    until = lo.staged_headers.agg(F.max(F.to_date("transaction_date"))).first()[0] or DEFAULT_RUN_DATE
+    return churn.churn_probabilities(lo.staged_headers, until).join(
+        lo.balances.select("customer_id", F.coalesce("total_loyalty_points", F.lit(0)).alias("loyalty_points")), "customer_id")
+
+
+def promotion_recommendation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The three promotions to offer each customer segment in each category."""
+    result = _ingest(spark, base_dir, checkpoint=True)
+    response = recommendations.promotion_response(result.staged_lines, result.staged_headers,
+                                                  tables.read_table(spark, base_dir, "products"), _Loyalty(spark, base_dir).segments())
+    return recommendations.recommend_promotions(response, tables.read_table(spark, base_dir, "promotion_details"))
+
+
 def segment_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     return segments.segment_distribution(_Loyalty(spark, base_dir).segments())
 

@@ -120,10 +120,14 @@ def accrue(wh: Warehouse, staged_headers: DataFrame, rules: DataFrame, batch_id:
 
 
 def queue_notifications(wh: Warehouse, ledger: DataFrame, customers: DataFrame, balances: DataFrame, run_ts: dt.datetime,
-                        batch_id: str) -> DataFrame:
-    """Queue and return the messages of one batch: only its own points are news."""
+                        batch_id: str, sent: DataFrame | None = None) -> DataFrame:
+    """Queue and return the messages of one batch: only its own points are news.
+
+    After an interrupted mailing, ``sent`` names the customers who have had theirs.
+    The batch's queued messages are replaced, so none waits twice.
+    """
     this_batch = F.col("batch_id") == batch_id
-    candidates = notifications.notification_candidates(ledger.filter(this_batch), customers, balances)
+    candidates = notifications.notification_candidates(ledger.filter(this_batch), customers, balances, sent)
     return wh.write_batch(notifications.notification_outbox(candidates, run_ts, batch_id),
                           "outbox", "notifications", batch_id).filter(this_batch).drop("batch_id")
 
