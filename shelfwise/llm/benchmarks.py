@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.llm.columns import with_text
+
 # Letters, digits and everything beyond ASCII make words; all else parts them.
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -84,9 +86,10 @@ def remove_contaminated(documents: DataFrame, benchmark: DataFrame, window: int
         return documents.join(contamination(documents, benchmark, window), "doc_id", "left_anti")
     found = contamination(documents, benchmark, window).select("doc_id", F.col("hit_words").alias("_hit"))
     # Text = gap 0, word 0, gap 1, word 1, ..., last gap; gap 0 and the last one may be empty.
-    gaps, own = F.split("text", WORD), F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
-    kept = F.transform(own, lambda w, i: F.when(~F.array_contains("_hit", i), F.concat(w, F.get(gaps, i + 1)))
+    # The columns are named by their table, as ``documents`` may have some of the same name.
+    text = documents["text"]
+    gaps, own = F.split(text, WORD), F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
+    kept = F.transform(own, lambda w, i: F.when(~F.array_contains(found["_hit"], i), F.concat(w, F.get(gaps, i + 1)))
                        .otherwise(""))
     clean = F.concat(F.get(gaps, F.lit(0)), F.array_join(kept, ""))
-    joined = documents.join(found, "doc_id", "left")
-    return joined.withColumn("text", F.when(F.col("_hit").isNull(), F.col("text")).otherwise(clean)).select(documents.columns)
+    return with_text(documents, found, F.when(found["_hit"].isNull(), text).otherwise(clean))

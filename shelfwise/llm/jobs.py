@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm import (archives, benchmarks, embeddings, katz, language, repeats, secrets, shingles,
                            shards, sites, tokenize, toxicity, whitening)
-from shelfwise.session import new_run_folder
+from shelfwise.session import materialize, new_run_folder
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -102,7 +102,8 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     Those that are likely good and not toxic are kept.
     """
     documents = _table(spark, base_dir, "documents")
-    labelled = documents.join(_table(spark, base_dir, "labels").select("doc_id", "quality", "toxic"), "doc_id")
+    labels = sites.draw_labels(_table(spark, base_dir, "labels").select("doc_id", "quality", "toxic"))
+    labelled = materialize(documents.select("doc_id", "text").join(F.broadcast(labels), "doc_id"), "labelled-documents")
     good = sites.score(documents, sites.learn(labelled), "source", "lang")
     toxic = sites.score(documents, toxicity.learn(labelled), "source", "lang", toxicity.chances)
     return (good.join(toxic.select("doc_id", F.col("score").alias("toxicity")), "doc_id")

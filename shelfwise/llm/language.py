@@ -13,17 +13,17 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WINDOW = 64  # bytes; a window's ends are the only places that lack context
 HIDDEN = 8
 BATCH = 4096  # windows that are read side by side
 
-# The sample: this many labelled documents at most, with this many characters from the middle of each.
-SAMPLE_DOCUMENTS = 6_000
-SAMPLE_CHARACTERS = 160
+# The sample: this many labelled documents of each language at most.
+SAMPLE_DOCUMENTS = 120
 PASSES = 8
+STEPS = 500  # at least; a small sample is passed more often
 
 UNKNOWN = "und"
 
@@ -113,7 +113,7 @@ class LanguageNetwork:
         x, y = windows.T, np.array([self.languages.index(lang) for lang in languages])[owner]
         rng, step = np.random.default_rng(seed), 0
         moments = [(np.zeros_like(p), np.zeros_like(p)) for p in self.parameters()]
-        for _ in range(PASSES):
+        for _ in range(max(PASSES, -(-STEPS * 256 // max(256, len(y))))):
             for part in np.array_split(rng.permutation(len(y)), max(1, len(y) // 256)):
                 step += 1
                 _, gradients = self.loss_gradients(x[:, part], y[part])
@@ -149,16 +149,18 @@ def has_letter(text: Column) -> Column:
 
 
 def learn(labelled: DataFrame, seed: int = 0) -> LanguageNetwork | None:
-    """Train on ``text`` and ``lang`` of up to SAMPLE_DOCUMENTS rows, drawn by a hash of the text.
+    """Train on whole texts with a ``lang``: up to SAMPLE_DOCUMENTS different ones of each language, drawn by a hash.
 
     Rows without a language or a letter are left out; NULL if none remains.
     """
-    text = F.col("text")
-    middle = text.substr(F.greatest(F.lit(1), (F.length(text) / 2).cast("int") - SAMPLE_CHARACTERS // 2),
-                         F.lit(SAMPLE_CHARACTERS))
-    sample = (labelled.filter(F.col("lang").isNotNull() & has_letter(text))
-              .select("lang", middle.alias("text"), F.xxhash64("text").alias("drawn"))
-              .orderBy("drawn", "lang").limit(SAMPLE_DOCUMENTS).collect())
+    drawn = F.xxhash64("text")
+    rows = labelled.filter(F.col("lang").isNotNull() & has_letter(F.col("text"))).select("lang", "text", drawn.alias("drawn"))
+    # One row per language.  Counting different texts keeps a language of many copies from being missed.
+    shares = rows.groupBy("lang").agg((F.lit(2 * SAMPLE_DOCUMENTS * 2 ** 30) / F.approx_count_distinct("drawn")).alias("share"))
+    few = rows.join(shares, "lang").filter(F.pmod("drawn", F.lit(2 ** 30)) < F.col("share"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("drawn"))
+    sample = (few.groupBy("lang", "drawn").agg(F.first("text").alias("text"))
+              .withColumn("place", place).filter(F.col("place") <= SAMPLE_DOCUMENTS).select("lang", "text").collect())
     if not sample:
         return None
     network = LanguageNetwork(sorted({r.lang for r in sample}), seed)

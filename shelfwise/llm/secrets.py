@@ -23,6 +23,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.llm.columns import with_text
 from shelfwise.session import materialize
 
 KINDS = ["assign", "access", "hex", "random"]
@@ -176,10 +177,10 @@ def redact(documents: DataFrame, rate: float = FALSE_DISCOVERIES) -> DataFrame:
     pieces = (find_secrets(documents, rate).withColumn("after", F.coalesce(reach, F.lit(-1)))
               .groupBy("doc_id").agg(F.max("end").alias("_end"), F.sort_array(F.collect_list(
                   F.when(F.col("start") > F.col("after"), F.struct("start", "after")))).alias("_cuts")))
-    text = F.col("text")
-    kept = F.transform("_cuts", lambda c: F.concat(text.substr(
+    # The columns are named by their table, as ``documents`` may have some of the same name.
+    text = documents["text"]
+    kept = F.transform(pieces["_cuts"], lambda c: F.concat(text.substr(
         F.greatest(c["after"], F.lit(0)).cast("int") + 1, (c["start"] - F.greatest(c["after"], F.lit(0))).cast("int")),
         F.lit(PLACEHOLDER)))
-    clean = F.concat(F.array_join(kept, ""), text.substr(F.col("_end").cast("int") + 1, F.length(text)))
-    joined = documents.join(pieces, "doc_id", "left")
-    return joined.withColumn("text", F.when(F.col("_end").isNull(), text).otherwise(clean)).select(documents.columns)
+    clean = F.concat(F.array_join(kept, ""), text.substr(pieces["_end"].cast("int") + 1, F.length(text)))
+    return with_text(documents, pieces, F.when(pieces["_end"].isNull(), text).otherwise(clean))

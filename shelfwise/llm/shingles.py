@@ -10,9 +10,10 @@ the triangle inequality neither can then be farther from the other's region
 than that many pivots, so each document is copied to the regions of its first
 n/4 + 1 pivots, and any linked pair meets in one of them.
 
-Regions are joined again and again: all members are compared with one of them,
-linked ones become one class, and regions whose members are all of one class
-are done.  What is left is compared pair by pair.
+Large regions are divided first: their members are compared with the one that
+meets most others, those linked with it become its class, and regions whose
+members are all of one class are done.  A group of near copies so costs one
+comparison for each of them.  What is left is compared pair by pair.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.components import connected_components
@@ -31,9 +32,10 @@ from shelfwise.session import materialize
 SIZE = 5  # words in a shingle
 # Common shingles come last in the order of pivots.  The most frequent ones are known to all tasks.
 COMMON = 100_000
-# Rounds in which regions are compared with one member, and the pairs for each row that need no further one.
-ROUNDS = 3
-PAIRS_FOR_A_ROW = 20
+# Regions of more members are divided, as long as their classes leave more pairs than this for each member.
+SMALL = 8
+# Rounds of that; whatever they leave is compared pair by pair.
+ROUNDS = 2
 
 
 def _sets(texts: pd.Series) -> Iterator[np.ndarray]:
@@ -67,9 +69,17 @@ def common_shingles(documents: DataFrame) -> np.ndarray:
 
     They only decide in which order pivots are taken; the links don't depend on them.
     """
-    top = (documents.select("doc_id", "text").mapInPandas(_repeated, "shingle long, n long")
-           .groupBy("shingle").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(COMMON))
-    return np.sort(top.select("shingle").toPandas().shingle.to_numpy(np.int64).view(np.uint64))
+    counts = materialize(documents.select("doc_id", "text").mapInPandas(_repeated, "shingle long, n long")
+                         .groupBy("shingle").agg(F.sum("n").alias("n")), "shingle-frequencies")
+    # The least frequency that few enough shingles reach: one row per frequency comes to the driver, then only those shingles.
+    least, found = None, 0
+    for n, shingles in sorted(counts.groupBy("n").count().collect(), reverse=True):
+        found += shingles
+        if found > COMMON:
+            break
+        least = n
+    top = counts.filter(F.col("n") >= least).select("shingle").toPandas().shingle if least else pd.Series([], dtype="int64")
+    return np.sort(top.to_numpy(np.int64).view(np.uint64))
 
 
 def _first_pivots(common: np.ndarray):
@@ -91,73 +101,59 @@ def _first_pivots(common: np.ndarray):
     return regions
 
 
-def _linked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Pairs for which 100 * intersection >= 75 * union."""
-    for pairs in batches:
-        keep = []
-        for x, y in zip(pairs.x, pairs.y):
-            x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-            both = len(np.intersect1d(x, y, assume_unique=True))
-            keep.append(100 * both >= 75 * (len(x) + len(y) - both))
-        yield pairs.loc[keep, ["a", "b"]]
-
-
 def _as_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for docs in batches:
-        yield pd.DataFrame({"id": docs.id, "shingles": [s.tobytes() for s in _sets(docs.text)]})
+        yield pd.DataFrame({"id": docs.id, "shingles": [s.view(np.int64) for s in _sets(docs.text)]})
 
 
-def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _compare(pairs: DataFrame, fetch: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The ``pairs`` for which 100 * intersection >= 75 * union."""
+    pairs = materialize(pairs, "pairs")
+    sets = fetch(pairs.select(F.explode(F.array("a", "b")).alias("id")))
     x = sets.select(F.col("id").alias("a"), F.col("shingles").alias("x"))
     y = sets.select(F.col("id").alias("b"), F.col("shingles").alias("y"))
-    return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInPandas(_linked, "a long, b long")
+    both = F.size(F.array_intersect("x", "y"))
+    return materialize(pairs.join(x, "a").join(y, "b").filter(100 * both >= 75 * (F.size("x") + F.size("y") - both))
+                       .select(pairs.columns), "links")
+
+
+def _near_in_size(x: str, y: str) -> Column:
+    return (4 * F.col(x) >= 3 * F.col(y)) & (4 * F.col(y) >= 3 * F.col(x))
 
 
 def _link_sets(members: DataFrame, fetch: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Links that join exactly the sets within reach of each other; ``members`` has pivot, id and size.
+    """Links that join exactly the sets within reach of each other; ``members`` has pivot, id, size and met.
 
     ``fetch`` gets the sets for a table of ids.
     """
-    links, last, sets = [], False, None
-    spark = members.sparkSession
-    members = members.withColumn("class", F.col("id"))
-    while not last:
-        regions = (members.groupBy("pivot").agg(F.min("class").alias("least"), F.max("class").alias("most"),
-                                                F.min("id").alias("first"), F.count(F.lit(1)).alias("n"))
-                   .filter("least < most"))
-        rows, pairs = regions.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum(F.col("n") * F.col("n")), F.lit(0))).first()
-        if not rows:
+    # Texts near the middle of a group share most pivots with others, so they stand for it best.
+    weight = members.groupBy("id").agg(F.sum("met").alias("weight"))
+    members = members.drop("met").join(weight, "id").withColumn("class", F.col("id"))
+    links = members.sparkSession.createDataFrame([], "a long, b long")
+    for _ in range(ROUNDS):
+        members = materialize(members, "members")
+        large = materialize(
+            members.groupBy("pivot", "class").agg(F.count(F.lit(1)).alias("n"), F.max(F.struct("weight", "id", "size", "class")).alias("lead"))
+            .groupBy("pivot").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("same"), F.max("lead").alias("lead"))
+            .filter((F.col("n") > SMALL) & (F.col("n") * F.col("n") - F.col("same") > SMALL * F.col("n")))
+            .select("pivot", F.col("lead.id").alias("lead"), F.col("lead.size").alias("lead_size"), F.col("lead.class").alias("lead_class")), "large-regions")
+        if large.isEmpty():
             break
-        last = pairs <= PAIRS_FOR_A_ROW * rows or len(links) >= ROUNDS
-        members = members.join(regions.select("pivot", "first"), "pivot")
-        if last:
-            other = members.select("pivot", *[F.col(c).alias(f"{c}_2") for c in ("id", "size", "class")])
-            met = members.join(other, "pivot").filter("id < id_2 and class != class_2")
-            # Shingles beyond the first pivots of the one that ends earlier may all be shared.
-            spare = F.greatest(F.col("size") - F.floor(F.col("size") / 4), F.col("size_2") - F.floor(F.col("size_2") / 4)) - 1
-            found = (met.filter("4 * size >= 3 * size_2 and 4 * size_2 >= 3 * size")
-                     .groupBy(F.col("id").alias("a"), F.col("id_2").alias("b"), "size", "size_2").agg(F.count(F.lit(1)).alias("shared"))
-                     .filter((F.col("shared") + spare) * 7 >= 3 * (F.col("size") + F.col("size_2"))).select("a", "b"))
-        else:
-            leader = members.filter("id = first").select("pivot", F.col("size").alias("size_1"), F.col("class").alias("class_1"))
-            found = (members.join(leader, "pivot").filter("class != class_1 and 4 * size >= 3 * size_1 and 4 * size_1 >= 3 * size")
-                     .select(F.col("id").alias("a"), F.col("first").alias("b")).distinct())
-        if sets is None:  # once, for all that later rounds may need; the last round needs those of its pairs only
-            found = materialize(found, "pairs") if last else found
-            sets = fetch(found.select(F.explode(F.array("a", "b")).alias("id")) if last else members.select("id"))
-        links.append(materialize(_compare(found, sets), "links"))
-        if not last:
-            members = members.filter("id != first")
-            so_far = links[0]
-            for more in links[1:]:
-                so_far = so_far.union(more)
-            classes = connected_components(so_far).withColumnRenamed("component_id", "_class")
-            members = materialize(members.select("pivot", "id", "size").join(classes, "id", "left").select(
-                "pivot", "id", "size", F.coalesce("_class", "id").alias("class")), "regions")
-    found = spark.createDataFrame([], "a long, b long")
-    for more in links:
-        found = found.union(more)
-    return found
+        found = _compare(members.join(large, "pivot").filter((F.col("class") != F.col("lead_class")) & _near_in_size("size", "lead_size"))
+                         .select(F.col("id").alias("a"), F.col("lead").alias("b"), "lead_class").distinct(), fetch)
+        links = links.union(found.select("a", "b"))
+        # Equal classes are connected, but what is connected need not be of one class yet.
+        joined = found.groupBy(F.col("a").alias("id")).agg(F.min("lead_class").alias("joined"))
+        members = (members.join(large.select("pivot", F.col("lead").alias("id")), ["pivot", "id"], "left_anti").join(joined, "id", "left")
+                   .select("pivot", "id", "size", "weight", F.coalesce("joined", "class").alias("class")))
+    members = members.select("pivot", "id", "size", "class")
+    other = members.select("pivot", *[F.col(c).alias(f"{c}_2") for c in ("id", "size", "class")])
+    met = members.join(other, "pivot").filter((F.col("id") < F.col("id_2")) & (F.col("class") != F.col("class_2")) & _near_in_size("size", "size_2"))
+    # Shingles beyond the first pivots of the one that ends earlier may all be shared.
+    spare = F.greatest(F.col("size") - F.floor(F.col("size") / 4), F.col("size_2") - F.floor(F.col("size_2") / 4)) - 1
+    rest = (met.groupBy(F.col("id").alias("a"), F.col("id_2").alias("b"), "size", "size_2").agg(F.count(F.lit(1)).alias("shared"))
+            .filter((F.col("shared") + spare) * 7 >= 3 * (F.col("size") + F.col("size_2"))).select("a", "b"))
+    return links.union(_compare(rest, fetch))
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -175,12 +171,12 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     common = documents.sparkSession.sparkContext.broadcast(common_shingles(documents))
     rows = texts.mapInPandas(lambda b: _first_pivots(common.value)(b), "pivot long, id long, size long")
     met = F.count(F.lit(1)).over(Window.partitionBy("pivot"))
-    members = materialize(rows.repartition("pivot").distinct().withColumn("n", met).filter("n > 1").drop("n"), "regions")
+    members = materialize(rows.repartition("pivot").distinct().withColumn("met", met).filter("met > 1"), "regions")
 
     def fetch(ids: DataFrame) -> DataFrame:
         needed = ids.distinct().join(first.withColumnRenamed("set_id", "id"), "id")
         return materialize(texts.join(needed, "doc_id").select("id", "text").mapInPandas(
-            _as_sets, "id long, shingles binary"), "sets")
+            _as_sets, "id long, shingles array<long>"), "sets")
 
     classes = connected_components(_link_sets(members, fetch)).select(
         F.col("id").alias("set_id"), F.col("component_id").alias("class"))

@@ -45,15 +45,24 @@ def fit(texts: list[str | None], good: np.ndarray) -> np.ndarray:
     return w
 
 
+def draw_labels(labels: DataFrame) -> DataFrame:
+    """Up to SAMPLE_DOCUMENTS rows of ``labels``, drawn by a hash of ``doc_id``; small enough to broadcast.
+
+    Labels are drawn before their texts are looked up, so no other text is moved.
+    """
+    share = int(1.2 * SAMPLE_DOCUMENTS / max(1, labels.count()) * 2 ** 30)
+    return materialize(labels.filter(F.pmod(F.xxhash64("doc_id"), F.lit(2 ** 30)) < share).limit(SAMPLE_DOCUMENTS), "drawn-labels")
+
+
 def sample(labelled: DataFrame, label: str) -> tuple[list[str | None], np.ndarray]:
-    """Texts and labels of up to SAMPLE_DOCUMENTS rows with a label, drawn by a hash of the text."""
-    rows = (labelled.filter(F.col(label).isNotNull()).select("text", F.col(label).alias("label"), F.xxhash64("text").alias("drawn"))
-            .orderBy("drawn").limit(SAMPLE_DOCUMENTS).select("text", "label").collect())
+    """Texts and labels of the rows with a label; ``labelled`` holds SAMPLE_DOCUMENTS rows at most."""
+    rows = (labelled.filter(F.col(label).isNotNull()).select("text", F.col(label).alias("label"))
+            .limit(SAMPLE_DOCUMENTS).collect())
     return [r.text for r in rows], np.array([r.label for r in rows], float)
 
 
 def learn(labelled: DataFrame) -> np.ndarray:
-    """Fit to ``text`` and ``quality`` (1 good, 0 not) of up to SAMPLE_DOCUMENTS rows, drawn by a hash of the text.
+    """Fit to ``text`` and ``quality`` (1 good, 0 not) of up to SAMPLE_DOCUMENTS rows.
 
     Rows without a label are left out.  Without any, all texts get even odds.
     """

@@ -34,7 +34,7 @@ def test_groups_equal_all_pairs(spark, monkeypatch):
              and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
     expected = reachable(sets, links)
     df = spark.createDataFrame([(i, t, 1) for i, t in docs], "doc_id long, text string, id int").repartition(4)
-    for settings in ({}, {"PAIRS_FOR_A_ROW": 10**9}):  # in rounds, and pair by pair at once
+    for settings in ({}, {"SMALL": 1}, {"ROUNDS": 0}):  # large regions divided, all divided, and none
         for name, value in settings.items():
             monkeypatch.setattr(shingles, name, value)
         got = {r.doc_id: (r.n_shingles, r.component_id) for r in shingles.near_duplicates(df).collect()}
