@@ -1,7 +1,11 @@
 """Prepares documents for training in a row of stages, each written before the next one reads it.
 
 A stage takes documents and returns those that it keeps, with the same columns;
-where it changes a text, ``n_chars`` follows.  The last stage adds token ids.
+where it changes a text, ``n_chars`` follows.  The last stage adds ``token_ids``.
+
+Documents with a NULL or empty text have no language, so the first stage drops
+them.  Other columns pass unchanged, whatever their names, but for one named
+``token_ids``.  An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -19,9 +23,11 @@ SURE_LANGUAGE = 0.35
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without letters, or in no known language, go; a missing ``lang`` is filled in."""
-    found = language.identify(docs, language.learn(docs))
+    # The row is kept whole, so a column of its own named ``language`` stays what it is.
+    found = language.identify(docs.select("text", F.struct("*").alias("row")), language.learn(docs))
     kept = found.filter((F.col("language.lang") != language.UNKNOWN) & (F.col("language.score") >= SURE_LANGUAGE))
-    return kept.withColumn("lang", F.coalesce("lang", "language.lang")).select(docs.columns)
+    lang = F.coalesce("row.lang", "language.lang").alias("lang")
+    return kept.select([lang if c == "lang" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
