@@ -30,8 +30,9 @@ from shelfwise.llm.words import mix, shingle_sets
 from shelfwise.session import materialize
 
 SIZE = 5  # words in a shingle
-# Common shingles come last in the order of pivots.  The most frequent ones are known to all tasks.
-COMMON = 100_000
+# Pivots are taken in the order of their frequency.  That of the most frequent shingles is known to all tasks;
+# the others come first.
+COMMON = 500_000
 # Regions of more members are divided, as long as their classes leave more pairs than this for each member.
 SMALL = 8
 # Rounds of that; whatever they leave is compared pair by pair.
@@ -64,8 +65,8 @@ def _repeated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"shingle": found[n > 1].view(np.int64), "n": n[n > 1]})
 
 
-def common_shingles(documents: DataFrame) -> np.ndarray:
-    """The most frequent shingles, at most COMMON of them, sorted.
+def common_shingles(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent shingles, at most COMMON of them, sorted, and how frequent each is.
 
     They only decide in which order pivots are taken; the links don't depend on them.
     """
@@ -78,26 +79,29 @@ def common_shingles(documents: DataFrame) -> np.ndarray:
         if found > COMMON:
             break
         least = n
-    top = counts.filter(F.col("n") >= least).select("shingle").toPandas().shingle if least else pd.Series([], dtype="int64")
-    return np.sort(top.to_numpy(np.int64).view(np.uint64))
+    top = counts.filter(F.col("n") >= (least or 2 ** 62)).toPandas()
+    shingles, n = top.shingle.to_numpy(np.int64).view(np.uint64), top.n.to_numpy(np.int64)
+    order = np.argsort(shingles)
+    return shingles[order], n[order]
 
 
-def _first_pivots(common: np.ndarray):
-    known = np.append(common, np.uint64(2**64 - 1))
+def _first_pivots(common: tuple[np.ndarray, np.ndarray]):
+    known, frequency = np.append(common[0], np.uint64(2**64 - 1)), np.append(common[1], 0)
 
     def regions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for docs in batches:
             ids, sizes, pivots = [], [], []
             for s in _sets(docs.text.drop_duplicates()):
                 if len(s):
-                    often = known[np.searchsorted(known, s)] == s
+                    place = np.searchsorted(known, s)
+                    n = np.where(known[place] == s, frequency[place], 0)
                     ids.append(_set_id(s))
                     sizes.append(len(s))
-                    pivots.append(np.concatenate([s[~often], s[often]])[:len(s) // 4 + 1])
+                    pivots.append(s[np.lexsort((s, n))][:len(s) // 4 + 1])
             if ids:
-                n = [len(p) for p in pivots]
-                yield pd.DataFrame({"pivot": np.concatenate(pivots).view(np.int64), "id": np.repeat(ids, n),
-                                    "size": np.repeat(sizes, n)})
+                taken = [len(p) for p in pivots]
+                yield pd.DataFrame({"pivot": np.concatenate(pivots).view(np.int64), "id": np.repeat(ids, taken),
+                                    "size": np.repeat(sizes, taken)})
     return regions
 
 
@@ -126,6 +130,8 @@ def _link_sets(members: DataFrame, fetch: Callable[[DataFrame], DataFrame]) -> D
 
     ``fetch`` gets the sets for a table of ids.
     """
+    small = members.filter(F.col("met") <= SMALL).select("pivot", "id", "size", F.col("id").alias("class"))
+    members = members.filter(F.col("met") > SMALL)
     # Texts near the middle of a group share most pivots with others, so they stand for it best.
     weight = members.groupBy("id").agg(F.sum("met").alias("weight"))
     members = members.drop("met").join(weight, "id").withColumn("class", F.col("id"))
@@ -146,7 +152,7 @@ def _link_sets(members: DataFrame, fetch: Callable[[DataFrame], DataFrame]) -> D
         joined = found.groupBy(F.col("a").alias("id")).agg(F.min("lead_class").alias("joined"))
         members = (members.join(large.select("pivot", F.col("lead").alias("id")), ["pivot", "id"], "left_anti").join(joined, "id", "left")
                    .select("pivot", "id", "size", "weight", F.coalesce("joined", "class").alias("class")))
-    members = members.select("pivot", "id", "size", "class")
+    members = small.union(members.select("pivot", "id", "size", "class"))
     other = members.select("pivot", *[F.col(c).alias(f"{c}_2") for c in ("id", "size", "class")])
     met = members.join(other, "pivot").filter((F.col("id") < F.col("id_2")) & (F.col("class") != F.col("class_2")) & _near_in_size("size", "size_2"))
     # Shingles beyond the first pivots of the one that ends earlier may all be shared.
