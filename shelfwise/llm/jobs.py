@@ -90,10 +90,8 @@ def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score every document by a model of those that aren't held out, one in seven."""
     documents = _table(spark, base_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
-    model = katz.Model(documents.filter(~held_out))
-    return katz.score(documents, model).select(
-        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
-        F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score")
+    scores = katz.score(documents, ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
