@@ -10,6 +10,11 @@ the triangle inequality neither can then be farther from the other's region
 than that many pivots, so each document is copied to the regions of its first
 n/4 + 1 pivots, and any linked pair meets in one of them.
 
+At the first pivot that two documents share, all pivots before it lie outside
+the other document.  Pairs for which these are too many already are left out
+there.  So documents that share a template, but differ too much besides, don't
+meet, however many they are: the template's shingles come last in the order.
+
 Large regions are divided first: their members are compared with the one that
 meets most others, those linked with it become its class, and regions whose
 members are all of one class are done.  A group of near copies so costs one
@@ -90,7 +95,7 @@ def _first_pivots(common: tuple[np.ndarray, np.ndarray]):
 
     def regions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for docs in batches:
-            ids, sizes, pivots = [], [], []
+            ids, sizes, pivots, places = [], [], [], []
             for s in _sets(docs.text.drop_duplicates()):
                 if len(s):
                     place = np.searchsorted(known, s)
@@ -98,10 +103,11 @@ def _first_pivots(common: tuple[np.ndarray, np.ndarray]):
                     ids.append(_set_id(s))
                     sizes.append(len(s))
                     pivots.append(s[np.lexsort((s, n))][:len(s) // 4 + 1])
+                    places.append(np.arange(len(pivots[-1])))
             if ids:
                 taken = [len(p) for p in pivots]
                 yield pd.DataFrame({"pivot": np.concatenate(pivots).view(np.int64), "id": np.repeat(ids, taken),
-                                    "size": np.repeat(sizes, taken)})
+                                    "size": np.repeat(sizes, taken), "place": np.concatenate(places)})
     return regions
 
 
@@ -121,16 +127,22 @@ def _compare(pairs: DataFrame, fetch: Callable[[DataFrame], DataFrame]) -> DataF
                        .select(pairs.columns), "links")
 
 
-def _near_in_size(x: str, y: str) -> Column:
-    return (4 * F.col(x) >= 3 * F.col(y)) & (4 * F.col(y) >= 3 * F.col(x))
+def _left(suffix: str) -> Column:
+    """How many shingles both sets can share from this pivot on."""
+    return F.least(F.col("size") - F.col("place"), F.col(f"size{suffix}") - F.col(f"place{suffix}"))
+
+
+def _enough(shared: Column, suffix: str) -> Column:
+    """Whether two sets with so many common shingles are linked: at least 3/4 of the union is 3/7 of both sizes."""
+    return 7 * shared >= 3 * (F.col("size") + F.col(f"size{suffix}"))
 
 
 def _link_sets(members: DataFrame, fetch: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Links that join exactly the sets within reach of each other; ``members`` has pivot, id, size and met.
+    """Links that join exactly the sets within reach of each other; ``members`` has pivot, id, size, place and met.
 
     ``fetch`` gets the sets for a table of ids.
     """
-    small = members.filter(F.col("met") <= SMALL).select("pivot", "id", "size", F.col("id").alias("class"))
+    small = members.filter(F.col("met") <= SMALL).select("pivot", "id", "size", "place", F.col("id").alias("class"))
     members = members.filter(F.col("met") > SMALL)
     # Texts near the middle of a group share most pivots with others, so they stand for it best.
     weight = members.groupBy("id").agg(F.sum("met").alias("weight"))
@@ -139,26 +151,27 @@ def _link_sets(members: DataFrame, fetch: Callable[[DataFrame], DataFrame]) -> D
     for _ in range(ROUNDS):
         members = materialize(members, "members")
         large = materialize(
-            members.groupBy("pivot", "class").agg(F.count(F.lit(1)).alias("n"), F.max(F.struct("weight", "id", "size", "class")).alias("lead"))
+            members.groupBy("pivot", "class").agg(F.count(F.lit(1)).alias("n"), F.max(F.struct("weight", "id", "size", "place", "class")).alias("lead"))
             .groupBy("pivot").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("same"), F.max("lead").alias("lead"))
             .filter((F.col("n") > SMALL) & (F.col("n") * F.col("n") - F.col("same") > SMALL * F.col("n")))
-            .select("pivot", F.col("lead.id").alias("lead"), F.col("lead.size").alias("lead_size"), F.col("lead.class").alias("lead_class")), "large-regions")
+            .select("pivot", F.col("lead.id").alias("lead"), F.col("lead.size").alias("size_lead"), F.col("lead.place").alias("place_lead"),
+                    F.col("lead.class").alias("lead_class")), "large-regions")
         if large.isEmpty():
             break
-        found = _compare(members.join(large, "pivot").filter((F.col("class") != F.col("lead_class")) & _near_in_size("size", "lead_size"))
+        found = _compare(members.join(large, "pivot").filter((F.col("class") != F.col("lead_class")) & _enough(_left("_lead"), "_lead"))
                          .select(F.col("id").alias("a"), F.col("lead").alias("b"), "lead_class").distinct(), fetch)
         links = links.union(found.select("a", "b"))
         # Equal classes are connected, but what is connected need not be of one class yet.
         joined = found.groupBy(F.col("a").alias("id")).agg(F.min("lead_class").alias("joined"))
         members = (members.join(large.select("pivot", F.col("lead").alias("id")), ["pivot", "id"], "left_anti").join(joined, "id", "left")
-                   .select("pivot", "id", "size", "weight", F.coalesce("joined", "class").alias("class")))
-    members = small.union(members.select("pivot", "id", "size", "class"))
-    other = members.select("pivot", *[F.col(c).alias(f"{c}_2") for c in ("id", "size", "class")])
-    met = members.join(other, "pivot").filter((F.col("id") < F.col("id_2")) & (F.col("class") != F.col("class_2")) & _near_in_size("size", "size_2"))
-    # Shingles beyond the first pivots of the one that ends earlier may all be shared.
-    spare = F.greatest(F.col("size") - F.floor(F.col("size") / 4), F.col("size_2") - F.floor(F.col("size_2") / 4)) - 1
-    rest = (met.groupBy(F.col("id").alias("a"), F.col("id_2").alias("b"), "size", "size_2").agg(F.count(F.lit(1)).alias("shared"))
-            .filter((F.col("shared") + spare) * 7 >= 3 * (F.col("size") + F.col("size_2"))).select("a", "b"))
+                   .select("pivot", "id", "size", "place", "weight", F.coalesce("joined", "class").alias("class")))
+    members = small.union(members.select("pivot", "id", "size", "place", "class"))
+    other = members.select("pivot", *[F.col(c).alias(f"{c}_2") for c in ("id", "size", "place", "class")])
+    met = members.join(other, "pivot").filter((F.col("id") < F.col("id_2")) & (F.col("class") != F.col("class_2")) & _enough(_left("_2"), "_2"))
+    # If a shared pivot is met here, so are all shared ones before it.  After the last one, all that is left may be shared.
+    rest = (met.groupBy(F.col("id").alias("a"), F.col("id_2").alias("b"), "size", "size_2")
+            .agg(F.count(F.lit(1)).alias("shared"), F.min(_left("_2")).alias("left"))
+            .filter(_enough(F.col("shared") - 1 + F.col("left"), "_2")).select("a", "b"))
     return links.union(_compare(rest, fetch))
 
 
@@ -175,7 +188,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     counted = materialize(texts.mapInPandas(_count, "doc_id long, n_shingles long, set_id long"), "shingle-counts")
     first = counted.filter("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     common = documents.sparkSession.sparkContext.broadcast(common_shingles(documents))
-    rows = texts.mapInPandas(lambda b: _first_pivots(common.value)(b), "pivot long, id long, size long")
+    rows = texts.mapInPandas(lambda b: _first_pivots(common.value)(b), "pivot long, id long, size long, place long")
     met = F.count(F.lit(1)).over(Window.partitionBy("pivot"))
     members = materialize(rows.repartition("pivot").distinct().withColumn("met", met).filter("met > 1"), "regions")
 
