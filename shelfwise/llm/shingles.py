@@ -42,6 +42,8 @@ COMMON = 500_000
 SMALL = 8
 # Rounds of that; whatever they leave is compared pair by pair.
 ROUNDS = 2
+# Bits that mark documents whose texts are needed: 8 MB, however many these are.
+MARKS = 1 << 26
 
 
 def _sets(texts: pd.Series) -> Iterator[np.ndarray]:
@@ -111,6 +113,17 @@ def _first_pivots(common: tuple[np.ndarray, np.ndarray]):
     return regions
 
 
+def _marked(texts: DataFrame, needed: DataFrame) -> DataFrame:
+    """``texts`` without nearly all that aren't ``needed``, so that only few are shuffled to find the others."""
+    mark = F.pmod(F.xxhash64("doc_id"), F.lit(MARKS))
+    part, bit = F.bitmap_bucket_number(mark), F.bitmap_bit_position(mark)
+    marks = (needed.select(part.alias("part"), bit.alias("bit")).repartition("part")
+             .groupBy("part").agg(F.bitmap_construct_agg("bit").alias("marks")))
+    byte = F.conv(F.hex(F.substring("marks", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (texts.withColumn("part", part).join(F.broadcast(marks), "part")
+            .filter(F.getbit(byte, (bit % 8).cast("int")) == 1).select(texts.columns))
+
+
 def _as_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for docs in batches:
         yield pd.DataFrame({"id": docs.id, "shingles": [s.view(np.int64) for s in _sets(docs.text)]})
@@ -188,13 +201,13 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     counted = materialize(texts.mapInPandas(_count, "doc_id long, n_shingles long, set_id long"), "shingle-counts")
     first = counted.filter("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     common = documents.sparkSession.sparkContext.broadcast(common_shingles(documents))
-    rows = texts.mapInPandas(lambda b: _first_pivots(common.value)(b), "pivot long, id long, size long, place long")
+    rows = texts.mapInPandas(lambda b: _first_pivots(common.value)(b), "pivot long, id long, size long, place int")
     met = F.count(F.lit(1)).over(Window.partitionBy("pivot"))
     members = materialize(rows.repartition("pivot").distinct().withColumn("met", met).filter("met > 1"), "regions")
 
     def fetch(ids: DataFrame) -> DataFrame:
-        needed = ids.distinct().join(first.withColumnRenamed("set_id", "id"), "id")
-        return materialize(texts.join(needed, "doc_id").select("id", "text").mapInPandas(
+        needed = materialize(ids.distinct().join(first.withColumnRenamed("set_id", "id"), "id"), "needed")
+        return materialize(_marked(texts, needed).join(needed, "doc_id").select("id", "text").mapInPandas(
             _as_sets, "id long, shingles array<long>"), "sets")
 
     classes = connected_components(_link_sets(members, fetch)).select(

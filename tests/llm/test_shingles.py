@@ -42,3 +42,12 @@ def test_groups_equal_all_pairs(spark, monkeypatch):
     left = shingles.drop_near_duplicates(df)
     assert left.columns == df.columns and {r.doc_id for r in left.collect()} == set(expected.values())
     assert shingles.near_duplicates(df.limit(0)).count() == 0
+
+
+def test_needed_texts_are_all_marked(spark):
+    texts = spark.range(-3000, 60_000).selectExpr("id as doc_id", "string(id) as text")
+    needed = texts.filter("doc_id % 97 = 0").select("doc_id")
+    found = {r.doc_id for r in shingles._marked(texts, needed).collect()}
+    wanted = {r.doc_id for r in needed.collect()}
+    assert wanted <= found and len(found) < 1.1 * len(wanted)
+    assert shingles._marked(texts, needed.limit(0)).count() == 0
