@@ -129,15 +129,19 @@ def _as_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"id": docs.id, "shingles": [s.view(np.int64) for s in _sets(docs.text)]})
 
 
+def _shared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``pairs`` with the sizes of both sets, ``n_a`` and ``n_b``, and of their intersection, ``shared``."""
+    x = sets.select(F.col("id").alias("a"), F.col("shingles").alias("x"))
+    y = sets.select(F.col("id").alias("b"), F.col("shingles").alias("y"))
+    return pairs.join(x, "a").join(y, "b").select(
+        *pairs.columns, F.size("x").alias("n_a"), F.size("y").alias("n_b"), F.size(F.array_intersect("x", "y")).alias("shared"))
+
+
 def _compare(pairs: DataFrame, fetch: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The ``pairs`` for which 100 * intersection >= 75 * union."""
     pairs = materialize(pairs, "pairs")
     sets = fetch(pairs.select(F.explode(F.array("a", "b")).alias("id")))
-    x = sets.select(F.col("id").alias("a"), F.col("shingles").alias("x"))
-    y = sets.select(F.col("id").alias("b"), F.col("shingles").alias("y"))
-    both = F.size(F.array_intersect("x", "y"))
-    return materialize(pairs.join(x, "a").join(y, "b").filter(100 * both >= 75 * (F.size("x") + F.size("y") - both))
-                       .select(pairs.columns), "links")
+    return materialize(_shared(pairs, sets).filter("100 * shared >= 75 * (n_a + n_b - shared)").select(pairs.columns), "links")
 
 
 def _left(suffix: str) -> Column:
@@ -155,6 +159,7 @@ def _link_sets(members: DataFrame, fetch: Callable[[DataFrame], DataFrame]) -> D
 
     ``fetch`` gets the sets for a table of ids.
     """
+    regions = members
     small = members.filter(F.col("met") <= SMALL).select("pivot", "id", "size", "place", F.col("id").alias("class"))
     members = members.filter(F.col("met") > SMALL)
     # Texts near the middle of a group share most pivots with others, so they stand for it best.
@@ -184,7 +189,13 @@ def _link_sets(members: DataFrame, fetch: Callable[[DataFrame], DataFrame]) -> D
     # If a shared pivot is met here, so are all shared ones before it.  After the last one, all that is left may be shared.
     rest = (met.groupBy(F.col("id").alias("a"), F.col("id_2").alias("b"), "size", "size_2")
             .agg(F.count(F.lit(1)).alias("shared"), F.min(_left("_2")).alias("left"))
-            .filter(_enough(F.col("shared") - 1 + F.col("left"), "_2")).select("a", "b"))
+            .filter(_enough(F.col("shared") - 1 + F.col("left"), "_2")).select("a", "b", "size", "size_2"))
+    rest = materialize(rest, "candidates")
+    # Their first pivots tell most of them apart.  Shingles beyond those of the set whose pivots end earlier may all be shared.
+    ids = rest.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    pivots = regions.join(ids, "id").groupBy("id").agg(F.collect_list("pivot").alias("shingles"))
+    spare = F.greatest(*[F.col(n) - F.floor(F.col(n) / 4) for n in ("size", "size_2")]) - 1
+    rest = _shared(rest, pivots).filter(_enough(F.col("shared") + spare, "_2")).select("a", "b")
     return links.union(_compare(rest, fetch))
 
 
