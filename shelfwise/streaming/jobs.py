@@ -15,8 +15,8 @@ from shelfwise.sources import tables
 from shelfwise.sources.warehouse import Warehouse
 from shelfwise.streaming import sales_stream
 
-# Files of each kind in a micro-batch.
-FILES_PER_BATCH = 4
+# A micro-batch takes the files of so many months, however many files a large month has.
+MONTHS_PER_BATCH = 4
 
 
 def land_by_month(spark: SparkSession, base_dir: str, folder: str) -> tuple[str, str]:
@@ -24,17 +24,26 @@ def land_by_month(spark: SparkSession, base_dir: str, folder: str) -> tuple[str,
     targets = []
     for name in ("store_sales_header", "store_sales_line_items"):
         raw = tables.read_table(spark, base_dir, name)
-        month = F.date_trunc("month", "load_timestamp")
-        # One row per month comes to the driver.
-        months = sorted(r[0] for r in raw.select(month).distinct().collect())
+        parted = f"{folder}/months/{name}"
+        raw.withColumn("_month", F.date_format("load_timestamp", "yyyyMM").cast("int")).write.partitionBy("_month").parquet(parted)
+        rows = spark.read.schema(f"{raw.schema.toDDL()}, _month int").parquet(parted)
         targets.append(f"{folder}/landing/{name}")
-        for start in months:
-            # A plain comparison of the column, so files outside the month are skipped.
-            in_month = (F.col("load_timestamp") >= start) & (F.col("load_timestamp") < F.lit(start) + F.expr("interval 1 month"))
-            raw.filter(in_month).write.mode("append").parquet(targets[-1])
+        # One row per month comes to the driver.
+        for (month,) in sorted(rows.select("_month").distinct().collect()):
+            rows.filter(F.col("_month") == month).drop("_month").write.mode("append").parquet(targets[-1])
     return targets[0], targets[1]
 
 
+def files_per_batch(spark: SparkSession, folder: str) -> list[int]:
+    """How many landed header and line files a micro-batch takes: batches follow the months, not the rows."""
+    limits = []
+    for name in ("store_sales_header", "store_sales_line_items"):
+        months = spark.read.parquet(f"{folder}/months/{name}").select("_month").distinct().count()
+        landed = len(spark.read.parquet(f"{folder}/landing/{name}").inputFiles())
+        limits.append(-(-landed * MONTHS_PER_BATCH // max(months, MONTHS_PER_BATCH)) or 1)
+    return limits
+
+
 def settings(spark: SparkSession, base_dir: str, lift: bool = False, loyalty: bool = False) -> sales_stream.StreamSettings:
     masters = tables.read_masters(spark, base_dir, check_keys=True)
     return sales_stream.StreamSettings(masters.stores, masters.products, masters.customers, DEFAULT_RUN_TS,
@@ -46,8 +55,9 @@ def run_stream(spark: SparkSession, base_dir: str, lift: bool = False, loyalty:
     folder = new_run_folder(spark, "stream")
     header_dir, line_dir = land_by_month(spark, base_dir, folder)
     wh = Warehouse(spark, f"{folder}/warehouse")
+    header_files, line_files = files_per_batch(spark, folder)
     sales_stream.start_sales_stream(spark, header_dir, line_dir, wh, f"{folder}/checkpoint", settings(spark, base_dir, lift, loyalty),
-                                    max_files_per_trigger=FILES_PER_BATCH).awaitTermination()
+                                    max_files_per_trigger=header_files, max_line_files=line_files).awaitTermination()
     return sales_stream.SalesTables(wh)
 
 

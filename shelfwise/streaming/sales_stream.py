@@ -53,12 +53,15 @@ def _to_rows(df: DataFrame, kind: str) -> DataFrame:
 
 
 def sales_stream(spark: SparkSession, header_dir: str, line_dir: str,
-                 max_files_per_trigger: int = 1) -> DataFrame:
-    """One streaming frame of raw header and line rows, tagged by ``_kind``; the oldest files come first."""
-    def files(schema, folder):
-        return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(folder))
-    return _to_rows(files(RAW_HEADER_SCHEMA, header_dir), HEADER_KIND).unionByName(
-        _to_rows(files(RAW_LINE_SCHEMA, line_dir), LINE_KIND))
+                 max_files_per_trigger: int = 1, max_line_files: int | None = None) -> DataFrame:
+    """One streaming frame of raw header and line rows, tagged by ``_kind``; the oldest files come first.
+
+    A trigger takes so many files of each kind, or ``max_line_files`` with lines.
+    """
+    def files(schema, folder, limit):
+        return (spark.readStream.schema(schema).option("maxFilesPerTrigger", limit).parquet(folder))
+    return _to_rows(files(RAW_HEADER_SCHEMA, header_dir, max_files_per_trigger), HEADER_KIND).unionByName(
+        _to_rows(files(RAW_LINE_SCHEMA, line_dir, max_line_files or max_files_per_trigger), LINE_KIND))
 
 
 @dataclass
@@ -192,9 +195,9 @@ class SalesBatchWriter:
 def start_sales_stream(spark: SparkSession, header_dir: str, line_dir: str, wh: Warehouse,
                        checkpoint_location: str, settings: StreamSettings,
                        available_now: bool = True, max_files_per_trigger: int = 1,
-                       processing_time: str | None = None) -> StreamingQuery:
+                       processing_time: str | None = None, max_line_files: int | None = None) -> StreamingQuery:
     """Start the sales stream; with ``available_now`` it processes what has landed and stops."""
-    writer = (sales_stream(spark, header_dir, line_dir, max_files_per_trigger).writeStream
+    writer = (sales_stream(spark, header_dir, line_dir, max_files_per_trigger, max_line_files).writeStream
               .foreachBatch(SalesBatchWriter(wh, settings))
               .option("checkpointLocation", checkpoint_location))
     if available_now:

@@ -38,3 +38,17 @@ def test_stopped_stream_equals_batch_load(spark, data):
     found.publish(settings.run_ts)
     assert_same(wh.read("staging", "staged_sales_lines"), quality_sql.STAGED_SALES_LINES_SQL, base, label="lines")
     assert_same(wh.read("held", "held_sales_lines"), quality_sql.HELD_SALES_LINES_SQL, base, label="held")
+
+
+def test_micro_batches_follow_months(spark):
+    """However many files a delivery has, its stream takes as many micro-batches."""
+    base, folder = data_dir("sf0.001"), new_run_folder(spark, "delivery")
+    for name in ("store_sales_header", "store_sales_line_items"):
+        spark.read.parquet(f"{base}/{name}.parquet").repartition(5).write.parquet(f"{folder}/{name}.parquet")
+    batches = []
+    for source in (base, folder):
+        run = new_run_folder(spark, "stream")
+        landed = stream_jobs.land_by_month(spark, source, run)
+        limits = stream_jobs.files_per_batch(spark, run)
+        batches.append([-(-len(spark.read.parquet(f).inputFiles()) // n) for f, n in zip(landed, limits)])
+    assert batches[0] == batches[1]
