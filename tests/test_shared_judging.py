@@ -28,9 +28,9 @@ def test_rows_are_shuffled_by_transaction_only(spark):
 
 
 @pytest.mark.parametrize("job", ["overall_quality", "validation_summary"])
-def test_counts_read_what_was_judged(spark, job):
+def test_counts_read_the_written_verdicts_of_headers(spark, job):
     files = getattr(jobs, job)(spark, data_dir("sf0.001")).inputFiles()
-    assert files and all("materialized-tagged-" in f for f in files)
+    assert any("header-verdicts" in f for f in files) and not any("store_sales_header" in f for f in files)
 
 
 @pytest.mark.parametrize("job", ["promotion_recommendation", "export_results_json"])
