@@ -7,7 +7,8 @@ one document only cannot repeat and are dropped after one shuffle of hashes.
 Where all passages of an anchor are equal, all but those of the first document
 are repeats.  The others are compared string by string.  Anchors with more
 passages than a task should hold have the hashes of their strings compared as
-distributed rows.  All others are merged:
+distributed rows.  Of all others, passages stay that share a longer anchor with
+another document, as any repeat does, and these are merged:
 
 The passages of a task are split into two shards, each with its own transform.
 The transforms are merged by refining how their rows interleave: each step
@@ -31,6 +32,8 @@ from shelfwise.session import materialize
 
 LENGTH = 50
 ANCHOR = 16
+LONG_ANCHOR = 34
+DOCUMENTS_AT_ONCE = 500  # whose passages are cut out together
 MERGED_AT_ONCE = 500_000  # bytes of passages; anchors with more are not merged
 
 _values = np.random.default_rng(21).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -118,7 +121,7 @@ def merge(first: np.ndarray, second: np.ndarray, depth: int) -> tuple[np.ndarray
 
 def covered(texts: list[bytes], doc_ids: np.ndarray) -> np.ndarray:
     """For each byte of the texts, joined with a zero after each, whether a string that begins there is in a smaller document."""
-    starts = np.concatenate([[0], np.cumsum([len(t) + 1 for t in texts])])
+    starts = np.cumsum([0, *(len(t) + 1 for t in texts)])
     half = int(np.searchsorted(starts, starts[-1] // 2))
     (first, order), (second, other) = (transform(part) if part else (np.zeros(0, np.uint16), np.zeros(0, np.int64))
                                        for part in (texts[:half], texts[half:]))
@@ -134,6 +137,22 @@ def covered(texts: list[bytes], doc_ids: np.ndarray) -> np.ndarray:
     return found
 
 
+def may_repeat(texts: list[bytes], doc_ids: np.ndarray) -> np.ndarray:
+    """Whether each text, of LENGTH bytes or more, has a string whose longer anchor is in another document too."""
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    strings = np.array([len(t) - LENGTH + 1 for t in texts])
+    text = np.repeat(np.arange(len(texts)), strings)
+    # Each text has LENGTH - 1 places where no string of its own begins.
+    anchor = _smallest_in_windows(_hashes(data, LONG_ANCHOR), LENGTH - LONG_ANCHOR + 1)[np.arange(len(text)) + text * (LENGTH - 1)]
+    first = np.flatnonzero((np.diff(anchor, prepend=~anchor[:1]) != 0) | (np.diff(text, prepend=-1) != 0))
+    first = first[np.argsort(anchor[first])]
+    doc, starts = np.asarray(doc_ids)[text[first]], np.flatnonzero(np.diff(anchor[first], prepend=~anchor[first[:1]]))
+    shared = np.minimum.reduceat(doc, starts) < np.maximum.reduceat(doc, starts)
+    found = np.zeros(len(texts), bool)
+    found[text[first[np.repeat(shared, np.diff(starts, append=len(first)))]]] = True
+    return found
+
+
 def runs(marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of the runs of true values."""
     edge = np.flatnonzero(np.diff(marked, prepend=False, append=False))
@@ -142,9 +161,10 @@ def runs(marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _merge_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     def spans(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows[may_repeat(list(rows.passage), rows.doc_id.to_numpy())]
         # Passages of different anchors can't share a string, so they are merged together.
         first, last = runs(covered(list(rows.passage), rows.doc_id.to_numpy()))
-        starts = np.concatenate([[0], np.cumsum(rows.passage.str.len() + 1)])
+        starts = np.cumsum([0, *(len(p) + 1 for p in rows.passage)])
         of = np.searchsorted(starts, first, side="right") - 1
         at = rows["at"].to_numpy()[of] + first - starts[of]
         return pd.DataFrame({"doc_id": rows.doc_id.to_numpy()[of], "start": at, "end": at + last - first + LENGTH - 1})
@@ -163,20 +183,22 @@ def _merge_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _slice(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for docs in batches:
-        for text, doc_id, parts in zip(docs.text, docs.doc_id, docs.parts):
-            data = text.encode()
-            yield pd.DataFrame([(p["anchor"], doc_id, p["at"], data[p["at"]:p["at"] + p["size"]]) for p in parts],
-                               columns=["anchor", "doc_id", "at", "passage"])
+        for i in range(0, len(docs), DOCUMENTS_AT_ONCE):
+            some = docs[i:i + DOCUMENTS_AT_ONCE]
+            yield pd.DataFrame({
+                "anchor": np.concatenate(list(some.anchor)), "doc_id": np.repeat(some.doc_id.to_numpy(), some.anchor.map(len)),
+                "at": np.concatenate(list(some["at"])),
+                "passage": [data[a:a + n] for data, at, size in zip(map(str.encode, some.text), some["at"], some["size"])
+                            for a, n in zip(at.tolist(), size.tolist())]})
 
 
 def _strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Hash and place of each string of LENGTH bytes in the passages."""
     for docs in batches:
-        for text, doc_id, parts in zip(docs.text, docs.doc_id, docs.parts):
-            data = np.frombuffer(text.encode(), np.uint8)
-            for p in parts:
-                string = _hashes(data[p["at"]:p["at"] + p["size"]], LENGTH).view(np.int64)
-                yield pd.DataFrame({"string": string, "doc_id": doc_id, "start": p["at"] + np.arange(len(string))})
+        for text, doc_id, starts, sizes in zip(docs.text, docs.doc_id, docs["at"], docs["size"]):
+            strings = _hashes(np.frombuffer(text.encode(), np.uint8), LENGTH).view(np.int64)
+            at = np.concatenate([np.arange(a, a + n - LENGTH + 1) for a, n in zip(starts, sizes)])
+            yield pd.DataFrame({"string": strings[at], "doc_id": doc_id, "start": at})
 
 
 def large_anchors(found: DataFrame) -> DataFrame:
@@ -205,7 +227,8 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     copies = found.filter("doc_id > first").select("doc_id", F.col("at").alias("start"), (F.col("at") + F.col("size")).alias("end"))
     # The first document with a passage may still share strings with other passages of the anchor.
     compared = found.filter("doc_id = first")
-    by_document = lambda rows: rows.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "at", "size")).alias("parts"))
+    by_document = lambda rows: (rows.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "at", "size")).alias("parts"))
+                                .select("doc_id", "parts.anchor", "parts.at", "parts.size"))
     large = materialize(large_anchors(compared), "large-anchors")
     if not large.isEmpty():
         copies = copies.union(_spans_by_hash(texts, by_document(compared.join(large, "anchor", "left_semi"))))
@@ -218,12 +241,12 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
 def _remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for docs in batches:
         out = []
-        for text, spans in zip(docs.text, docs.spans):
+        for text, starts, ends in zip(docs.text, docs.starts, docs.ends):
             data = np.frombuffer((text or "").encode(), np.uint8)
             steps = np.zeros(len(data) + 1, np.int64)
-            if spans is not None:
-                np.add.at(steps, [s["start"] for s in spans], 1)
-                np.add.at(steps, [s["end"] for s in spans], -1)
+            if starts is not None:
+                np.add.at(steps, starts, 1)
+                np.add.at(steps, ends, -1)
             gone = np.cumsum(steps[:-1]) > 0
             out.append((len(data), int(gone.sum()), len(runs(gone)[0]), data[~gone].tobytes()))
         yield pd.DataFrame(out, columns=["n_bytes", "n_removed", "n_spans", "kept"]).assign(doc_id=docs.doc_id.to_numpy())
@@ -241,6 +264,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     reach = F.max("end").over(by_doc.rowsBetween(Window.unboundedPreceding, -1))
     # Spans inside others go before they are gathered; what is left is bounded by the text's length.
     spans = (repeated_spans(documents).withColumn("reach", reach).filter("reach is null or end > reach")
-             .groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
+             .groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+             .select("doc_id", F.col("spans.start").alias("starts"), F.col("spans.end").alias("ends")))
     return (documents.select("doc_id", "text").join(spans, "doc_id", "left")
             .mapInPandas(_remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))

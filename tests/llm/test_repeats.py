@@ -49,3 +49,13 @@ def test_large_anchors_are_not_merged_in_one_task(spark, monkeypatch):
     got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in repeats.remove_repeats(df).collect()}
     assert got == dict(searched([(i, t.encode()) for i, t in docs]))
     assert large[0].count() > 0
+
+
+def test_passages_that_only_share_a_short_anchor_are_not_merged():
+    rng = random.Random(10)
+    text = lambda n: "".join(rng.choices("abcdefgh ", k=n)).encode()
+    short, line = text(30), text(50)
+    texts = [text(40) + short + text(40), text(40) + short + text(40), text(9) + line, line + text(20), line, text(60) * 2]
+    assert repeats.may_repeat(texts, [1, 2, 3, 4, 4, 5]).tolist() == [False, False, True, True, True, False]
+    assert repeats.may_repeat(texts[3:], [4, 4, 5]).tolist() == [False, False, False]
+    assert repeats.covered([], []).tolist() == []
