@@ -27,6 +27,13 @@ def sales_by_promotion_product(staged_lines: DataFrame) -> DataFrame:
                  F.sum("line_item_amount").cast(SUM_MONEY).alias("total_revenue")))
 
 
+def summed_lines(staged_lines: DataFrame) -> DataFrame:
+    """One line per promotion and product, with the columns of staged lines; written, so that lines are read once."""
+    return materialize(sales_by_promotion_product(staged_lines).select(
+        "promotion_id", "product_id", F.col("total_quantity").alias("quantity"),
+        F.col("total_revenue").alias("line_item_amount")), "promotion-product-sales")
+
+
 def baseline_sales(staged_lines: DataFrame, products: DataFrame) -> DataFrame:
     """Non-promoted units, revenue and distinct products per product category."""
     per_product = (sales_by_promotion_product(staged_lines.filter(F.col("promotion_id").isNull()))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.parsing import floor_div
 from shelfwise.operators.quality import HEADER_RULES, LINE_RULES
+from shelfwise.session import materialize
 
 HEADER_RECORDS = "Header Records"
 LINE_RECORDS = "Line Item Records"
@@ -65,6 +66,7 @@ def rejection_examples(quarantined_headers: DataFrame, quarantined_lines: DataFr
                  F.lit("line").alias("record_type"), "rejection_reason",
                  F.col("line_item_id").cast("string").alias("_key_text"),
                  F.col("line_item_id").alias("_key_num"))))
+    keyed = materialize(keyed, "rejected-keys")
     counts = keyed.groupBy("record_type", "rejection_reason").agg(F.count(F.lit(1)).alias("count"))
     keys = keyed.filter(F.col("_key_text").isNotNull()).distinct()
     order = Window.partitionBy("record_type", "rejection_reason").orderBy("_key_num", "_key_text")
@@ -102,6 +104,14 @@ def sample_records(quarantined_headers: DataFrame, quarantined_lines: DataFrame,
     return rh.unionByName(rl).unionByName(vh)
 
 
+def routed_counts(counts: DataFrame) -> DataFrame:
+    """(layer, table_name, rows) of staging, quarantine and held, from the ingestion count table; headers are never held."""
+    kind = F.when(F.col("record_type") == HEADER_RECORDS, "headers").otherwise("lines")
+    layers = F.array(*[F.struct(F.lit(layer).alias("layer"), F.concat(F.lit(f"{state}_sales_"), kind).alias("table_name"), F.col(state).alias("rows"))
+                       for layer, state in (("staging", "staged"), ("quarantine", "quarantined"), ("held", "held"))])
+    return counts.select(F.inline(layers)).filter("table_name != 'held_sales_headers'")
+
+
 def row_counts(tables: list[tuple[str, str, DataFrame]]) -> DataFrame:
     """(layer, table_name, rows) for each given table, evaluated as one job."""
     parts = [df.agg(F.count(F.lit(1)).alias("rows"))

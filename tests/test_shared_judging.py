@@ -39,3 +39,21 @@ def test_headers_are_judged_once(spark, job, monkeypatch):
     monkeypatch.setattr(quality, "tag_headers", lambda facts: calls.append(1) or tag(facts))
     getattr(jobs, job)(spark, data_dir("sf0.001"))
     assert len(calls) == 1
+
+
+@pytest.mark.parametrize("job", ["top_products", "promotion_lift", "baseline_sales", "sample_records", "inventory_summary", "layer_row_counts"])
+def test_judged_lines_are_not_written_whole(spark, job, monkeypatch):
+    written, write = [], ingest_plan.materialize
+    monkeypatch.setattr(ingest_plan, "materialize", lambda df, label: written.append(df.columns) or write(df, label))
+    getattr(jobs, job)(spark, data_dir("sf0.001"))
+    assert not [columns for columns in written if "line_item_id" in columns]
+
+
+def test_staged_sales_equal_those_of_all_outputs(spark):
+    inputs = jobs._inputs(spark, data_dir("odd"))
+    whole, headers, lines = ingest_plan.ingest(inputs), ["store_id", "total_amount"], ["product_id", "line_item_amount"]
+    for written in (None, lines):
+        some = ingest_plan.staged_sales(inputs, headers, written)
+        for got, expected, columns in ((some.staged_headers, whole.staged_headers, headers), (some.staged_lines, whole.staged_lines, lines)):
+            rows = lambda df: sorted(map(str, df.select("transaction_id", *columns).collect()))
+            assert rows(got) == rows(expected) != []
