@@ -41,6 +41,13 @@ def test_headers_are_judged_once(spark, job, monkeypatch):
     assert len(calls) == 1
 
 
+def test_tasks_that_count_keys_follow_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(quality, "KEYS_PER_TASK", 50)
+    found = quality.repeated_keys(spark.range(100).union(spark.range(99)).union(spark.sql("select null union all select null")), "id")
+    assert len(found.inputFiles()) > 2
+    assert sorted(map(tuple, found.collect())) == [(i, 2) for i in range(99)]
+
+
 @pytest.mark.parametrize("job", ["top_products", "promotion_lift", "baseline_sales", "sample_records", "inventory_summary", "layer_row_counts"])
 def test_judged_lines_are_not_written_whole(spark, job, monkeypatch):
     written, write = [], ingest_plan.materialize
