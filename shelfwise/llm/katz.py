@@ -46,7 +46,7 @@ PARTS = "doc_id long, n_tokens long, n_known long, base_score double, score doub
 def _tokens(docs: pd.DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Hashes of all tokens, and the row that each is from, for some texts at a time."""
     at = 0
-    for some in chunks([t.encode() if t else b"" for t in docs.text]):
+    for some in chunks(t.encode() if t else b"" for t in docs.text):
         found, starts = hash_words(some)
         yield np.insert(found, starts[1:], END), np.repeat(np.arange(at, at + len(some)), np.diff(starts) + 1)
         at += len(some)

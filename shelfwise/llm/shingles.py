@@ -47,7 +47,7 @@ MARKS = 1 << 26
 
 
 def _sets(texts: pd.Series) -> Iterator[np.ndarray]:
-    return shingle_sets([t.encode() if t else b"" for t in texts], SIZE)
+    return shingle_sets((t.encode() if t else b"" for t in texts), SIZE)
 
 
 def _set_id(shingles: np.ndarray) -> int | None:

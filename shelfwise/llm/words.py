@@ -7,7 +7,7 @@ the joined texts, so no word is ever cut out.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
@@ -18,7 +18,7 @@ _rng = np.random.default_rng(20)
 BYTE_VALUE = _rng.integers(1, 1 << 63, 256, dtype=np.uint64)[LOWER]
 PLACE = [np.uint64(x | 1) for x in _rng.integers(1, 1 << 63, 64).tolist()]
 BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse
-CHUNK = 1_000_000  # bytes hashed at once; a longer text is hashed alone
+CHUNK = 250_000  # bytes hashed at once, which takes some 20 times as much memory; a longer text is hashed alone
 
 _powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
@@ -40,7 +40,7 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0][:n], _powers[1][:n]
 
 
-def chunks(texts: list[bytes]) -> Iterator[list[bytes]]:
+def chunks(texts: Iterable[bytes]) -> Iterator[list[bytes]]:
     """The texts in order, in lists of about CHUNK bytes."""
     some, size = [], 0
     for text in texts:
@@ -65,7 +65,7 @@ def hash_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return found, np.searchsorted(starts, text_starts)
 
 
-def shingle_sets(texts: list[bytes], size: int = 5) -> Iterator[np.ndarray]:
+def shingle_sets(texts: Iterable[bytes], size: int = 5) -> Iterator[np.ndarray]:
     """For each text the sorted distinct hashes of its shingles of ``size`` words.
 
     A text with fewer words has one shingle, all of them; without words it has none.
