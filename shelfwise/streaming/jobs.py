@@ -19,18 +19,27 @@ from shelfwise.streaming import sales_stream
 MONTHS_PER_BATCH = 4
 
 
-def land_by_month(spark: SparkSession, base_dir: str, folder: str) -> tuple[str, str]:
-    """Write raw headers and lines month by month of their arrival; each month's files are newer than the last's."""
+def _months(rows: DataFrame) -> list[str]:
+    """First days of the months in which ``rows`` arrived; one value per month comes to the driver."""
+    first = F.date_format(F.date_trunc("month", "load_timestamp"), "yyyy-MM-dd")
+    return sorted(m for (m,) in rows.select(first).distinct().collect() if m is not None)
+
+
+def land_by_month(spark: SparkSession, base_dir: str, folder: str, months: int = 1) -> tuple[str, str]:
+    """Write raw headers and lines by the month of their arrival, so many months at once; later months' files are newer.
+
+    Rows without a time of arrival come first.
+    """
     targets = []
+    arrived = F.col("load_timestamp")
     for name in ("store_sales_header", "store_sales_line_items"):
         raw = tables.read_table(spark, base_dir, name)
-        parted = f"{folder}/months/{name}"
-        raw.withColumn("_month", F.date_format("load_timestamp", "yyyyMM").cast("int")).write.partitionBy("_month").parquet(parted)
-        rows = spark.read.schema(f"{raw.schema.toDDL()}, _month int").parquet(parted)
         targets.append(f"{folder}/landing/{name}")
-        # One row per month comes to the driver.
-        for (month,) in sorted(rows.select("_month").distinct().collect()):
-            rows.filter(F.col("_month") == month).drop("_month").write.mode("append").parquet(targets[-1])
+        starts = _months(raw)[months::months]
+        for start, end in zip([None, *starts], [*starts, None]):
+            rows = raw if start is None else raw.filter(arrived >= F.lit(start).cast("timestamp"))
+            rows = rows if end is None else rows.filter(arrived.isNull() | (arrived < F.lit(end).cast("timestamp")))
+            rows.write.mode("append").parquet(targets[-1])
     return targets[0], targets[1]
 
 
@@ -38,9 +47,9 @@ def files_per_batch(spark: SparkSession, folder: str) -> list[int]:
     """How many landed header and line files a micro-batch takes: batches follow the months, not the rows."""
     limits = []
     for name in ("store_sales_header", "store_sales_line_items"):
-        months = spark.read.parquet(f"{folder}/months/{name}").select("_month").distinct().count()
-        landed = len(spark.read.parquet(f"{folder}/landing/{name}").inputFiles())
-        limits.append(-(-landed * MONTHS_PER_BATCH // max(months, MONTHS_PER_BATCH)) or 1)
+        landed = spark.read.parquet(f"{folder}/landing/{name}")
+        batches = -(-len(_months(landed)) // MONTHS_PER_BATCH) or 1
+        limits.append(-(-len(landed.inputFiles()) // batches) or 1)
     return limits
 
 
@@ -53,7 +62,7 @@ def settings(spark: SparkSession, base_dir: str, lift: bool = False, loyalty: bo
 def run_stream(spark: SparkSession, base_dir: str, lift: bool = False, loyalty: bool = False) -> sales_stream.SalesTables:
     """Stream all delivered sales into a new warehouse."""
     folder = new_run_folder(spark, "stream")
-    header_dir, line_dir = land_by_month(spark, base_dir, folder)
+    header_dir, line_dir = land_by_month(spark, base_dir, folder, MONTHS_PER_BATCH)
     wh = Warehouse(spark, f"{folder}/warehouse")
     header_files, line_files = files_per_batch(spark, folder)
     sales_stream.start_sales_stream(spark, header_dir, line_dir, wh, f"{folder}/checkpoint", settings(spark, base_dir, lift, loyalty),

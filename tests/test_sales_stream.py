@@ -1,9 +1,11 @@
 """The stream's tables equal the batch load's, after restarts, replays and late corrections."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwise.operators import loyalty_sql, promotions_sql, quality_sql
 from shelfwise.session import new_run_folder
+from shelfwise.sources import tables
 from shelfwise.sources.warehouse import Warehouse
 from shelfwise.streaming import jobs as stream_jobs
 from shelfwise.streaming import sales_stream as ss
@@ -52,3 +54,21 @@ def test_micro_batches_follow_months(spark):
         limits = stream_jobs.files_per_batch(spark, run)
         batches.append([-(-len(spark.read.parquet(f).inputFiles()) // n) for f, n in zip(landed, limits)])
     assert batches[0] == batches[1]
+
+
+def test_months_land_together_and_in_order(spark):
+    """Several months are written at once by all tasks, later ones to newer files, and no row is lost."""
+    base, folder = data_dir("sf0.001"), new_run_folder(spark, "delivery")
+    for name in ("store_sales_header", "store_sales_line_items"):
+        rows = spark.read.parquet(f"{base}/{name}.parquet")
+        untimed = rows.limit(3).withColumn("load_timestamp", F.lit(None).cast(rows.schema["load_timestamp"].dataType))
+        rows.union(untimed).repartition(5).write.parquet(f"{folder}/{name}.parquet")
+    for name, landed in zip(("store_sales_header", "store_sales_line_items"),
+                            stream_jobs.land_by_month(spark, folder, new_run_folder(spark, "stream"), months=4)):
+        raw, rows = tables.read_table(spark, folder, name), spark.read.parquet(landed)
+        assert rows.count() == raw.count() and rows.exceptAll(raw).isEmpty()
+        month = F.date_format("load_timestamp", "yyyy-MM-01")
+        files = rows.groupBy("_metadata.file_path", "_metadata.file_modification_time").agg(F.max(month).alias("month")).collect()
+        months = stream_jobs._months(raw)
+        order = [months.index(f.month) // 4 for f in sorted(files, key=lambda f: f.file_modification_time)]
+        assert order == sorted(order) and len(order) > order[-1] + 1 > 1
