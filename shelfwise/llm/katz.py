@@ -13,9 +13,9 @@ to score, and each token is shuffled once, as numbers in compressed blocks.  A
 middle word with more tokens than a bucket should hold is split by the word
 after it; the sums over its contexts are then added up across buckets.
 
-Words rarer than one in four million tokens share their joint probability
-equally where they stand alone.  So the table of single words that tasks hold
-has a bounded size, while pairs and triples of rare words count like all others.
+All tasks hold the counts of common words only, so that table has a bounded
+size.  The counts of the others are joined to the buckets that need them: a
+bucket has those of every rare word that is last in one of its triples.
 """
 
 from __future__ import annotations
@@ -81,15 +81,21 @@ class Vocabulary(NamedTuple):
     words: np.ndarray  # sorted hashes
     numbers: np.ndarray  # of these words
     n: np.ndarray  # training tokens by number
-    alone: np.ndarray  # probability by number; the last entry is that of any other word
     parts: np.ndarray  # buckets by number for words that are split, else 0; the last entry is 0
     buckets: int  # for words that are not split
+    tokens: int  # of all texts
     unit: float  # what one count adds to a probability
 
     def number(self, words: np.ndarray) -> np.ndarray:
         at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
         return np.where(self.words[at] == words, self.numbers[at], -1 - (words >> np.uint64(1)).view(np.int64))
 
+    def alone(self, last: np.ndarray, numbers: np.ndarray, n: np.ndarray) -> np.ndarray:
+        """Probabilities of single words; ``n`` has the training tokens of those that aren't common, by sorted short ``numbers``."""
+        numbers, n = np.append(numbers, 0), np.append(n, 0)
+        at = np.searchsorted(numbers, np.minimum(last, 0))
+        return (np.where(last < 0, np.where(numbers[at] == last, n[at], 0), np.append(self.n, 0)[np.maximum(last, -1)]) + 1) * self.unit
+
     def bucket(self, middle: np.ndarray, last: np.ndarray) -> np.ndarray:
         """Buckets of split words are negative."""
         parts = self.parts[np.maximum(middle, -1)].astype(np.uint64)
@@ -99,31 +105,56 @@ class Vocabulary(NamedTuple):
 
 
 def _vocabulary(words: DataFrame, common: int, bucket: int) -> tuple[Vocabulary, int]:
-    """The vocabulary and the number of training tokens."""
+    """The vocabulary and the number of training tokens.
+
+    Buckets of several words are filled by half, as a frequent one may nearly fill the other half.
+    """
     tokens, distinct, every = (x or 0 for x in words.agg(F.sum("n"), F.count_if(F.col("n") > 0), F.sum("every")).first())
     top = words.filter(F.col("every") * common >= every).toPandas().sort_values(["every", "word"], ascending=False)
     hashes, n, frequency = top.word.to_numpy(np.int64).view(np.uint64), top.n.to_numpy(np.int64), top.every.to_numpy(np.int64)
     unit = 1 / (tokens + distinct + 1)
-    others = distinct - int((n > 0).sum()) + 1
-    other = (tokens - int(n.sum()) + others) / others * unit
     order = np.argsort(hashes)
     parts = np.append(np.where(frequency > bucket, frequency // bucket + 1, 0), 0)
-    return Vocabulary(hashes[order], order, n, np.append(np.where(n > 0, (n + 1) * unit, other), other), parts,
-                      every // bucket + 1, unit), tokens
+    return Vocabulary(hashes[order], order, n, parts, 2 * every // bucket + 1, every, unit), tokens
+
+
+def _pack(columns: np.ndarray, *near: int) -> bytes:
+    """Compress columns, sorted by the last of those named; these hold what is added from row to row.
+
+    Equal places of a column's numbers lie together.
+    """
+    order = np.argsort(columns[near[-1]], kind="stable")
+    packer, parts = zstandard.ZstdCompressor(3).compressobj(size=columns.nbytes), []
+    for i, column in enumerate(columns):
+        column = np.diff(column[order], prepend=0) if i in near else column[order]
+        parts.append(packer.compress(column.view(np.uint8).reshape(-1, 8).T.tobytes()))
+    return b"".join([*parts, packer.flush()])
+
 
+def _unpack(block: bytes, size: int, *near: int) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(block), np.uint8)
+    columns = np.empty((size, len(planes) // (8 * size)), np.int64)
+    for column, places in zip(columns, planes.reshape(size, 8, columns.shape[1])):
+        column.view(np.uint8).reshape(-1, 8)[:] = places.T
+    for i in near:
+        np.cumsum(columns[i], out=columns[i])
+    return columns
 
-def _pack(tokens: np.ndarray) -> bytes:
-    """Compress tokens, sorted by their middle word; equal places of the numbers' bytes lie together."""
-    tokens = tokens[:, np.argsort(tokens[3], kind="stable")]
-    tokens[[0, 3]] = np.diff(tokens[[0, 3]], prepend=0)
-    return zstandard.compress(np.ascontiguousarray(tokens.reshape(-1).view(np.uint8).reshape(-1, 8).T).tobytes(), 3)
+
+def _pack_tokens(tokens: np.ndarray) -> bytes:
+    return _pack(tokens, 0, 3)
 
 
 def _read(block: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(block), np.uint8).reshape(8, -1)
-    tokens = np.array(planes.T, order="C").view(np.int64).reshape(5, -1)
-    tokens[[0, 3]] = np.cumsum(tokens[[0, 3]], axis=1)
-    return tokens
+    return _unpack(block, 5, 0, 3)
+
+
+def _pack_counts(counts: np.ndarray) -> bytes:
+    return _pack(counts, 0)
+
+
+def _read_counts(block: bytes) -> np.ndarray:
+    return _unpack(block, 2, 0)
 
 
 def _short(numbers: np.ndarray) -> np.ndarray:
@@ -131,64 +162,115 @@ def _short(numbers: np.ndarray) -> np.ndarray:
     return numbers >> np.where(numbers < 0, 15, 0)
 
 
+def _by_bucket(bucket: np.ndarray, columns: np.ndarray, pack: Callable[[np.ndarray], bytes], name: str) -> pd.DataFrame:
+    order = np.argsort(bucket, kind="stable")
+    columns, (buckets, starts) = columns[:, order], np.unique(bucket[order], return_index=True)
+    return pd.DataFrame({"bucket": buckets, "block": None, "counts": None}).assign(
+        **{name: [pack(some) for some in np.split(columns, starts[1:], axis=1)]})
+
+
+def _triples(known: Vocabulary, docs: pd.DataFrame) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each token its row, the numbers of the two words before it and its own, and its hash."""
+    end = known.number(np.array([END]))
+    for words, row in _tokens(docs):
+        last = known.number(words)
+        middle = np.concatenate([end, last[:-1]])
+        yield row, np.where(np.diff(row, prepend=-1) > 0, end, np.concatenate([end, middle[:-1]])), middle, last, words
+
+
 def _deal(vocabulary: Callable[[], Vocabulary]):
     """Blocks of tokens by bucket: doc_id, whether to learn from it, and the three words."""
     def flush(waiting: list[np.ndarray]) -> pd.DataFrame:
         tokens = np.concatenate(waiting, axis=1)
-        bucket = vocabulary().bucket(tokens[3], tokens[4])
-        order = np.argsort(bucket, kind="stable")
-        tokens, (buckets, starts) = tokens[:, order], np.unique(bucket[order], return_index=True)
-        return pd.DataFrame({"bucket": buckets, "block": [_pack(block) for block in np.split(tokens, starts[1:], axis=1)]})
+        waiting.clear()
+        return _by_bucket(vocabulary().bucket(tokens[3], tokens[4]), tokens, _pack_tokens, "block")
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         waiting, size = [], 0
         for docs in batches:
             ids, training = docs.doc_id.to_numpy(np.int64), docs.training.to_numpy(np.int64)
-            for words, row in _tokens(docs):
-                last = vocabulary().number(words)
-                end = vocabulary().number(np.array([END]))
-                middle = np.concatenate([end, last[:-1]])
-                first = np.where(np.diff(row, prepend=-1) > 0, end, np.concatenate([end, middle[:-1]]))
+            for row, first, middle, last, _ in _triples(vocabulary(), docs):
                 waiting.append(np.stack([ids[row], training[row], _short(first), middle, _short(last)]))
                 size += len(row)
                 if size >= BLOCK:
                     yield flush(waiting)
-                    waiting, size = [], 0
+                    size = 0
         if waiting:
             yield flush(waiting)
     return deal
 
 
+def _needed_counts(vocabulary: Callable[[], Vocabulary]):
+    """Which buckets need the counts of which words that aren't common."""
+    def needed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for docs in batches:
+            for _, _, middle, last, words in _triples(vocabulary(), docs):
+                rare = last < 0
+                yield pd.DataFrame({"word": words[rare].view(np.int64), "bucket": vocabulary().bucket(middle[rare], _short(last[rare]))})
+    return needed
+
+
+def _deal_counts(vocabulary: Callable[[], Vocabulary]):
+    """Blocks of those words' short numbers and counts by bucket."""
+    def flush(waiting: list[pd.DataFrame]) -> pd.DataFrame:
+        rows = pd.concat(waiting)
+        numbers = _short(vocabulary().number(rows.word.to_numpy(np.int64).view(np.uint64)))
+        return _by_bucket(rows.bucket.to_numpy(), np.stack([numbers, rows.n.to_numpy(np.int64)]), _pack_counts, "counts")
+
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        waiting, size = [], 0
+        for rows in batches:
+            waiting.append(rows)
+            size += len(rows)
+            if size >= BLOCK:
+                yield flush(waiting)
+                waiting, size = [], 0
+        if size:
+            yield flush(waiting)
+    return deal
+
+
 def _key(*numbers: np.ndarray) -> np.ndarray:
     return mix(sum(x.view(np.uint64) * p for x, p in zip(numbers, PLACE))).view(np.int64)
 
 
-def _grams(tokens: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Context and whole n-gram of each token, for pairs and for triples."""
-    _, _, first, middle, last = tokens
-    return [(middle, _key(middle, last)), (_key(first, middle), _key(first, middle, last))]
+def _pairs(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Context and whole pair of each token."""
+    return tokens[3], _key(*tokens[3:])
+
+
+def _threes(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Context and whole triple of each token."""
+    return _key(*tokens[2:4]), _key(*tokens[2:])
 
 
 def _gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """One row for each bucket, with how many pairs and triples were seen once, twice and so on."""
-    def whole(bucket: int, blocks: list[np.ndarray]) -> pd.DataFrame:
+    def whole(bucket: int, blocks: list[np.ndarray], counts: list[np.ndarray]) -> pd.DataFrame:
         tokens = np.concatenate(blocks, axis=1)
+        blocks.clear()
         seen = []
-        for _, gram in _grams(tokens):
-            n = np.unique(gram[tokens[1] > 0], return_counts=True)[1]
+        for grams in (_pairs, _threes):
+            n = np.unique(grams(tokens)[1][tokens[1] > 0], return_counts=True)[1]
             seen.append(np.bincount(n[n <= CUTOFF + 1], minlength=CUTOFF + 2)[1:])
-        return pd.DataFrame({"bucket": [bucket], "block": [_pack(tokens)], "pairs": [seen[0]], "triples": [seen[1]]})
+        words = np.concatenate([np.zeros((2, 0), np.int64), *counts], axis=1)
+        words = words[:, np.unique(words[0], return_index=True)[1]]
+        return pd.DataFrame({"bucket": [bucket], "block": [_pack_tokens(tokens)], "counts": [_pack_counts(words)],
+                             "pairs": [seen[0]], "triples": [seen[1]]})
 
-    current, blocks = None, []
+    current, blocks, counts = None, [], []
     for rows in batches:
-        for bucket, block in zip(rows.bucket, rows.block):
+        for bucket, block, some in zip(rows.bucket, rows.block, rows.counts):
             if blocks and bucket != current:
-                yield whole(current, blocks)
-                blocks = []
+                yield whole(current, blocks, counts)
+                blocks, counts = [], []
             current = bucket
-            blocks.append(_read(block))
+            if block is None:
+                counts.append(_read_counts(some))
+            else:
+                blocks.append(_read(block))
     if blocks:
-        yield whole(current, blocks)
+        yield whole(current, blocks, counts)
 
 
 def _back_off(context: np.ndarray, gram: np.ndarray, training: np.ndarray, lower: np.ndarray, factors: np.ndarray,
@@ -267,51 +349,56 @@ def score(documents: DataFrame, training: Column, common: int = COMMON, bucket:
     known, train_tokens = _vocabulary(words, common, bucket)
     shared = context.broadcast(known)
     vocabulary = lambda: shared.value
-    buckets = materialize(docs.mapInPandas(_deal(vocabulary), "bucket long, block binary").repartition("bucket").sortWithinPartitions("bucket")
-                          .mapInPandas(_gather, "bucket long, block binary, pairs array<long>, triples array<long>"), "triples")
+    # Only words of the training texts have counts, and those of common words are in the vocabulary.
+    rare = words.filter((F.col("n") > 0) & (F.col("every") * common < F.lit(known.tokens))).select("word", "n")
+    counts = docs.mapInPandas(_needed_counts(vocabulary), "word long, bucket long").join(rare, "word")
+    dealt = "bucket long, block binary, counts binary"
+    buckets = materialize(docs.mapInPandas(_deal(vocabulary), dealt).union(counts.mapInPandas(_deal_counts(vocabulary), dealt))
+                          .repartition("bucket").sortWithinPartitions("bucket")
+                          .mapInPandas(_gather, f"{dealt}, pairs array<long>, triples array<long>"), "triples")
     seen = buckets.agg(*[F.coalesce(F.sum(F.col(c)[r]), F.lit(0)) for c in ("pairs", "triples") for r in range(CUTOFF + 1)]).first()
     factors = [np.array([0, *discounts(dict(enumerate(some, 1))), 1]) for some in (seen[:CUTOFF + 1], seen[CUTOFF + 1:])]
 
-    def pairs(tokens: np.ndarray, sums: pd.DataFrame | None) -> tuple[np.ndarray, pd.DataFrame]:
-        alone = vocabulary().alone[np.maximum(tokens[4], -1)]
-        return _back_off(*_grams(tokens)[0], tokens[1], alone, factors[0], sums)
+    def pairs(tokens: np.ndarray, counts: bytes, sums: pd.DataFrame | None) -> tuple[np.ndarray, pd.DataFrame]:
+        alone = vocabulary().alone(tokens[4], *_read_counts(counts))
+        return _back_off(*_pairs(tokens), tokens[1], alone, factors[0], sums)
 
     def pair_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            for block in rows.block:
-                yield pairs(_read(block), None)[1]
+            for block, counts in zip(rows.block, rows.counts):
+                yield pairs(_read(block), counts, None)[1]
 
-    split = buckets.filter("bucket < 0").select("bucket", "block")
+    split = buckets.filter("bucket < 0").select("bucket", "block", "counts")
     added = lambda rows: rows.groupBy("context").agg(*[F.sum(c).alias(c) for c in ("total", "kept", "lower")])
     # One row for each split word, all of which are common.
     of_words = context.broadcast(added(split.mapInPandas(pair_sums, SUMS)).toPandas() if known.parts.any() else None)
 
     def triple_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            for bucket, block in zip(rows.bucket, rows.block):
+            for bucket, block, counts in zip(rows.bucket, rows.block, rows.counts):
                 tokens = _read(block)
-                lower = pairs(tokens, of_words.value)[0]
-                yield _back_off(*_grams(tokens)[1], tokens[1], lower, factors[1])[1].assign(bucket=bucket)
+                lower = pairs(tokens, counts, of_words.value)[0]
+                yield _back_off(*_threes(tokens), tokens[1], lower, factors[1])[1].assign(bucket=bucket)
 
     def scores(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            for block, sums in zip(rows.block, rows.sums):
+            for block, counts, sums in zip(rows.block, rows.counts, rows.sums):
                 tokens = _read(block)
-                lower = pairs(tokens, of_words.value)[0]
+                lower = pairs(tokens, counts, of_words.value)[0]
                 whole = None if sums is None else pd.DataFrame(np.frombuffer(sums, SUM_ROW))
-                p = _back_off(*_grams(tokens)[1], tokens[1], lower, factors[1], whole)[0]
+                p = _back_off(*_threes(tokens), tokens[1], lower, factors[1], whole)[0]
                 known, base = _other_words(tokens, vocabulary().unit)
                 ids, of = np.unique(tokens[0], return_inverse=True)
                 yield pd.DataFrame({"doc_id": ids, "n_tokens": 0, "n_known": np.bincount(of, known).astype(np.int64),
                                     "base_score": np.bincount(of, base), "score": np.bincount(of, np.log10(p))})
 
-    plain = buckets.filter("bucket >= 0").select("block", F.lit(None).cast("binary").alias("sums"))
+    plain = buckets.filter("bucket >= 0").select("block", "counts", F.lit(None).cast("binary").alias("sums"))
     if known.parts.any():
         across = Window.partitionBy("context")
         sums = (split.mapInPandas(triple_sums, f"{SUMS}, bucket long")
                 .select("bucket", "context", *[F.sum(c).over(across).alias(c) for c in ("total", "kept", "lower")])
                 .repartition("bucket").sortWithinPartitions("bucket").mapInPandas(_pack_sums, "bucket long, sums binary"))
-        plain = plain.union(split.join(sums, "bucket").select("block", "sums"))
+        plain = plain.union(split.join(sums, "bucket").select("block", "counts", "sums"))
     parts = docs.mapInPandas(_base(vocabulary), PARTS).union(plain.mapInPandas(scores, PARTS))
     return parts.groupBy("doc_id").agg(
         F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"), F.lit(train_tokens).cast("long").alias("train_tokens"),

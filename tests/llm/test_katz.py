@@ -14,7 +14,7 @@ def words_of(text):
     return [*(text or "").encode().lower().split(), None]
 
 
-def plain_model(texts, common, every):
+def plain_model(texts):
     """The same model over words themselves; returns the probability of a word after two others."""
     grams = [Counter(), Counter(), Counter()]
     for text in texts:
@@ -23,9 +23,7 @@ def plain_model(texts, common, every):
             grams[k].update(zip(*[[None] * (k - i) + w[:len(w) - k + i] for i in range(k + 1)]))
     single = Counter({w: n for (w,), n in grams[0].items()})
     size = sum(single.values()) + len(single) + 1
-    rare = [w for w in single if every[w] * common < sum(every.values())]
-    shared = (sum(single[w] for w in rare) + len(rare) + 1) / (len(rare) + 1) / size
-    alone = lambda w: shared if w in rare or w not in single else (single[w] + 1) / size
+    alone = lambda w: (single[w] + 1) / size
     after = [{}, {}, {}]
     left = [{}, {}, {}]
     for k in (1, 2):
@@ -57,8 +55,7 @@ def test_scores(spark, common, bucket):
     text = lambda: " ".join(rng.choices(["the", "The", "of", "é", "x", "rare%d" % rng.randrange(30), "now"], [9, 2, 6, 2, 2, 1, 1], k=rng.randint(0, 40)))
     rows = [(i, text()) for i in range(150)] + [(200, None), (201, " \n"), (202, "unheard of words"), (203, "the of " * 2000)]
     df = spark.createDataFrame([(i, t, 1) for i, t in rows], "doc_id long, text string, word int").repartition(3)
-    every = Counter(w for _, t in rows for w in words_of(t))
-    single, size, contexts, p = plain_model([t for i, t in rows if i % 3], common, every)
+    single, size, contexts, p = plain_model([t for i, t in rows if i % 3])
     for context in contexts:
         assert sum(p(*context, w) for w in [*single, "unknown"]) == pytest.approx(1)
     got = {r.doc_id: r for r in katz.score(df, F.col("doc_id") % 3 != 0, common, bucket).collect()}
