@@ -42,6 +42,8 @@ COMMON = 500_000
 SMALL = 8
 # Rounds of that; whatever they leave is compared pair by pair.
 ROUNDS = 2
+# Pivots that a task hands on at once, so that its memory doesn't follow the texts in a batch.
+PIECE = 100_000
 # Bits that mark documents whose texts are needed: 8 MB, however many these are.
 MARKS = 1 << 26
 
@@ -60,16 +62,17 @@ def _set_id(shingles: np.ndarray) -> int | None:
 
 def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for docs in batches:
-        sets = list(_sets(docs.text))
-        yield pd.DataFrame({"doc_id": docs.doc_id, "n_shingles": [len(s) for s in sets],
-                            "set_id": pd.array([_set_id(s) for s in sets], "Int64")})
+        sizes, ids = zip(*((len(s), _set_id(s)) for s in _sets(docs.text))) if len(docs) else ((), ())
+        yield pd.DataFrame({"doc_id": docs.doc_id, "n_shingles": np.array(sizes, np.int64), "set_id": pd.array(ids, "Int64")})
 
 
 def _repeated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Shingles that occur in several documents of a batch, with their number."""
     for docs in batches:
-        found, n = np.unique(np.concatenate([*_sets(docs.text), np.zeros(0, np.uint64)]), return_counts=True)
-        yield pd.DataFrame({"shingle": found[n > 1].view(np.int64), "n": n[n > 1]})
+        every = np.concatenate([*_sets(docs.text), np.zeros(0, np.uint64)])
+        every.sort()
+        found, again = np.unique(every[1:][every[1:] == every[:-1]], return_counts=True)
+        yield pd.DataFrame({"shingle": found.view(np.int64), "n": again + 1})
 
 
 def common_shingles(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -95,21 +98,27 @@ def common_shingles(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 def _first_pivots(common: tuple[np.ndarray, np.ndarray]):
     known, frequency = np.append(common[0], np.uint64(2**64 - 1)), np.append(common[1], 0)
 
+    def rows(ids: list[int], sizes: list[int], pivots: list[np.ndarray]) -> pd.DataFrame:
+        taken = [len(p) for p in pivots]
+        return pd.DataFrame({"pivot": np.concatenate(pivots).view(np.int64), "id": np.repeat(ids, taken), "size": np.repeat(sizes, taken),
+                             "place": np.concatenate([np.arange(n) for n in taken])})
+
     def regions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for docs in batches:
-            ids, sizes, pivots, places = [], [], [], []
+            ids, sizes, pivots, waiting = [], [], [], 0
             for s in _sets(docs.text.drop_duplicates()):
                 if len(s):
                     place = np.searchsorted(known, s)
                     n = np.where(known[place] == s, frequency[place], 0)
                     ids.append(_set_id(s))
                     sizes.append(len(s))
-                    pivots.append(s[np.lexsort((s, n))][:len(s) // 4 + 1])
-                    places.append(np.arange(len(pivots[-1])))
+                    pivots.append(s[np.lexsort((s, n))[:len(s) // 4 + 1]])
+                    waiting += len(pivots[-1])
+                if waiting >= PIECE:
+                    yield rows(ids, sizes, pivots)
+                    ids, sizes, pivots, waiting = [], [], [], 0
             if ids:
-                taken = [len(p) for p in pivots]
-                yield pd.DataFrame({"pivot": np.concatenate(pivots).view(np.int64), "id": np.repeat(ids, taken),
-                                    "size": np.repeat(sizes, taken), "place": np.concatenate(places)})
+                yield rows(ids, sizes, pivots)
     return regions
 
 
@@ -163,8 +172,8 @@ def _link_sets(members: DataFrame, fetch: Callable[[DataFrame], DataFrame]) -> D
     small = members.filter(F.col("met") <= SMALL).select("pivot", "id", "size", "place", F.col("id").alias("class"))
     members = members.filter(F.col("met") > SMALL)
     # Texts near the middle of a group share most pivots with others, so they stand for it best.
-    weight = members.groupBy("id").agg(F.sum("met").alias("weight"))
-    members = members.drop("met").join(weight, "id").withColumn("class", F.col("id"))
+    weight = F.sum("met").over(Window.partitionBy("id"))
+    members = members.withColumn("weight", weight).drop("met").withColumn("class", F.col("id"))
     links = members.sparkSession.createDataFrame([], "a long, b long")
     for _ in range(ROUNDS):
         members = materialize(members, "members")
@@ -193,7 +202,7 @@ def _link_sets(members: DataFrame, fetch: Callable[[DataFrame], DataFrame]) -> D
     rest = materialize(rest, "candidates")
     # Their first pivots tell most of them apart.  Shingles beyond those of the set whose pivots end earlier may all be shared.
     ids = rest.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    pivots = regions.join(ids, "id").groupBy("id").agg(F.collect_list("pivot").alias("shingles"))
+    pivots = regions.join(ids, "id", "left_semi").groupBy("id").agg(F.collect_list("pivot").alias("shingles"))
     spare = F.greatest(*[F.col(n) - F.floor(F.col(n) / 4) for n in ("size", "size_2")]) - 1
     rest = _shared(rest, pivots).filter(_enough(F.col("shared") + spare, "_2")).select("a", "b")
     return links.union(_compare(rest, fetch))
