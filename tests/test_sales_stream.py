@@ -10,6 +10,7 @@ from shelfwise.sources.warehouse import Warehouse
 from shelfwise.streaming import jobs as stream_jobs
 from shelfwise.streaming import sales_stream as ss
 from tests.compare import assert_same, data_dir
+from tests.fixture import build
 
 
 @pytest.mark.parametrize("data", ["odd"])
@@ -72,3 +73,32 @@ def test_months_land_together_and_in_order(spark):
         months = stream_jobs._months(raw)
         order = [months.index(f.month) // 4 for f in sorted(files, key=lambda f: f.file_modification_time)]
         assert order == sorted(order) and len(order) > order[-1] + 1 > 1
+
+
+def test_only_sales_of_earlier_batches_are_looked_up(spark):
+    """Corrections follow a late line and a reused line id; sales that are new cost no look-up."""
+    t = build(spark)
+    wh = Warehouse(spark, new_run_folder(spark, "stream"))
+    looked_up = {}
+
+    class Watched(ss.SalesBatchWriter):
+        def correct_lift(self, staged, again, batch_id):
+            looked_up[batch_id] = {r.transaction_id for r in again.collect()}
+            super().correct_lift(staged, again, batch_id)
+
+    def rows(headers, lines):
+        # Sales made up for this test.
+        names = [f.split()[0] for f in ss.ROWS.split(", ")]
+        return spark.createDataFrame(
+            [tuple({"_kind": "header", "transaction_id": h, "customer_id": "U1", "store_id": "S1", "transaction_date": "2025-01-01",
+                    "total_amount": "5.00"}.get(n) for n in names) for h in headers]
+            + [tuple({"_kind": "line", "line_item_id": i, "transaction_id": h, "product_id": "A", "quantity": 1,
+                      "line_item_amount": "5.00"}.get(n) for n in names) for i, h in lines], ss.ROWS)
+
+    write = Watched(wh, ss.StreamSettings(t["stores"], t["products"], t["customers"], stream_jobs.DEFAULT_RUN_TS, t["promotions"]))
+    write(rows(["A", "B", "C"], [(1, "A"), (2, "B")]), 0)
+    write(rows(["D", "E"], [(3, "C"), (2, "D"), (4, "E")]), 1)
+    assert looked_up == {0: set(), 1: {"B", "C"}}
+    lines = {(r.line_item_id, r.transaction_id): r.rejection_reason for r in write.t.lines.latest().collect()}
+    assert {k for k, reason in lines.items() if reason} == {(2, "B"), (2, "D")}
+    assert {r.transaction_id for r in write.t.headers.latest().filter("rejection_reason is null").collect()} == set("ABCDE")
