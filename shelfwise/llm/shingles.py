@@ -202,7 +202,8 @@ def _link_sets(members: DataFrame, fetch: Callable[[DataFrame], DataFrame]) -> D
     rest = materialize(rest, "candidates")
     # Their first pivots tell most of them apart.  Shingles beyond those of the set whose pivots end earlier may all be shared.
     ids = rest.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    pivots = regions.join(ids, "id", "left_semi").groupBy("id").agg(F.collect_list("pivot").alias("shingles"))
+    # Gathered first, so that the join has a row for each set, not for each of its pivots.
+    pivots = regions.groupBy("id").agg(F.collect_list("pivot").alias("shingles")).join(ids, "id")
     spare = F.greatest(*[F.col(n) - F.floor(F.col(n) / 4) for n in ("size", "size_2")]) - 1
     rest = _shared(rest, pivots).filter(_enough(F.col("shared") + spare, "_2")).select("a", "b")
     return links.union(_compare(rest, fetch))
