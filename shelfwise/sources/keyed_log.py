@@ -48,17 +48,23 @@ class KeyedLog:
          .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("bucket").parquet(path))
         return self.wh.spark.read.schema(columns).parquet(path).select(*columns.names)
 
-    def read(self, keys: DataFrame | None = None, before: int | None = None) -> DataFrame:
-        """All rows with their ``batch_id``, or those of ``keys``, or of batches ``before`` one."""
+    def read(self, keys: DataFrame | None = None, before: int | None = None, keys_of: int | None = None) -> DataFrame:
+        """All rows with their ``batch_id``, or those of ``keys``, or of batches ``before`` one.
+
+        Where ``keys`` are all those of one batch of this log, ``keys_of`` names it.
+        """
         schema = T.StructType(self._columns().fields + PLACE)
-        if not self.wh.has_folder(self.layer, self.table):
-            return self.wh.spark.createDataFrame([], schema).drop("bucket")
+        if not any(before is None or batch < before for batch in self.wh.partitions(self.path)):
+            # Spark reads nothing that is only looked up in an empty frame.
+            return self.wh.spark.createDataFrame([], schema).drop("bucket").filter(F.lit(False))
         rows = self.wh.spark.read.schema(schema).parquet(self.path)
         if before is not None:
             rows = rows.filter(F.col("batch_id") < before)
         if keys is not None:
-            # At most one number per bucket comes to the driver.
-            touched = [r[0] for r in keys.select(self._bucket()).distinct().collect()]
+            if keys_of is not None:
+                touched = self.wh.partitions(f"{self.path}/batch_id={keys_of}")
+            else:  # At most one number per bucket comes to the driver.
+                touched = [r[0] for r in keys.select(self._bucket()).distinct().collect()]
             rows = rows.filter(F.col("bucket").isin(touched)).join(keys.select(self.key), self.key, "left_semi")
         return rows.select(*self._columns().names, "batch_id")
 

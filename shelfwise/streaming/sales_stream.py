@@ -120,11 +120,11 @@ class SalesTables:
         """Points of every sale that is staged and meets a rule."""
         return self.points.latest().filter("points_earned is not null")
 
-    def balances(self, customers: DataFrame, of: DataFrame | None = None) -> DataFrame:
-        """Balances and last purchase dates of ``customers``, or of those that ``of`` names."""
+    def balances(self, customers: DataFrame, of: DataFrame | None = None, batch_id: int | None = None) -> DataFrame:
+        """Balances and last purchase dates of ``customers``, or of those that ``of`` names: the customer days of a batch."""
         if of is not None:
             customers = customers.join(of.select("customer_id"), "customer_id", "left_semi")
-        days = (self.customer_days.read(of).groupBy("customer_id", "day")
+        days = (self.customer_days.read(of, keys_of=batch_id).groupBy("customer_id", "day")
                 .agg(F.sum("sales").alias("sales"), F.sum("points").alias("points_earned")).filter("sales > 0"))
         return loyalty.customer_balances(customers, days.withColumnRenamed("day", "transaction_date"))
 
@@ -139,7 +139,7 @@ class SalesBatchWriter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         rows = self.t.rows.write(batch, batch_id)
         ids = self.t.line_ids.write(_lines(rows).filter("line_item_id is not null"), batch_id)
-        shared = materialize(self.t.line_ids.read(ids, before=batch_id), "shared-line-ids")
+        shared = materialize(self.t.line_ids.read(ids, before=batch_id, keys_of=batch_id), "shared-line-ids")
         again = self.sales_judged_again(rows, shared, batch_id)
         headers, lines = self.judge(rows, again, ids, shared, batch_id)
         if self.s.promotions is not None:
@@ -149,7 +149,7 @@ class SalesBatchWriter:
 
     def sales_judged_again(self, rows: DataFrame, shared: DataFrame, batch_id: int) -> DataFrame:
         """Sales of earlier batches that have new rows, or ``shared`` lines: those with the id of a new line."""
-        known = self.t.rows.read(rows.select("transaction_id"), before=batch_id)
+        known = self.t.rows.read(rows.select("transaction_id"), before=batch_id, keys_of=batch_id)
         return materialize(known.select("transaction_id").union(shared.select("transaction_id"))
                            .filter("transaction_id is not null").distinct(), "sales-judged-again")
 
@@ -158,14 +158,15 @@ class SalesBatchWriter:
         """Judge the new rows, and with them the earlier rows of sales that are judged again."""
         earlier = materialize(self.t.rows.read(again, before=batch_id).drop("batch_id"), "earlier-rows")
         judged = rows.unionByName(earlier)
-        typed = normalize.typed_headers(conform(judged.filter(F.col("_kind") == HEADER_KIND), RAW_HEADER_SCHEMA))
+        # Every look-up of the header rules reads the headers, and without this the far more lines beside them.
+        typed = materialize(normalize.typed_headers(conform(judged.filter(F.col("_kind") == HEADER_KIND), RAW_HEADER_SCHEMA)), "typed-headers")
         lines = _lines(judged)
         headers = self.t.headers.write(quality.tag_headers(
             quality.header_facts(typed, self.s.stores, self.s.customers, lines)), batch_id)
         # A line id repeats if another line has it, also one of a sale that is not judged now.
         looked_up = _lines(earlier).select("line_item_id").union(shared.select("line_item_id"))
-        repeated = quality.repeated_keys(ids.select("line_item_id").union(
-            self.t.line_ids.read(looked_up, before=batch_id).select("line_item_id")), "line_item_id")
+        elsewhere = materialize(self.t.line_ids.read(looked_up, before=batch_id).select("line_item_id"), "earlier-line-ids")
+        repeated = quality.repeated_keys(ids.select("line_item_id").union(elsewhere), "line_item_id")
         return headers, self.t.lines.write(quality.tag_lines(quality.line_facts(
             lines, self.s.products, quality.staged_header_status(headers), repeated)), batch_id)
 
@@ -196,7 +197,7 @@ class SalesBatchWriter:
         changed = self.t.customer_days.write(days(earned, 1).union(days(before, -1)).groupBy("customer_id", "day").agg(
             F.sum("sales").alias("sales"), F.sum("points").alias("points")), batch_id)
 
-        balances = self.t.wh.write_batch(self.t.balances(self.s.customers, changed), "results", "customer_balances", batch_id)
+        balances = self.t.wh.write_batch(self.t.balances(self.s.customers, changed, batch_id), "results", "customer_balances", batch_id)
         news = earned.join(earlier, "transaction_id", "left_anti")
         self.t.wh.write_batch(notifications.notification_outbox(
             notifications.notification_candidates(news, self.s.customers, balances.filter(F.col("batch_id") == str(batch_id))),

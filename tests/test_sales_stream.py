@@ -3,9 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.operators import loyalty_sql, promotions_sql, quality_sql
+from shelfwise.operators import loyalty_sql, promotions_sql, quality, quality_sql
 from shelfwise.session import new_run_folder
 from shelfwise.sources import tables
+from shelfwise.sources.keyed_log import KeyedLog
 from shelfwise.sources.warehouse import Warehouse
 from shelfwise.streaming import jobs as stream_jobs
 from shelfwise.streaming import sales_stream as ss
@@ -75,8 +76,23 @@ def test_months_land_together_and_in_order(spark):
         assert order == sorted(order) and len(order) > order[-1] + 1 > 1
 
 
-def test_only_sales_of_earlier_batches_are_looked_up(spark):
-    """Corrections follow a late line and a reused line id; sales that are new cost no look-up."""
+def test_look_ups_in_a_log_read_only_what_they_need(spark):
+    """Keys of a batch are found in earlier ones from its folders' names, and the first batch looks up nothing."""
+    log = KeyedLog(Warehouse(spark, new_run_folder(spark, "log")), "bronze", "things", "key", "key string, n long", 4)
+    first = log.write(spark.createDataFrame([("a", 1), ("a", 2), (None, 3), ("b", 4)], "key string, n long"), 0)
+    none = log.read(first, before=0, keys_of=0)
+    assert none.columns == ["key", "n", "batch_id"] and first.join(none, "key", "left_semi").inputFiles() == []
+    second = log.write(spark.createDataFrame([("a", 5), ("a", 6), (None, 7), ("c", 8)], "key string, n long"), 1)
+    for found in (log.read(second, before=1, keys_of=1), log.read(second, before=1)):
+        assert sorted(map(tuple, found.collect())) == [("a", 1, 0), ("a", 2, 0)]
+    empty = log.write(second.limit(0), 2)
+    assert log.read(empty, before=2, keys_of=2).isEmpty() and log.read().count() == 8
+
+
+def test_only_sales_of_earlier_batches_are_looked_up(spark, monkeypatch):
+    """Corrections follow a late line and a reused line id; sales that are new cost no look-up, and rules on headers read no lines."""
+    read, facts = [], quality.header_facts
+    monkeypatch.setattr(quality, "header_facts", lambda typed, *rest: read.extend(typed.inputFiles()) or facts(typed, *rest))
     t = build(spark)
     wh = Warehouse(spark, new_run_folder(spark, "stream"))
     looked_up = {}
@@ -99,6 +115,7 @@ def test_only_sales_of_earlier_batches_are_looked_up(spark):
     write(rows(["A", "B", "C"], [(1, "A"), (2, "B")]), 0)
     write(rows(["D", "E"], [(3, "C"), (2, "D"), (4, "E")]), 1)
     assert looked_up == {0: set(), 1: {"B", "C"}}
+    assert read and all("typed-headers" in f for f in read)
     lines = {(r.line_item_id, r.transaction_id): r.rejection_reason for r in write.t.lines.latest().collect()}
     assert {k for k, reason in lines.items() if reason} == {(2, "B"), (2, "D")}
     assert {r.transaction_id for r in write.t.headers.latest().filter("rejection_reason is null").collect()} == set("ABCDE")
