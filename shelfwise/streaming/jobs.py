@@ -73,8 +73,9 @@ def run_stream(spark: SparkSession, base_dir: str, lift: bool = False, loyalty:
 def stream_ingest_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """Judge and route sales as they arrive; row counts of the final tables."""
     tables_ = run_stream(spark, base_dir)
-    tables_.publish(DEFAULT_RUN_TS)
-    return tables_.counts()
+    judged = tables_.judged()
+    tables_.publish(DEFAULT_RUN_TS, judged)
+    return tables_.counts(judged)
 
 
 def stream_promotion_lift(spark: SparkSession, base_dir: str) -> DataFrame:
